@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,9 +18,10 @@ from reelmill.operators.genres import favourite_genres, genre_counts
 from reelmill.operators.movies import best_movies, movie_averages
 from reelmill.operators.parsing import parse, parse_genres
 from reelmill.operators.users import SCIENTISTS, UNDER_20
-from reelmill.schemas import MOVIE_LINE, RATING_LINE, USER_LINE, StarSchema
+from reelmill.schemas import MOVIE_LINE, RATING_LINE, STAR_KEYS, USER_LINE, StarSchema
 from reelmill.session import side_by_side
 from reelmill.sinks import results
+from reelmill.sinks.connector import Connector
 from reelmill.sinks.spec import TableSpec
 from reelmill.sinks.store import Store, StoredTable
 from reelmill.sources.text import TextExport, read_lines
@@ -77,17 +78,19 @@ def raw_lines(spark: SparkSession, export: TextExport) -> StarSchema:
     )
 
 
-def parse_star(lines: StarSchema) -> StarSchema:
+def read_star(spark: SparkSession, export: TextExport) -> StarSchema:
     """The four typed tables, without malformed lines but not yet cleaned."""
+    lines = raw_lines(spark, export)
+    movie_line = replace(MOVIE_LINE, encoding=export.movie_encoding)
     return StarSchema(
         ratings=parse(lines.ratings, RATING_LINE),
-        movies=parse(lines.movies, MOVIE_LINE),
+        movies=parse(lines.movies, movie_line),
         users=parse(lines.users, USER_LINE),
-        movie_genres=parse_genres(lines.movie_genres),
+        movie_genres=parse_genres(lines.movie_genres, movie_line),
     )
 
 
-def clean_and_keep(raw: StarSchema, keep: Callable[[DataFrame, str], DataFrame]) -> StarSchema:
+def _clean_and_keep(raw: StarSchema, keep: Callable[[DataFrame, str], DataFrame]) -> StarSchema:
     """`clean_star` for several readers: `keep(rows, name)` stores each table and reads it back.
 
     The dimensions are stored first, so every stored rating refers to stored records.
@@ -104,6 +107,13 @@ def clean_and_keep(raw: StarSchema, keep: Callable[[DataFrame, str], DataFrame])
     return StarSchema(keep(ratings, "ratings"), movies, users, genres)
 
 
+def store_clean_tables(raw: StarSchema, store: Store) -> StarSchema:
+    """Clean the four tables and store them as `clean_ratings` and so on."""
+    return _clean_and_keep(
+        raw, lambda rows, name: store.save(f"clean_{name}", rows, STAR_KEYS[name])
+    )
+
+
 def set_up(store: Store) -> dict[str, StoredTable]:
     """Create whichever of the five tables are missing and drop retired ones; safe to repeat."""
     for name in RETIRED_TABLES:
@@ -134,6 +144,17 @@ def resume_batch(export: TextExport, store: Store) -> BatchReport | None:
     return _run(export, store.spark, tables, pending, run) if pending else None
 
 
+def publish(store: Store, connector: Connector) -> None:
+    """Copy the five stored tables to an external database, and confirm that they arrived."""
+
+    def copy(table: StoredTable) -> None:
+        rows = table.read()
+        connector.write(table.spec, rows)
+        connector.confirm(table.spec, rows)
+
+    side_by_side(store.spark, copy, set_up(store).values())
+
+
 def _last_run(tables: dict[str, StoredTable]) -> int:
     return max(table.version for table in tables.values())
 
@@ -145,8 +166,7 @@ def _run(
     questions: Sequence[Question],
     run: int,
 ) -> BatchReport:
-    lines = raw_lines(spark, export)
-    star = clean_and_keep(parse_star(lines), materialize)
+    star = _clean_and_keep(read_star(spark, export), materialize)
     register_views(star)
 
     # All answers are computed before the first is stored, which keeps short the time in which
@@ -158,6 +178,7 @@ def _run(
         tables[name].upsert(answer, version=run)
     written = side_by_side(spark, lambda name: tables[name].confirm(answers[name]), names)
 
+    lines = raw_lines(spark, export)
     inputs = {"ratings": lines.ratings, "movies": lines.movies, "users": lines.users}
     raw_counts, clean_counts = side_by_side(spark, row_counts, [inputs, star._asdict()])
     report = BatchReport(run, raw_counts, clean_counts, dict(zip(names, written, strict=True)))

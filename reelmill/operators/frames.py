@@ -1,6 +1,6 @@
 """Small helpers for building and combining DataFrames."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,17 @@ def empty(spark: SparkSession, columns: Columns) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
+def literal_rows(spark: SparkSession, columns: Columns, rows: Sequence[Mapping]) -> DataFrame:
+    """A handful of rows as part of the plan; `createDataFrame` would start Python workers."""
+    if not rows:
+        return empty(spark, columns)
+    structs = (
+        F.struct(*(F.lit(row[name]).cast(kind).alias(name) for name, kind in columns.items()))
+        for row in rows
+    )
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames. A column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

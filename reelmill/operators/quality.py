@@ -14,6 +14,8 @@ from reelmill.operators.frames import repeat_rows, union_all, union_labelled
 from reelmill.operators.joins import lookup
 from reelmill.schemas import LOADED_RATING, RATING
 
+_DUPLICATE = "duplicate"
+
 
 def rule_violations(ratings: DataFrame, profiles: DataFrame, movies: DataFrame) -> DataFrame:
     """For each quality rule, judged on its own, how many rows of the raw ratings break it."""
@@ -51,24 +53,29 @@ def rule_violations(ratings: DataFrame, profiles: DataFrame, movies: DataFrame)
     )
 
 
+def _faults() -> dict[str, Column]:
+    """The reasons to reject a rating, in the order in which they are tried."""
+    return {
+        "missing_value": has_missing_value(),
+        "invalid_id": ~has_positive_ids(),
+        "rating_out_of_range": ~is_on_scale(),
+        "unknown_user": F.isnull("_known_user_id"),
+        "unknown_movie": F.isnull("_known_movie_id"),
+    }
+
+
 def judge_ratings(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
     """Add the first `reason`, if any, to reject each row, given the clean users and movies."""
     marked = ratings
     for key, dimension in (("user_id", users), ("movie_id", movies)):
         known = dimension.select(key, F.lit(True).alias(f"_known_{key}"))
         marked = lookup(marked, known, key, "left", traffic=ratings)
-    reason = (
-        F.when(has_missing_value(), "missing_value")
-        .when(~has_positive_ids(), "invalid_id")
-        .when(~is_on_scale(), "rating_out_of_range")
-        .when(F.isnull("_known_user_id"), "unknown_user")
-        .when(F.isnull("_known_movie_id"), "unknown_movie")
-    )
+    reason = F.coalesce(*(F.when(applies, name) for name, applies in _faults().items()))
     return marked.select(*ratings.columns, reason.alias("reason"))
 
 
-def rejected_rows(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
-    """Every raw rating row that cleaning removes, with the reason.
+def _verdicts(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+    """Each distinct raw row with its `count`, how many of those are `rejected`, and the `reason`.
 
     Of the copies of a good rating, one that arrived first is kept and the rest are duplicates.
     """
@@ -76,12 +83,34 @@ def rejected_rows(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> Da
     # After the counting, a window holds at most one row per day of arrival.
     arrived_first = F.col("load_date") == F.min("load_date").over(Window.partitionBy(*RATING))
     kept = (F.isnull("reason") & arrived_first).cast("int")
-    rejected = judged.select(
-        *LOADED_RATING,
-        F.coalesce("reason", F.lit("duplicate")).alias("reason"),
-        (F.col("count") - kept).alias("copies"),
+    return judged.withColumns(
+        {"rejected": F.col("count") - kept, "reason": F.coalesce("reason", F.lit(_DUPLICATE))}
+    )
+
+
+def rejected_rows(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+    """Every raw rating row that cleaning removes, with the reason."""
+    return repeat_rows(_verdicts(ratings, users, movies).drop("count"), "rejected")
+
+
+def funnel(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per cleaning step, in order: the raw rating rows that it removes and those that are left."""
+    reasons = [*_faults(), _DUPLICATE]
+
+    def removed(among: list[str]) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("reason").isin(among), F.col("rejected"))))
+
+    steps = (
+        F.struct(
+            F.lit(step).alias("step"),
+            F.lit(reason).alias("reason"),
+            removed([reason]).alias("rows_removed"),
+            (F.zeroifnull(F.sum("count")) - removed(reasons[:step])).alias("rows_left"),
+        )
+        for step, reason in enumerate(reasons, start=1)
     )
-    return repeat_rows(rejected, "copies")
+    figures = _verdicts(ratings, users, movies).agg(F.array(*steps).alias("steps"))
+    return figures.select(F.inline("steps"))
 
 
 def key_conflicts(records: DataFrame, key: str) -> DataFrame:

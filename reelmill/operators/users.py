@@ -74,6 +74,12 @@ def with_profile_at_the_time(ratings: DataFrame, users: DataFrame, updates: Data
     return as_of(ratings, union_all([changes, originals]), key="user_id", time="ts")
 
 
+def active(ratings: DataFrame, users: DataFrame, min_ratings: int = ACTIVE_RATINGS) -> DataFrame:
+    """The profiles of the users with at least `min_ratings` ratings, with `total_ratings`."""
+    totals = ratings.groupBy("user_id").agg(F.count("*").alias("total_ratings"))
+    return users.join(totals.where(F.col("total_ratings") >= min_ratings), "user_id")
+
+
 def activity_summary(
     ratings: DataFrame, users: DataFrame, min_ratings: int = ACTIVE_RATINGS
 ) -> DataFrame:

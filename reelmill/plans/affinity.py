@@ -11,6 +11,7 @@ from reelmill.operators.cleaning import (
     usable_profiles,
     valid_ratings,
 )
+from reelmill.operators.communities import taste_communities
 from reelmill.operators.rules import association_rules
 from reelmill.operators.suggestions import favourite_genre_suggestions
 from reelmill.operators.users import UNDER_20
@@ -27,6 +28,11 @@ def co_rating_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.movie_families(rated_pairs(Landing(spark, data_dir).ratings))
 
 
+def movie_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discover communities of movies, finer than genres, that the same users tend to rate."""
+    return taste_communities(rated_pairs(Landing(spark, data_dir).ratings))
+
+
 def liked_movie_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mine rules of the form "users who like these one or two movies also like that one"."""
     return association_rules(likes(Landing(spark, data_dir).ratings))

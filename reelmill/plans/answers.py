@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 
 def _clean_export(spark: SparkSession, data_dir: str) -> StarSchema:
     export = restore_export(Landing(spark, data_dir))
-    return clean_star(batch.parse_star(batch.raw_lines(spark, export)))
+    return clean_star(batch.read_star(spark, export))
 
 
 def _store_answer(

@@ -50,12 +50,13 @@ SELECT * FROM (
 QUALIFY written_by = max(written_by) OVER (PARTITION BY result_table, row_id)
 """
 
-FULL_BATCH_RESUME = f"""
-SELECT result_table, count(row_id) FILTER (turn <= 2) AS rows_at_stop, count(row_id) AS rows_at_end
-FROM (
+RESULT_TABLES = """(
     VALUES (1, 'average_movie_ratings'), (2, 'top_ten_movies'), (3, 'user_favourite_genres'),
            (4, 'users_under_20'), (5, 'scientists_30_40')
-) AS written (turn, result_table)
-LEFT JOIN ({FULL_BATCH_RUN}) USING (result_table)
+) AS written (turn, result_table)"""
+
+FULL_BATCH_RESUME = f"""
+SELECT result_table, count(row_id) FILTER (turn <= 2) AS rows_at_stop, count(row_id) AS rows_at_end
+FROM {RESULT_TABLES} LEFT JOIN ({FULL_BATCH_RUN}) USING (result_table)
 GROUP BY result_table
 """

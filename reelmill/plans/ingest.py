@@ -80,10 +80,9 @@ def title_encoding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile a load by counting each data set as raw lines, parsed rows and clean rows."""
-    lines = batch.raw_lines(spark, restore_export(Landing(spark, data_dir)))
-    parsed = StarSchema(
-        *side_by_side(spark, lambda rows: materialize(rows, "parsed"), batch.parse_star(lines))
-    )
+    export = restore_export(Landing(spark, data_dir))
+    lines, typed = batch.raw_lines(spark, export), batch.read_star(spark, export)
+    parsed = StarSchema(*side_by_side(spark, lambda rows: materialize(rows, "parsed"), typed))
     stages = {"raw_lines": lines, "parsed_rows": parsed, "clean_rows": clean_star(parsed)}
 
     def counted(star: StarSchema) -> DataFrame:

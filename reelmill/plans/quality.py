@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill.batch import clean_and_keep
+from reelmill.batch import store_clean_tables
 from reelmill.operators import quality
 from reelmill.operators.cleaning import (
     clean_genres,
@@ -23,23 +23,12 @@ from reelmill.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-_STAR_KEYS = {
-    "ratings": list(RATING),
-    "movies": ["movie_id"],
-    "users": ["user_id"],
-    "movie_genres": ["movie_id", "genre"],
-}
-
 
 def clean_star_schema(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Store all four tables without nulls, duplicates, bad values or orphans; return the ratings."""
-    store = Store(spark, output_dir)
-    star = clean_and_keep(
-        Landing(spark, data_dir).star,
-        keep=lambda rows, name: store.save(f"clean_{name}", rows, _STAR_KEYS[name]),
-    )
+    star = store_clean_tables(Landing(spark, data_dir).star, Store(spark, output_dir))
     log.info("clean rows: %s", row_counts(star._asdict()))
     return star.ratings
 

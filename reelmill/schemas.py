@@ -70,6 +70,15 @@ class StarSchema(NamedTuple):
     movie_genres: DataFrame
 
 
+STAR_KEYS = {
+    "ratings": tuple(RATING),
+    "movies": ("movie_id",),
+    "users": ("user_id",),
+    "movie_genres": ("movie_id", "genre"),
+}
+"""What is unique in each table of the star once it is clean."""
+
+
 @dataclass(frozen=True)
 class LineFormat:
     """A headerless, unquoted text record: its required leading fields and their separator."""

@@ -179,10 +179,11 @@ class Store:
         table.replace(rows)
         return table.read()
 
-    def report(self, name: str, figures: DataFrame) -> dict:
-        """Store a one-row table of figures about a job, log them and return them."""
-        stored = self.save(name, figures).first().asDict()
-        log.info("%s: %s", name, stored)
+    def report(self, name: str, figures: DataFrame) -> DataFrame:
+        """`save` for a few rows of figures about a job, which are also logged."""
+        stored = self.save(name, figures)
+        for row in stored.collect():
+            log.info("%s: %s", name, row.asDict())
         return stored
 
     def drop(self, name: str) -> None:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmill.schemas import MOVIE_LINE
 from reelmill.session import side_by_side
 from reelmill.sources.landing import Landing
 from reelmill.workspace import scratch_path
@@ -17,13 +18,7 @@ class TextExport:
     ratings: str
     movies: str
     users: str
-
-    @classmethod
-    def in_folder(
-        cls, folder: str, ratings: str = "ratings", movies: str = "movies", users: str = "users"
-    ) -> "TextExport":
-        """The export whose inputs have the given names inside one folder."""
-        return cls(f"{folder}/{ratings}", f"{folder}/{movies}", f"{folder}/{users}")
+    movie_encoding: str = MOVIE_LINE.encoding
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
