@@ -6,13 +6,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill.operators.cleaning import (
-    clean_genres,
-    clean_movies,
-    clean_users,
-    keep_known,
-    valid_ratings,
-)
+from reelmill.operators.cleaning import clean_records, keep_known
 from reelmill.operators.frames import row_counts
 from reelmill.operators.genres import favourite_genres, genre_counts
 from reelmill.operators.movies import best_movies, movie_averages
@@ -36,10 +30,22 @@ RETIRED_TABLES = ("test_users",)
 
 @dataclass(frozen=True)
 class Question:
-    """How to compute one answer from the clean tables, and where it is stored."""
+    """One answer and its table. Questions with the same `basis` share its computation.
+
+    A basis ignores the ratings of unknown movies, and those of unknown users if it `joins_users`.
+    """
 
     table: TableSpec
-    answer: Callable[[StarSchema], DataFrame]
+    basis: Callable[[StarSchema], DataFrame]
+    pick: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    joins_users: bool = True
+
+    def answer(self, raw: StarSchema) -> DataFrame:
+        """This answer alone, from uncleaned tables, with no more cleaning than it needs."""
+        star = clean_records(raw)
+        if not self.joins_users:
+            star = star._replace(ratings=keep_known(star.ratings, users=star.users))
+        return self.pick(self.basis(star))
 
 
 @dataclass(frozen=True)
@@ -57,15 +63,19 @@ def _averages(star: StarSchema) -> DataFrame:
 
 
 def _favourites(star: StarSchema) -> DataFrame:
-    favourites = favourite_genres(genre_counts(star.ratings, star.movie_genres))
+    favourites = favourite_genres(genre_counts(star.ratings, star.movie_genres, star.movies))
     return favourites.join(star.users, "user_id")
 
 
-AVERAGES = Question(results.AVERAGE_MOVIE_RATINGS, _averages)
-TOP_TEN = Question(results.TOP_TEN_MOVIES, lambda star: best_movies(_averages(star)))
+def _users(star: StarSchema) -> DataFrame:
+    return star.users
+
+
+AVERAGES = Question(results.AVERAGE_MOVIE_RATINGS, _averages, joins_users=False)
+TOP_TEN = Question(results.TOP_TEN_MOVIES, _averages, best_movies, joins_users=False)
 FAVOURITES = Question(results.USER_FAVOURITE_GENRES, _favourites)
-YOUNG_USERS = Question(results.USERS_UNDER_20, lambda star: UNDER_20.members(star.users))
-SCIENTIST_USERS = Question(results.SCIENTISTS_30_40, lambda star: SCIENTISTS.members(star.users))
+YOUNG_USERS = Question(results.USERS_UNDER_20, _users, UNDER_20.members)
+SCIENTIST_USERS = Question(results.SCIENTISTS_30_40, _users, SCIENTISTS.members)
 QUESTIONS = (AVERAGES, TOP_TEN, FAVOURITES, YOUNG_USERS, SCIENTIST_USERS)
 """In the order in which a run stores them."""
 
@@ -95,15 +105,13 @@ def _clean_and_keep(raw: StarSchema, keep: Callable[[DataFrame, str], DataFrame]
 
     The dimensions are stored first, so every stored rating refers to stored records.
     """
-    dimensions = {
-        "movies": clean_movies(raw.movies),
-        "users": clean_users(raw.users),
-        "movie_genres": clean_genres(raw.movie_genres),
-    }
+    star = clean_records(raw)
     movies, users, genres = side_by_side(
-        raw.ratings.sparkSession, lambda name: keep(dimensions[name], name), dimensions
+        raw.ratings.sparkSession,
+        lambda name: keep(getattr(star, name), name),
+        ["movies", "users", "movie_genres"],
     )
-    ratings = keep_known(valid_ratings(raw.ratings), users=users, movies=movies)
+    ratings = keep_known(star.ratings, users=users, movies=movies)
     return StarSchema(keep(ratings, "ratings"), movies, users, genres)
 
 
@@ -169,18 +177,26 @@ def _run(
     star = _clean_and_keep(read_star(spark, export), materialize)
     register_views(star)
 
-    # All answers are computed before the first is stored, which keeps short the time in which
-    # the tables belong to different runs.
-    names = [question.table.name for question in questions]
-    computed = side_by_side(spark, lambda q: materialize(q.answer(star), q.table.name), questions)
-    answers = dict(zip(names, computed, strict=True))
+    answers = _answers(star, questions)
     for name, answer in answers.items():
         tables[name].upsert(answer, version=run)
-    written = side_by_side(spark, lambda name: tables[name].confirm(answers[name]), names)
+    written = side_by_side(spark, lambda name: (name, tables[name].confirm(answers[name])), answers)
 
     lines = raw_lines(spark, export)
     inputs = {"ratings": lines.ratings, "movies": lines.movies, "users": lines.users}
     raw_counts, clean_counts = side_by_side(spark, row_counts, [inputs, star._asdict()])
-    report = BatchReport(run, raw_counts, clean_counts, dict(zip(names, written, strict=True)))
+    report = BatchReport(run, raw_counts, clean_counts, dict(written))
     log.info("%s", report)
     return report
+
+
+def _answers(star: StarSchema, questions: Sequence[Question]) -> dict[str, DataFrame]:
+    """The answers by table, with all heavy work done.
+
+    Doing it before the first write keeps short the time in which tables belong to different runs.
+    """
+    bases = {_users: star.users}
+    missing = {question.basis for question in questions} - bases.keys()
+    spark = star.ratings.sparkSession
+    bases.update(side_by_side(spark, lambda f: (f, materialize(f(star), "answer")), missing))
+    return {question.table.name: question.pick(bases[question.basis]) for question in questions}

@@ -39,4 +39,4 @@ def parse_as(field: Column, kind: str) -> Column:
 
 def flag_is_set(field: Column) -> Column:
     """Whether the field is exactly `1`, apart from surrounding white space."""
-    return field.rlike(_SET_FLAG)
+    return field.contains("1") & field.rlike(_SET_FLAG)

@@ -4,6 +4,8 @@ It needs no history of either, so it serves new users and new movies. The model
 regression on hashed traits, genres and trait-genre combinations.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -64,6 +66,17 @@ def fit(examples: DataFrame, regularisation: float = 0.01) -> PipelineModel:
     return Pipeline(stages=stages).fit(materialize(weighted.unionByName(prior), "examples"))
 
 
+def save_and_reload(model: PipelineModel, folder: str) -> PipelineModel:
+    """Save the model in a new, time-stamped subfolder, and return the saved copy.
+
+    Predict with that copy. A model fresh from training drags its summary, and with it the Spark
+    session, into every task, which fails once the session has observed metrics.
+    """
+    path = f"{folder}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    model.save(path)
+    return PipelineModel.load(path)
+
+
 def predict(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """Add the `probability` that the user likes the movie."""
     scored = model.transform(examples.select("*", _terms()))

@@ -9,6 +9,7 @@ from reelmill.functions.fields import parse_as
 from reelmill.operators.joins import lookup
 from reelmill.operators.ordering import top_per_group
 from reelmill.schemas import Columns
+from reelmill.workspace import materialize
 
 CELL_KEY = ("row_key", "col_family", "qualifier")
 DEFAULT_FAMILY = "info"
@@ -72,5 +73,6 @@ def scan(puts: DataFrame, row_limit: int) -> DataFrame:
     first_keys = top_per_group(
         puts.select(*row).distinct(), "cell_table", ["row_key"], row_limit, "key_position"
     )
-    cells = current_cells(lookup(puts, first_keys, row), carry=["key_position"])
+    their_puts = lookup(puts, materialize(first_keys, "keys"), row)
+    cells = current_cells(their_puts, carry=["key_position"])
     return cells.select("cell_table", *CELL_KEY, "cell_value", "key_position")

@@ -106,11 +106,20 @@ def keep_known(
     return kept.select(*ratings.columns)
 
 
+def clean_records(raw: StarSchema) -> StarSchema:
+    """Remove nulls, invalid values and duplicates from each table on its own. Orphans stay."""
+    return StarSchema(
+        valid_ratings(raw.ratings),
+        clean_movies(raw.movies),
+        clean_users(raw.users),
+        clean_genres(raw.movie_genres),
+    )
+
+
 def clean_star(raw: StarSchema) -> StarSchema:
-    """Remove nulls, invalid values, duplicates and ratings of unknown users or movies."""
-    users, movies = clean_users(raw.users), clean_movies(raw.movies)
-    ratings = keep_known(valid_ratings(raw.ratings), users=users, movies=movies)
-    return StarSchema(ratings, movies, users, clean_genres(raw.movie_genres))
+    """`clean_records`, and then remove the ratings of unknown users or movies."""
+    star = clean_records(raw)
+    return star._replace(ratings=keep_known(star.ratings, users=star.users, movies=star.movies))
 
 
 def rating_revisions(ratings: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from reelmill.session import shuffle_partitions
 
 def empty(spark: SparkSession, columns: Columns) -> DataFrame:
     """A table without rows that the optimizer recognises as such."""
-    nulls = (F.lit(None).cast(kind).alias(name) for name, kind in columns.items())
-    return spark.range(0).select(*nulls).limit(0)
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
+    return spark.sql(f"SELECT {nulls} WHERE false")
 
 
 def literal_rows(spark: SparkSession, columns: Columns, rows: Sequence[Mapping]) -> DataFrame:

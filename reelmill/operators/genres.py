@@ -4,36 +4,53 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.functions.stars import rounded_mean, star_total
+from reelmill.operators.frames import union_all
 from reelmill.operators.joins import lookup
 from reelmill.schemas import ACTIVE_RATINGS
 
 
+def _genre_list() -> Column:
+    return F.sort_array(F.collect_set("genre")).alias("genres")
+
+
+def catalogue(movies: DataFrame, genres: DataFrame) -> DataFrame:
+    """Every clean movie with its `title` and its sorted, possibly empty list of `genres`."""
+    facts = union_all([movies, genres.select("movie_id", "genre")])
+    listed = facts.groupBy("movie_id").agg(F.max("title").alias("title"), _genre_list())
+    return listed.where(F.isnotnull("title"))
+
+
 def with_genres(rows: DataFrame, genres: DataFrame, traffic: DataFrame | None = None) -> DataFrame:
     """Add the sorted, possibly empty list `genres` to rows that have a `movie_id`."""
-    lists = genres.groupBy("movie_id").agg(F.sort_array(F.collect_set("genre")).alias("genres"))
+    lists = genres.groupBy("movie_id").agg(_genre_list())
     listed = lookup(rows, lists, "movie_id", "left", traffic)
     return listed.select(*rows.columns, F.coalesce("genres", F.array()).alias("genres"))
 
 
-def per_genre(rows: DataFrame, genres: DataFrame) -> DataFrame:
-    """Repeat each row for every `genre` of its movie, or once with a null genre if it has none.
+def per_genre(listed: DataFrame) -> DataFrame:
+    """Repeat each row for every `genre` in its `genres`, or once with a null if there is none.
 
     `is_first` marks one copy of each row, so the same pass can also count the rows themselves.
     """
-    copies = with_genres(rows, genres).select(
-        *rows.columns, F.posexplode_outer("genres").alias("_copy", "genre")
-    )
-    return copies.withColumn("is_first", F.zeroifnull("_copy") == 0).drop("_copy")
+    copies = listed.select("*", F.posexplode_outer("genres").alias("_copy", "genre"))
+    return copies.withColumn("is_first", F.zeroifnull("_copy") == 0).drop("_copy", "genres")
 
 
-def genre_counts(ratings: DataFrame, genres: DataFrame) -> DataFrame:
+def genre_counts(
+    ratings: DataFrame, genres: DataFrame, movies: DataFrame | None = None
+) -> DataFrame:
     """Per user and genre: `genre_count`, `star_total` and `first_count`.
 
     A user's `first_count`s add up to their number of ratings. The row with a null genre holds
-    their ratings of movies without genres.
+    their ratings of movies without genres. If the clean `movies` are given, the join that finds
+    the genres also drops the ratings of other movies.
     """
+    if movies is None:
+        listed = with_genres(ratings, genres)
+    else:
+        listed = lookup(ratings, catalogue(movies, genres).drop("title"), "movie_id")
     return (
-        per_genre(ratings, genres)
+        per_genre(listed)
         .groupBy("user_id", "genre")
         .agg(
             F.count("*").alias("genre_count"),

@@ -11,8 +11,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmill.session import broadcast_limit, estimated_bytes, shuffle_partitions
-from reelmill.workspace import cached
+from reelmill.session import broadcast_limit, estimated_bytes, partitions_for, shuffle_partitions
+from reelmill.workspace import cached, materialize
 
 BUSY_KEYS = 1000
 """How many keys may be salted. Any other key holds less than one such share of the rows."""
@@ -65,19 +65,20 @@ def repeated_lookup(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame]
     the broadcast threshold, the facts stay where they are. Otherwise they are salted, shuffled
     and sorted once, and each iteration moves only the numbers.
     """
-    spark = facts.sparkSession
     key_count = facts.select(key).distinct().count()
-    if key_count * _BYTES_PER_KEY_AND_VALUE <= broadcast_limit(spark):
+    if key_count * _BYTES_PER_KEY_AND_VALUE <= broadcast_limit(facts.sparkSession):
         yield lambda values: facts.join(F.broadcast(values), key)
         return
 
     on = [key, _SALT]
-    with cached(_busy_keys(facts, [key])) as busy:
-        salted = _add_salt(facts, busy, [key]).repartition(shuffle_partitions(spark), *on)
-        with cached(salted.sortWithinPartitions(*on)) as placed:
-            yield lambda values: placed.join(
-                _copy_per_salt(values, busy, [key]).hint("merge"), on
-            ).drop(_SALT)
+    busy = materialize(_busy_keys(facts, [key]), "busy-keys")
+    salted = _add_salt(facts, busy, [key]).repartition(partitions_for(facts), *on)
+    with cached(salted.sortWithinPartitions(*on)) as placed:
+
+        def join(values: DataFrame) -> DataFrame:
+            return placed.join(_copy_per_salt(values, busy, [key]).hint("merge"), on).drop(_SALT)
+
+        yield join
 
 
 def _busy_keys(facts: DataFrame, keys: list[str]) -> DataFrame:

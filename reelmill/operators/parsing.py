@@ -4,6 +4,7 @@ Spark's CSV reader does not fit this format: it interprets quotes, turns empty t
 rejects lines with extra fields.
 """
 
+import re
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -21,40 +22,48 @@ def _fields(line_format: LineFormat, wanted: int | None = None) -> Column:
 
 def _with_typed_fields(lines: DataFrame, line_format: LineFormat) -> DataFrame:
     """Add the format's fields as columns, null where a field is missing or does not parse."""
-    typed = [
-        parse_as(F.get("_fields", position), kind).alias(name)
-        for position, (name, kind) in enumerate(line_format.fields.items())
-    ]
+    # On a line of nothing but digits, points and separators a plain cast is already strict, and
+    # one test of the line is much cheaper than one per field.
+    plain = rf"\A[\d.{re.escape(line_format.separator)}]*+\z"
+    split = lines.withColumns(
+        {
+            "_fields": _fields(line_format, len(line_format.fields)),
+            "_is_plain": F.col("line").cast("string").rlike(plain),
+        }
+    )
+
+    def typed(position: int, name: str) -> Column:
+        field, kind = F.get("_fields", position), line_format.fields[name]
+        value = F.when(F.col("_is_plain"), field.try_cast(kind)).otherwise(parse_as(field, kind))
+        return value.alias(name)
+
     # The optimizer would copy plain columns' expressions into every later filter, splitting the
     # line once per condition. It leaves the output of a generator alone.
-    parsed_once = F.inline(F.array(F.struct(*typed)))
-    split = lines.withColumn("_fields", _fields(line_format, len(typed)))
-    return split.select(*lines.columns, parsed_once)
+    record = F.struct(*(typed(*field) for field in enumerate(line_format.fields)))
+    return split.select(*lines.columns, F.inline(F.array(record)))
 
 
-def parse(lines: DataFrame, line_format: LineFormat) -> DataFrame:
-    """One typed row per well-formed line. Values are not judged here; see `cleaning`."""
-    return _with_typed_fields(lines, line_format).select(*line_format.fields).where(
-        _all_present(line_format)
-    )
+def _first_bad_field(line_format: LineFormat) -> Column:
+    return F.coalesce(*(F.when(F.isnull(name), f"bad_{name}") for name in line_format.fields))
 
 
-def _all_present(line_format: LineFormat) -> Column:
-    return _first_bad_field(line_format).isNull()
+def _well_formed(lines: DataFrame, line_format: LineFormat) -> DataFrame:
+    return _with_typed_fields(lines, line_format).where(_first_bad_field(line_format).isNull())
 
 
-def _first_bad_field(line_format: LineFormat) -> Column:
-    return F.coalesce(*(F.when(F.col(name).isNull(), f"bad_{name}") for name in line_format.fields))
+def parse(lines: DataFrame, line_format: LineFormat) -> DataFrame:
+    """One typed row per well-formed line. Values are not judged here; see `cleaning`."""
+    return _well_formed(lines, line_format).select(*line_format.fields)
 
 
 def diagnose(lines: DataFrame, line_format: LineFormat) -> DataFrame:
     """Every line with its typed fields, its `field_count` and, if it is malformed, the `reason`."""
-    field_count = F.size(_fields(line_format))
+    field_count, bad_field = F.size(_fields(line_format)), _first_bad_field(line_format)
     reason = (
-        F.when(_all_present(line_format), None)
+        F.when(bad_field.isNull(), None)
         .when(F.octet_length("line") == 0, "empty")
         .when(field_count < len(line_format.fields), "too_few_fields")
-        .otherwise(_first_bad_field(line_format))
+        .otherwise(bad_field)
     )
     return _with_typed_fields(lines, line_format).withColumns(
         {"reason": reason, "field_count": field_count}
@@ -75,8 +84,7 @@ def parse_genres(lines: DataFrame, line_format: LineFormat = MOVIE_LINE) -> Data
     unflagged = (F.size("_flagged") == 0) & (F.size("_fields") >= complete)
     genres = F.when(unflagged, F.lit([UNKNOWN_GENRE])).otherwise(F.col("_flagged"))
     return (
-        _with_typed_fields(lines, line_format)
-        .where(_all_present(line_format))
+        _well_formed(lines, line_format)
         .withColumn("_fields", _fields(line_format, complete))
         .withColumn("_flagged", flagged)
         .select(*line_format.fields, F.explode(genres).alias("genre"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.dates import day_number, month_label, month_number
 from reelmill.functions.stars import mean
-from reelmill.operators.genres import per_genre
+from reelmill.operators.genres import per_genre, with_genres
 
 
 def _count_and_stars() -> list[Column]:
@@ -64,7 +64,7 @@ def genre_trend(ratings: DataFrame, genres: DataFrame) -> DataFrame:
     month = month_number(F.col("ts")).alias("month_number")
     movie_months = ratings.groupBy("movie_id", month).agg(*_count_and_stars())
     genre_months = (
-        per_genre(movie_months, genres)
+        per_genre(with_genres(movie_months, genres))
         .groupBy("genre", "month_number")
         .agg(
             F.sum(count).alias("rating_count"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelmill import batch
 from reelmill.functions.text import row_key
 from reelmill.operators.cells import to_cells
-from reelmill.operators.cleaning import clean_star, clean_users
+from reelmill.operators.cleaning import clean_users
 from reelmill.operators.frames import union_labelled
 from reelmill.operators.parsing import parse
 from reelmill.operators.users import SCIENTISTS, UNDER_20, Cohort
@@ -25,15 +25,14 @@ from reelmill.sources.text import TextExport, read_lines, restore_export, restor
 log = logging.getLogger(__name__)
 
 
-def _clean_export(spark: SparkSession, data_dir: str) -> StarSchema:
-    export = restore_export(Landing(spark, data_dir))
-    return clean_star(batch.read_star(spark, export))
+def _parsed_export(spark: SparkSession, data_dir: str) -> StarSchema:
+    return batch.read_star(spark, restore_export(Landing(spark, data_dir)))
 
 
 def _store_answer(
     question: batch.Question, spark: SparkSession, data_dir: str, output_dir: str | None
 ) -> DataFrame:
-    answer = question.answer(_clean_export(spark, data_dir))
+    answer = question.answer(_parsed_export(spark, data_dir))
     return Store(spark, output_dir).upsert(question.table, answer)
 
 
@@ -104,7 +103,7 @@ def export_top_movie_cells(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the ten best movies as wide-column cells under the keys `rank_1` to `rank_10`."""
-    chart = batch.TOP_TEN.answer(_clean_export(spark, data_dir))
+    chart = batch.TOP_TEN.answer(_parsed_export(spark, data_dir))
     qualifiers = ["movie_id", "title", "avg_rating", "rating_count"]
     cells = to_cells(chart, row_key("rank", "rank"), qualifiers)
     return Store(spark, output_dir).upsert(results.TOP_MOVIE_CELLS, cells)
@@ -114,7 +113,7 @@ def export_favourite_genre_cells(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Publish every active user's favourite genre as wide-column cells keyed `user_<id>`."""
-    favourites = batch.FAVOURITES.answer(_clean_export(spark, data_dir))
+    favourites = batch.FAVOURITES.answer(_parsed_export(spark, data_dir))
     qualifiers = ["age", "occupation", "total_ratings", "favourite_genre", "genre_count"]
     cells = to_cells(favourites, row_key("user", "user_id"), qualifiers)
     return Store(spark, output_dir).upsert(results.FAVOURITE_GENRE_CELLS, cells)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmill import batch
 from reelmill.operators import quality, users
-from reelmill.operators.cleaning import clean_genres, clean_star
+from reelmill.operators.cleaning import clean_genres, clean_records, clean_star, keep_known
 from reelmill.operators.frames import union_labelled
 from reelmill.operators.ordering import top_k
 from reelmill.schemas import STAR_KEYS
@@ -19,7 +19,7 @@ from reelmill.workspace import scratch_path
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many rating rows each cleaning step removes and how many it passes on."""
     raw = Landing(spark, data_dir).star
-    star = clean_star(raw)
+    star = clean_records(raw)
     return quality.funnel(raw.ratings, star.users, star.movies)
 
 
@@ -30,8 +30,8 @@ def clean_movie_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the users with 50 or more clean ratings, with their profile and their count."""
-    star = clean_star(Landing(spark, data_dir).star)
-    return users.active(star.ratings, star.users)
+    star = clean_records(Landing(spark, data_dir).star)
+    return users.active(keep_known(star.ratings, movies=star.movies), star.users)
 
 
 def preview_rows(spark: SparkSession, data_dir: str, *, limit: int = 5) -> DataFrame:

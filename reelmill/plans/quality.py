@@ -14,12 +14,11 @@ from reelmill.operators.cleaning import (
     valid_ratings,
 )
 from reelmill.operators.frames import row_counts, union_labelled
-from reelmill.operators.genres import with_genres
+from reelmill.operators.genres import catalogue
 from reelmill.operators.joins import lookup
 from reelmill.schemas import RATING
 from reelmill.sinks.store import Store
 from reelmill.sources.landing import Landing
-from reelmill.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +40,7 @@ def clean_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_movie_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every valid movie one title and one sorted list of genres."""
     landing = Landing(spark, data_dir)
-    return with_genres(clean_movies(landing.movies), clean_genres(landing.movie_genres))
+    return catalogue(clean_movies(landing.movies), clean_genres(landing.movie_genres))
 
 
 def latest_rating_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,9 +53,9 @@ def enriched_ratings(
 ) -> DataFrame:
     """Store one wide table of the clean ratings with the rater's profile, title and genres."""
     ratings = valid_ratings(Landing(spark, data_dir).ratings)
-    catalogue = materialize(clean_movie_catalogue(spark, data_dir), "catalogue")
+    movies = clean_movie_catalogue(spark, data_dir)
     with_profile = lookup(ratings, clean_user_profiles(spark, data_dir), "user_id")
-    wide = lookup(with_profile, catalogue, "movie_id", traffic=ratings).select(
+    wide = lookup(with_profile, movies, "movie_id", traffic=ratings).select(
         *RATING, "age", "gender", "occupation", "zip", "title", "genres"
     )
     return Store(spark, output_dir).save("enriched_ratings", wide, key=list(RATING))

@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmill import batch
 from reelmill.operators import cells
-from reelmill.operators.cleaning import clean_movies, clean_star, clean_users, valid_ratings
+from reelmill.operators.cleaning import clean_movies, clean_users, valid_ratings
 from reelmill.operators.frames import union_labelled
-from reelmill.operators.genres import favourite_genres, genre_counts
 from reelmill.operators.movies import outdated_statistics, rating_statistics
 from reelmill.operators.users import COHORTS, Cohort, apply_updates, latest_updates
 from reelmill.schemas import USER
@@ -99,9 +99,8 @@ def preview_stored_columns(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Store every active user's favourite genre, and spot-check the first ten stored rows."""
-    star = clean_star(Landing(spark, data_dir).star)
     table = Store(spark, output_dir).table(results.FAVOURITE_GENRES)
-    table.upsert(favourite_genres(genre_counts(star.ratings, star.movie_genres)))
+    table.upsert(batch.FAVOURITES.answer(Landing(spark, data_dir).star))
     return table.preview(["user_id", "total_ratings", "favourite_genre", "genre_count"])
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from math import ceil
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,13 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_SMALLEST_PARTITION_BYTES = 256 * 1024
+_JOB_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column takes a quarter of the time of a small job.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative and streaming jobs cycle through more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
-def open_session(name: str = "reelmill") -> SparkSession:
-    """The session used by the command line. Master and sizing come from `spark-submit`.
+
+def open_session(name: str = "reelmill", extra: Mapping[str, str] | None = None) -> SparkSession:
+    """A session for running jobs. Master and sizing come from `spark-submit` or from `extra`.
 
     No result depends on a session setting, so the library works on any other session as well.
     """
-    return SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map={**_JOB_SETTINGS, **(extra or {})})
+    return builder.getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -35,6 +46,15 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def partitions_for(rows: DataFrame) -> int:
+    """A fixed partition count for `rows`: the session's, or fewer if they could not fill them.
+
+    This is for layouts that adaptive execution cannot resize, such as caches and stream state.
+    """
+    worth_a_task = ceil(estimated_bytes(rows) / _SMALLEST_PARTITION_BYTES)
+    return max(1, min(shuffle_partitions(rows.sparkSession), worth_a_task))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block."""

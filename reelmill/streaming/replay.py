@@ -1,16 +1,14 @@
 """Feeding stored history to a streaming job, to fill its tables or to rehearse it."""
 
 from collections.abc import Iterator
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.session import estimated_bytes, shuffle_partitions
+from reelmill.session import partitions_for
 from reelmill.streaming.job import StreamJob
 
 DELIVERIES = 3
-_HISTORY_BYTES_PER_STATE_PARTITION = 16 * 1024 * 1024
 
 
 def deliveries(history: DataFrame, arrival: str, count: int = DELIVERIES) -> Iterator[DataFrame]:
@@ -30,15 +28,7 @@ def replay(job: StreamJob, history: DataFrame, arrival: str, count: int = DELIVE
     The stream stops after each delivery and restarts from its checkpoint for the next.
     """
     inbox = f"{job.folder}/inbox"
-    state_partitions = _state_partitions(history)
     for delivery in deliveries(history, arrival, count):
         job.inbox_format.deliver(delivery, inbox)
-        job.start(inbox, state_partitions=state_partitions).awaitTermination()
+        job.start(inbox, state_partitions=partitions_for(history)).awaitTermination()
     return job.read()
-
-
-def _state_partitions(history: DataFrame) -> int:
-    """The session's shuffle partitions, or fewer if the history is too small to fill them."""
-    spark = history.sparkSession
-    needed = ceil(estimated_bytes(history) / _HISTORY_BYTES_PER_STATE_PARTITION)
-    return min(shuffle_partitions(spark), max(needed, spark.sparkContext.defaultParallelism))

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.operators.cleaning import keep_known
 from reelmill.operators.frames import union_labelled
 from reelmill.operators.genres import favourite_genres, genre_counts
 from reelmill.operators.users import COHORTS, Cohort, latest_updates
@@ -46,12 +45,13 @@ class FavouriteGenres(NewRatingsJob):
 
     def apply(self, batch: int, rows: DataFrame) -> None:
         """Rewrite all counts of the batch's users, then upsert those users' favourites."""
-        counted = keep_known(rows, users=self._users, movies=self._movies)
-        added = GENRE_COUNTS.conform(genre_counts(counted, self._genres))
+        added = GENRE_COUNTS.conform(genre_counts(rows, self._genres, self._movies))
         stored = self._counts.read(before=batch, only=rows.select("user_id").distinct())
         sums = (F.sum(name).alias(name) for name in ("genre_count", "first_count"))
         self._counts.write(batch, stored.unionByName(added).groupBy(*GENRE_COUNTS.key).agg(*sums))
-        self._favourites.write(batch, favourite_genres(self._counts.upserted_by(batch)))
+
+        favourites = favourite_genres(self._counts.upserted_by(batch))
+        self._favourites.write(batch, favourites.join(self._users, "user_id"))
 
     def read(self) -> DataFrame:
         """The active users' favourites."""
