@@ -33,7 +33,8 @@ def describe_pairs(ratings: DataFrame, users: DataFrame, genres: DataFrame) -> D
         F.trim(F.lower("occupation")).alias("occupation"),
     )
     described = with_genres(lookup(ratings, traits, "user_id"), genres, traffic=ratings)
-    return described.select(*RATING, *_TRAITS, "genres", (F.col("rating") >= LIKE_STARS).alias("liked"))
+    liked = (F.col("rating") >= LIKE_STARS).alias("liked")
+    return described.select(*RATING, *_TRAITS, "genres", liked)
 
 
 def _terms() -> Column:

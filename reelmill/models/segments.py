@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,11 +42,11 @@ def taste_segments(
     points = materialize(
         tastes.select("user_id", "total_ratings", F.array(*shares).alias("mix")), "points"
     ).withColumn("features", array_to_vector("mix"))
-    models = side_by_side(
-        spark,
-        lambda seed: KMeans(k=k, seed=seed, maxIter=40, tol=1e-3, predictionCol="segment").fit(points),
-        range(attempts),
-    )
+
+    def attempt(seed: int) -> KMeansModel:
+        return KMeans(k=k, seed=seed, maxIter=40, tol=1e-3, predictionCol="segment").fit(points)
+
+    models = side_by_side(spark, attempt, range(attempts))
     assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
     profiles = assigned.groupBy("segment").agg(

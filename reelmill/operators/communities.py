@@ -68,7 +68,8 @@ def modularity_labels(
 
 
 def _summed(arcs: DataFrame) -> DataFrame:
-    return materialize(arcs.groupBy("node_a", "node_b").agg(F.sum("weight").alias("weight")), "arcs")
+    summed = arcs.groupBy("node_a", "node_b").agg(F.sum("weight").alias("weight"))
+    return materialize(summed, "arcs")
 
 
 def _local_moves(arcs: DataFrame, crowding: float, sweeps: int) -> DataFrame:

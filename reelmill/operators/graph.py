@@ -35,8 +35,8 @@ def name_groups(nodes: DataFrame, labels: DataFrame) -> DataFrame:
 def follow_labels(labels: DataFrame, onward: DataFrame) -> DataFrame:
     """Replace each label by the label that `onward` gives it, if any."""
     targets = onward.select(F.col("node").alias("label"), F.col("label").alias("onward"))
-    joined = lookup(labels, targets, "label", "left")
-    return materialize(joined.select("node", F.coalesce("onward", "label").alias("label")), "labels")
+    label = F.coalesce("onward", "label").alias("label")
+    return materialize(lookup(labels, targets, "label", "left").select("node", label), "labels")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

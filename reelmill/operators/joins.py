@@ -81,24 +81,26 @@ def repeated_lookup(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame]
         yield join
 
 
+def _salts_in_all(rows: DataFrame) -> int:
+    """Several per partition, so that the partitions they hash to end up about equally full."""
+    return 4 * shuffle_partitions(rows.sparkSession)
+
+
 def _busy_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
     """At most `BUSY_KEYS` rows: the busiest keys, with salts in proportion to their rows."""
     counts = facts.groupBy(*keys).agg(F.count("*").alias("_rows"))
     busiest = counts.orderBy(F.desc("_rows"), *keys).limit(BUSY_KEYS)
     share = F.col("_rows") / F.sum("_rows").over(Window.partitionBy())
-    salts = F.ceil(share * 4 * shuffle_partitions(facts.sparkSession))
-    return busiest.select(*keys, salts.alias(_SALTS))
-
-
-def _with_salt_count(rows: DataFrame, busy: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.join(F.broadcast(busy), keys, "left").fillna({_SALTS: 1})
+    return busiest.select(*keys, F.ceil(share * _salts_in_all(facts)).alias(_SALTS))
 
 
 def _add_salt(facts: DataFrame, busy: DataFrame, keys: list[str]) -> DataFrame:
-    salt = F.pmod(F.xxhash64(*facts.columns), F.col(_SALTS))
-    return _with_salt_count(facts, busy, keys).withColumn(_SALT, salt).drop(_SALTS)
+    # A null key matches nothing, not even in `busy`, so its rows may go anywhere.
+    if_null_key = (F.when(F.isnull(key), _salts_in_all(facts)) for key in keys)
+    salt = F.pmod(F.xxhash64(*facts.columns), F.coalesce(_SALTS, *if_null_key, F.lit(1)))
+    return facts.join(F.broadcast(busy), keys, "left").withColumn(_SALT, salt).drop(_SALTS)
 
 
 def _copy_per_salt(dimension: DataFrame, busy: DataFrame, keys: list[str]) -> DataFrame:
-    salt = F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1))
-    return _with_salt_count(dimension, busy, keys).withColumn(_SALT, salt).drop(_SALTS)
+    salt = F.explode(F.sequence(F.lit(0), F.coalesce(_SALTS, F.lit(1)) - 1))
+    return dimension.join(F.broadcast(busy), keys, "left").withColumn(_SALT, salt).drop(_SALTS)

@@ -107,7 +107,7 @@ def activity_summary(
 def cohort_charts(
     ratings: DataFrame, users: DataFrame, cohorts: Sequence[Cohort] = COHORTS, k: int = 10
 ) -> DataFrame:
-    """The `k` movies with the most raters in each cohort, and the cohort's mean beside everyone's."""
+    """The `k` movies with most raters in each cohort, with the cohort's mean and everyone's."""
     labels = F.array(*(F.when(cohort.includes(), cohort.name) for cohort in cohorts))
     members = users.select("user_id", F.explode(labels).alias("cohort")).dropna()
     audiences = (

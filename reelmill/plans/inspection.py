@@ -42,7 +42,8 @@ def preview_rows(spark: SparkSession, data_dir: str, *, limit: int = 5) -> DataF
         return top_k(rows, STAR_KEYS[name], limit, "position").select("position", record)
 
     tables = clean_star(Landing(spark, data_dir).star)._asdict()
-    return union_labelled({name: first_rows(name, rows) for name, rows in tables.items()}, "dataset")
+    previews = {name: first_rows(name, rows) for name, rows in tables.items()}
+    return union_labelled(previews, "dataset")
 
 
 def describe_tables(

@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 def clean_star_schema(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Store all four tables without nulls, duplicates, bad values or orphans; return the ratings."""
+    """Store the four tables free of nulls, duplicates, bad values and orphans; return ratings."""
     star = store_clean_tables(Landing(spark, data_dir).star, Store(spark, output_dir))
     log.info("clean rows: %s", row_counts(star._asdict()))
     return star.ratings

@@ -128,9 +128,10 @@ def backfill_monthly_folders(
     output_dir: str | None = None,
     stored_before: date = date(2023, 7, 1),
 ) -> DataFrame:
-    """Store the early ratings by month, merge in the later arrivals, and count each month's gain."""
+    """Store the early ratings by month, merge in later arrivals, and count each month's gain."""
     ratings = Landing(spark, data_dir).ratings
-    folders = MonthlyFolders(spark, f"{output_dir or scratch_path(spark, 'store')}/ratings_by_month")
+    location = output_dir or scratch_path(spark, "store")
+    folders = MonthlyFolders(spark, f"{location}/ratings_by_month")
     is_early = F.col("load_date") < stored_before
 
     def merged(rows: DataFrame, count: str) -> DataFrame:

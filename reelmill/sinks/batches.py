@@ -35,15 +35,14 @@ class BatchFolders:
         matches = filter(None, map(_FINISHED.fullmatch, markers))
         return {int(match["number"]): match["folder"] for match in matches}
 
-    def write(self, number: int, rows: DataFrame) -> bool:
-        """Store `rows` as batch `number` unless that exists. Returns whether it wrote."""
+    def write(self, number: int, rows: DataFrame) -> None:
+        """Store `rows` as batch `number` unless that exists."""
         if number in self.finished():
-            return False
+            return
         writer = rows.select(*self.columns).write.partitionBy(*self.partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
             f"{self.path}/batch={number}/attempt={uuid4().hex[:12]}"
         )
-        return True
 
     def read(self, numbers: Iterable[int] | None = None, *, numbered: bool = False) -> DataFrame:
         """The rows of the given batches, or of all. `numbered` adds the column `batch`."""

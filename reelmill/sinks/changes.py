@@ -1,5 +1,7 @@
 """Keyed tables for frequent small writes: each batch stores only the rows that it changes."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,8 @@ class ChangeTable:
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec, snapshot_every: int = 20):
         self.spec = spec
         self._snapshot_every = snapshot_every
-        columns = {**spec.columns, _DELETED: "boolean"}
+        columns = spec.columns | {_DELETED: "boolean"}
+        self._stored = replace(spec, columns=columns)
         self._changes = BatchFolders(spark, f"{folder}/{spec.name}/changes", columns)
         self._snapshots = BatchFolders(spark, f"{folder}/{spec.name}/snapshots", columns)
 
@@ -32,10 +35,10 @@ class ChangeTable:
 
     def write(self, batch: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Store the changes of one batch. A key may appear once, in one of the two tables."""
-        changes = [self.spec.conform(upserts).withColumn(_DELETED, F.lit(False))]
+        changes = [upserts.select(*self.spec.columns, F.lit(False).alias(_DELETED))]
         if deletes is not None:
             changes.append(deletes.select(*self.spec.key, F.lit(True).alias(_DELETED)))
-        self._changes.write(batch, union_all(changes))
+        self._changes.write(batch, self._stored.conform(union_all(changes)))
 
         _, recent = self._parts(before=batch + 1)
         if len(recent) >= self._snapshot_every:

@@ -72,6 +72,8 @@ class StoredTable:
             f"CREATE TABLE IF NOT EXISTS {catalog_name} ({ddl(spec.columns)}) USING parquet "
             f"LOCATION {_literal(no_rows)} TBLPROPERTIES ({recorded})"
         )
+        if (existing := dict(spark.table(catalog_name).dtypes)) != spec.columns:
+            raise ValueError(f"{catalog_name} already exists with other columns: {existing}")
         self._point_catalog_at_latest()
 
     @property

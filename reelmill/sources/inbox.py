@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmill import filesystem
 from reelmill.schemas import LOADED_RATING, USER_UPDATE, Columns, ddl
 
 
@@ -17,7 +18,8 @@ class InboxFormat:
     def stream(
         self, spark: SparkSession, folder: str, files_per_batch: int | None = None
     ) -> DataFrame:
-        """The rows of the files in `folder`, oldest file first."""
+        """The rows of the files in `folder`, oldest file first. A missing folder is created."""
+        filesystem.make_folder(spark, folder)
         reader = spark.readStream.format(self.file_format).schema(ddl(self.columns))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

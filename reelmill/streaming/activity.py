@@ -30,7 +30,8 @@ SESSIONS = TableSpec(
 
 def _summed_figures() -> list[Column]:
     count, stars = F.sum("rating_count"), F.sum("stars")
-    return [count.alias("rating_count"), mean(stars, count).alias("avg_rating"), stars.alias("stars")]
+    average = mean(stars, count)
+    return [count.alias("rating_count"), average.alias("avg_rating"), stars.alias("stars")]
 
 
 class DailyRatings(NewRatingsJob):
@@ -55,11 +56,11 @@ class DailyRatings(NewRatingsJob):
             is_late.cast("bigint").alias("late_count"),
         )
         stored = self._days.read(before=batch, only=ratings.select("day").distinct())
-        days = union_all([stored, added]).groupBy("day")
-        self._days.write(batch, days.agg(*_summed_figures(), F.sum("late_count").alias("late_count")))
+        sums = [*_summed_figures(), F.sum("late_count").alias("late_count")]
+        self._days.write(batch, union_all([stored, added]).groupBy("day").agg(*sums))
 
     def read(self) -> DataFrame:
-        """Per day: the number and mean of the ratings that came on time, and the number of late ones."""
+        """Per day: the number and mean of the punctual ratings, and the number of late ones."""
         return self._days.read().drop("stars")
 
 

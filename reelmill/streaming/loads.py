@@ -18,7 +18,7 @@ def quarterly_loads(ratings: DataFrame) -> Iterator[tuple[int, DataFrame]]:
     """The ratings by calendar quarter of arrival, oldest first, numbered like 20231."""
     quarters = ratings.select(F.trunc("load_date", "quarter")).distinct().collect()
     for (start,) in sorted(quarters):
-        within = (F.col("load_date") >= start) & (F.col("load_date") < F.add_months(F.lit(start), 3))
+        within = F.col("load_date").between(start, F.add_months(F.lit(start), 3) - 1)
         yield start.year * 10 + start.month // 3 + 1, ratings.where(within)
 
 
@@ -43,8 +43,9 @@ class AveragesByLoad:
             log.info("load %d is already finished", load)
             return
         if load < max(finished, default=load):
-            raise ValueError(f"Load {load} is older than load {max(finished)}; give it a new number.")
-        arrivals = usable_ratings(ratings).groupBy(*RATING).agg(F.min("load_date").alias("load_date"))
+            raise ValueError(f"Load {load} is older than load {max(finished)}.")
+        first_arrival = F.min("load_date").alias("load_date")
+        arrivals = usable_ratings(ratings).groupBy(*RATING).agg(first_arrival)
         self._averages.apply(load, self._ledger.append(load, arrivals, months_of(ratings)))
 
     def read(self) -> DataFrame:

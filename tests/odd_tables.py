@@ -1,5 +1,6 @@
-"""Small landing tables full of odd rows. All of it, corrupted text too, is made up for the tests."""
+"""Small landing tables full of odd rows. Everything in them is made up for the tests."""
 
+import math
 import random
 from collections.abc import Iterable
 from datetime import date, timedelta
@@ -35,7 +36,7 @@ FIRST_DAY, FIRST_SECOND, DAY = date(2023, 4, 1), 1_680_307_200, 86_400
 USERS = [*range(1, 39), 2**31, LARGEST]
 MOVIES = [*range(1, 89), 2**32 + 1, LARGEST]
 BAD_IDS = [None, 0, -1, SMALLEST, 777]
-TITLES = ["", " ", "Amélie", "AMÉLIE ", "Amélie", '"Half', "Twin  Peak", "twin peak", "Ａ", "🎬"]
+TITLES = ["", " ", "Amélie", "AMÉLIE ", "Ame\u0301lie", '"Half', "Big  Sky", "big sky", "Ａ", "🎬"]
 OCCUPATIONS = ["scientist", "SCIENTIST", "scientist ", "ſcientist", "", "all", "Café", "教師"]
 AGES = [7, 19, 20, 29, 30, 35, 40, 41, 1990, 2**31]
 ODD_FIELDS = [
@@ -109,7 +110,7 @@ def _ratings(rng: random.Random) -> list[tuple]:
     values += [(user, 9, 5.0, FIRST_SECOND + 29 * DAY) for user in USERS]
     values += [(bad, 5, 3.0, moment()) for bad in BAD_IDS]
     values += [(5, bad, 3.0, moment()) for bad in BAD_IDS]
-    values += [(6, 6, bad, FIRST_SECOND) for bad in (0.0, 0.99, 5.5, float("nan"), float("inf"))] * 2
+    values += [(6, 6, bad, FIRST_SECOND) for bad in (0.0, 0.99, 5.5, math.nan, math.inf)] * 2
     values += [(8, 8, 4.0, ts) for ts in (0, -1, 4_102_444_799, 4_102_444_800, LARGEST, SMALLEST)]
 
     def arrival(ts: int | None) -> date:
