@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.schemas import Columns
-from reelmill.session import shuffle_partitions
 
 
 def empty(spark: SparkSession, columns: Columns) -> DataFrame:
@@ -46,12 +45,12 @@ def row_counts(frames: Mapping[str, DataFrame]) -> dict[str, int]:
 def repeat_rows(rows: DataFrame, times: str, chunk: int = 4096) -> DataFrame:
     """Repeat every row as often as its column `times` says, and drop that column.
 
-    A large count is cut into chunks that many tasks expand.
+    A large count is cut into chunks that all cores expand.
     """
     count = F.col(times)
     chunks = rows.where(count > 0).withColumn(
         "_first", F.explode(F.sequence(F.lit(1), count, F.lit(chunk)))
     )
-    spread = chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)
+    spread = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism, *chunks.columns)
     copies = F.sequence("_first", F.least(F.col("_first") + (chunk - 1), count))
     return spread.withColumn("_copy", F.explode(copies)).drop(times, "_first", "_copy")

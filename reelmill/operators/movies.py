@@ -13,6 +13,8 @@ from reelmill.schemas import MAX_STARS, MIN_STARS
 WELL_RATED = 20
 """With this many ratings, a movie's mean is trusted in genre charts and suggestions."""
 
+_BANDS_PER_STAR = 4096
+
 
 def rating_statistics(ratings: DataFrame) -> DataFrame:
     """Per rated movie: `rating_count`, the exact `star_total` and the rounded `avg_rating`."""
@@ -89,24 +91,36 @@ def weighted_chart(
     return top_k(scored, [F.desc("score"), F.desc("rating_count"), "movie_id"], k)
 
 
+def _value_counts(ratings: DataFrame) -> DataFrame:
+    """Per movie and value: its `count`, the count `up_to` it, the movie's `total` and `mean`.
+
+    Stars may be any fraction, so one movie can have millions of distinct values. The running
+    count is therefore taken over narrow bands of the scale first, and then inside each band.
+    """
+    stars, count = F.col("rating"), F.col("count")
+    band = ["movie_id", "band"]
+    values = ratings.groupBy("movie_id", "rating").count()
+    values = values.withColumn("band", F.floor(stars * _BANDS_PER_STAR))
+
+    movie = Window.partitionBy("movie_id")
+    bands = values.groupBy(*band).agg(F.sum(count).alias("n"), F.sum(stars * count).alias("stars"))
+    bands = bands.select(
+        *band,
+        (F.sum("n").over(movie.orderBy("band")) - F.col("n")).alias("below_band"),
+        F.sum("n").over(movie).alias("total"),
+        (F.sum("stars").over(movie) / F.sum("n").over(movie)).alias("mean"),
+    )
+    inside_band = F.sum(count).over(Window.partitionBy(*band).orderBy("rating"))
+    return values.join(bands, band).withColumn("up_to", F.col("below_band") + inside_band)
+
+
 def rating_distribution(ratings: DataFrame) -> DataFrame:
     """Each movie's star histogram, exact median and sample standard deviation.
 
     All three come from the count of each distinct value, never from a list of the ratings.
     """
     stars, count, total = F.col("rating"), F.col("count"), F.col("total")
-    movie = Window.partitionBy("movie_id")
-    steps = (
-        ratings.groupBy("movie_id", "rating")
-        .count()
-        .withColumns(
-            {
-                "total": F.sum(count).over(movie),
-                "mean": F.sum(stars * count).over(movie) / F.sum(count).over(movie),
-                "up_to": F.sum(count).over(movie.orderBy("rating")),
-            }
-        )
-    )
+    steps = _value_counts(ratings)
     in_middle = (2 * F.col("up_to") >= total) & (2 * (F.col("up_to") - count) <= total)
     squares = F.sum(count * (stars - F.col("mean")) ** 2)
     return steps.groupBy("movie_id").agg(

@@ -25,7 +25,7 @@ WITH sizes AS (
     GROUP BY genre
 ), raters AS (
     SELECT genre, count(*) AS ratings, sum(CAST(rating AS DECIMAL(20, 15))) AS stars
-    FROM clean_ratings JOIN clean_movie_genres USING (movie_id)
+    FROM genre_ratings
     GROUP BY genre, user_id
 ), reach AS (
     SELECT genre, sum(ratings) AS ratings, count(*) AS raters,
@@ -44,7 +44,7 @@ def _genre_counts(landing: Landing) -> DataFrame:
 
 
 def sql_over_views(spark: SparkSession, data_dir: str, *, text: str = GENRE_OVERVIEW) -> DataFrame:
-    """Answer SQL over the four clean views; by default each genre's size, reach and mean."""
+    """Answer SQL over the clean tables; by default each genre's size, reach and mean."""
     return answer_sql(clean_star(Landing(spark, data_dir).star), text)
 
 

@@ -112,15 +112,13 @@ SELECT user_id, count(rating) AS total_ratings, count(DISTINCT movie_id) AS movi
 FROM users LEFT JOIN counted USING (user_id) GROUP BY user_id
 """
 
-RATINGS_BY_PROFILE_AT_THE_TIME = f"""{WITH_LANDING}
+RATINGS_BY_PROFILE_AT_THE_TIME = f"""{WITH_LANDING},
+effective AS (FROM updates QUALIFY update_id = max(update_id) OVER (PARTITION BY user_id, ts))
 SELECT r.*, update_id, coalesce(u.age, p.age) AS age,
        coalesce(u.occupation, p.occupation) AS occupation
 FROM valid AS r
-LEFT JOIN updates AS u ON u.user_id = r.user_id AND u.ts <= r.ts
+ASOF LEFT JOIN effective AS u ON u.user_id = r.user_id AND r.ts >= u.ts
 LEFT JOIN users AS p ON p.user_id = r.user_id
-QUALIFY row_number() OVER (
-    PARTITION BY r.user_id, r.movie_id, r.rating, r.ts ORDER BY u.ts DESC, update_id DESC
-) = 1
 """
 
 MONTHLY_GENRE_TREND = f"""{WITH_LANDING},

@@ -15,7 +15,7 @@ from reelmill.schemas import LOADED_RATING
 from reelmill.sinks.batches import BatchFolders
 from reelmill.sinks.spec import TableSpec
 from reelmill.streaming.job import NewRatingsJob
-from reelmill.workspace import cached
+from reelmill.workspace import stored_briefly
 
 _FIGURES = {"rating_count": "bigint", "avg_rating": "double", "stars": "double"}
 DAILY_RATINGS = TableSpec(
@@ -76,7 +76,7 @@ class RatingSessions(NewRatingsJob):
         """Merge the batch with its users' stored sessions, deleting those that get absorbed."""
         stored = self._sessions.read(before=batch, only=rows.select("user_id").distinct())
         spans = union_all([stored.withColumn("is_new", F.lit(False)), self._spans(dated(rows))])
-        with cached(self._with_session_start(spans)) as placed:
+        with stored_briefly(self.spark, self._with_session_start(spans)) as placed:
             changed = (
                 placed.groupBy("user_id", F.col("session_start").alias("start_ts"))
                 .agg(

@@ -4,16 +4,23 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from reelmill.operators.joins import lookup
 from reelmill.schemas import StarSchema
 
 
 def register_views(star: StarSchema) -> None:
-    """Name the tables `clean_ratings`, `clean_movies`, `clean_users` and `clean_movie_genres`."""
+    """Name the tables `clean_ratings`, `clean_movies`, `clean_users` and `clean_movie_genres`.
+
+    A fifth view, `genre_ratings`, has every rating once per `genre` of its movie. Prefer it to
+    joining the two tables in SQL: it stays balanced whatever share one movie has.
+    """
     for name, rows in star._asdict().items():
         rows.createOrReplaceTempView(f"clean_{name}")
+    genres = star.movie_genres.select("movie_id", "genre")
+    lookup(star.ratings, genres, "movie_id").createOrReplaceTempView("genre_ratings")
 
 
 def answer_sql(star: StarSchema, text: str, parameters: Mapping | None = None) -> DataFrame:
-    """Answer Spark SQL over the four views. `parameters` fill markers such as `:genre`."""
+    """Answer Spark SQL over the views. `parameters` fill markers such as `:genre`."""
     register_views(star)
     return star.ratings.sparkSession.sql(text, args=dict(parameters or {}))

@@ -109,6 +109,6 @@ def test_as_of_equals_brute_force(spark, short_history):
 
 def test_a_large_count_is_expanded_by_many_tasks(spark):
     counts = frame(spark, {"name": "string", "n": "bigint"}, [("a", 0), ("b", 1), ("c", 50_001)])
-    repeated = repeat_rows(counts, "n", chunk=100)
+    repeated = repeat_rows(counts, "n", chunk=10)
     assert rows_of(repeated.groupBy("name").count()) == [("b", 1), ("c", 50_001)]
-    assert largest_task_share(repeated) < 0.15
+    assert largest_task_share(repeated) < 2 / spark.sparkContext.defaultParallelism
