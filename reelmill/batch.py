@@ -77,7 +77,6 @@ FAVOURITES = Question(results.USER_FAVOURITE_GENRES, _favourites)
 YOUNG_USERS = Question(results.USERS_UNDER_20, _users, UNDER_20.members)
 SCIENTIST_USERS = Question(results.SCIENTISTS_30_40, _users, SCIENTISTS.members)
 QUESTIONS = (AVERAGES, TOP_TEN, FAVOURITES, YOUNG_USERS, SCIENTIST_USERS)
-"""In the order in which a run stores them."""
 
 
 def raw_lines(spark: SparkSession, export: TextExport) -> StarSchema:
@@ -130,26 +129,34 @@ def set_up(store: Store) -> dict[str, StoredTable]:
 
 
 def run_batch(
-    export: TextExport, store: Store, questions: Sequence[Question] = QUESTIONS
+    export: TextExport,
+    store: Store,
+    questions: Sequence[Question] = QUESTIONS,
+    *,
+    one_by_one: bool = False,
 ) -> BatchReport:
-    """Start a new run: answer the questions from `export` and upsert the answers.
+    """Start a new run: answer the questions from `export`, upsert the answers and confirm them.
 
-    The clean tables stay available to SQL in this session; see `views`.
+    The tables are written at the same time, or `one_by_one` in the order of the questions. The
+    clean tables stay available to SQL in this session; see `views`.
     """
     tables = set_up(store)
-    return _run(export, store.spark, tables, questions, _last_run(tables) + 1)
+    return _run(store.spark, export, tables, questions, _last_run(tables) + 1, one_by_one)
 
 
-def resume_batch(export: TextExport, store: Store) -> BatchReport | None:
+def resume_batch(
+    export: TextExport, store: Store, *, one_by_one: bool = False
+) -> BatchReport | None:
     """Finish the last run by writing the tables it did not reach; None if it reached them all.
 
     A table's version is the number of the run that last wrote it, so the stored tables are the
-    only state. `export` must be the one that the interrupted run was given.
+    only state. A later run that died before its first write has left no trace; start it anew.
+    `export` must be the one that the interrupted run was given.
     """
     tables = set_up(store)
     run = max(_last_run(tables), 1)
     pending = [question for question in QUESTIONS if tables[question.table.name].version < run]
-    return _run(export, store.spark, tables, pending, run) if pending else None
+    return _run(store.spark, export, tables, pending, run, one_by_one) if pending else None
 
 
 def publish(store: Store, connector: Connector) -> None:
@@ -168,24 +175,26 @@ def _last_run(tables: dict[str, StoredTable]) -> int:
 
 
 def _run(
-    export: TextExport,
     spark: SparkSession,
+    export: TextExport,
     tables: dict[str, StoredTable],
     questions: Sequence[Question],
     run: int,
+    one_by_one: bool,
 ) -> BatchReport:
     star = _clean_and_keep(read_star(spark, export), materialize)
     register_views(star)
-
     answers = _answers(star, questions)
-    for name, answer in answers.items():
-        tables[name].upsert(answer, version=run)
-    written = side_by_side(spark, lambda name: (name, tables[name].confirm(answers[name])), answers)
 
+    def write(name: str) -> tuple[str, int]:
+        tables[name].upsert(answers[name], version=run)
+        return name, tables[name].confirm(answers[name])
+
+    written = dict(map(write, answers) if one_by_one else side_by_side(spark, write, answers))
     lines = raw_lines(spark, export)
     inputs = {"ratings": lines.ratings, "movies": lines.movies, "users": lines.users}
     raw_counts, clean_counts = side_by_side(spark, row_counts, [inputs, star._asdict()])
-    report = BatchReport(run, raw_counts, clean_counts, dict(written))
+    report = BatchReport(run, raw_counts, clean_counts, written)
     log.info("%s", report)
     return report
 

@@ -153,9 +153,9 @@ def full_batch_resume(
 ) -> DataFrame:
     """Recovery drill: stop the batch between two tables, resume it, and count the stored rows."""
     export, store = restore_export(Landing(spark, data_dir)), Store(spark, output_dir)
-    batch.run_batch(export, store, batch.QUESTIONS[:stop_after])
+    batch.run_batch(export, store, batch.QUESTIONS[:stop_after], one_by_one=True)
     at_stop = _stored_row_counts(store, "rows_at_stop")
 
     reopened = Store(spark, store.location)
-    batch.resume_batch(export, reopened)
+    batch.resume_batch(export, reopened, one_by_one=True)
     return at_stop.join(_stored_row_counts(reopened, "rows_at_end"), "result_table")

@@ -29,11 +29,15 @@ def start_spark(warehouse: Path) -> SparkSession:
             "spark.driver.memory": "6g",
             # Tiny jobs never repay the optimising compiler.
             "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms3g"
             ),
+            # Lets the sessions of a JobPool share their generated classes.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC, to expose any result that depends on the time zone.
             "spark.sql.session.timeZone": "Pacific/Kiritimati",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(warehouse),
             "spark.ui.showConsoleProgress": "false",
         },

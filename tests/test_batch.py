@@ -53,7 +53,10 @@ def test_a_run_stores_reports_and_exposes_its_tables(spark, export, store):
     assert spark.sql("FROM clean_ratings JOIN clean_movie_genres USING (movie_id)").count() == 102
 
 
-def test_a_crash_between_two_tables_is_resumed(spark, export, store, monkeypatch):
+@pytest.mark.parametrize(
+    ("one_by_one", "unwritten"), [(True, list(EXPECTED)[2:]), (False, ["user_favourite_genres"])]
+)
+def test_a_crashed_run_is_resumed(spark, export, store, monkeypatch, one_by_one, unwritten):
     upsert = StoredTable.upsert
 
     def crash_at_third_table(table, *args, **kwargs):
@@ -63,11 +66,11 @@ def test_a_crash_between_two_tables_is_resumed(spark, export, store, monkeypatch
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(StoredTable, "upsert", crash_at_third_table)
-        batch.run_batch(export, store)
-    assert [len(rows) for rows in contents(store).values()] == [2, 2, 0, 0, 0]
+        batch.run_batch(export, store, one_by_one=one_by_one)
+    assert contents(store) == EXPECTED | {name: [] for name in unwritten}
 
     restarted = Store(spark, store.location, namespace="restarted")
-    assert list(batch.resume_batch(export, restarted).written_rows) == list(EXPECTED)[2:]
+    assert list(batch.resume_batch(export, restarted).written_rows) == unwritten
     assert batch.resume_batch(export, restarted) is None
     assert contents(restarted) == EXPECTED
 
