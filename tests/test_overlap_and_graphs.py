@@ -8,36 +8,61 @@ import pytest
 
 from reelmill.operators.communities import taste_communities
 from reelmill.operators.graph import connected_components
-from reelmill.operators.overlap import overlapping_items
+from reelmill.operators.overlap import Sizing, overlapping_items
 from reelmill.workspace import materialize
 from tests.support import frame, rows_of
 
 ENTRY = {"basket": "bigint", "item": "bigint", "weight": "double"}
 
 
-@pytest.mark.parametrize(
-    ("min_common", "page_size", "products_per_task"),
-    [(3, 1024, 10**6), (3, 2, 150), (1, 7, 10**6), (6, 16, 300)],
-    ids=["one page", "giants, tiles and shared items", "no threshold", "more giants"],
-)
-def test_overlaps_equal_brute_force(spark, min_common, page_size, products_per_task):
+@pytest.fixture(scope="module")
+def baskets():
     rng = random.Random(3)
     items = [*range(-2, 47), 2**62]
-    sizes = [50, 45, 40, 30, 1, 1, *(rng.randrange(2, 9) for _ in range(60))]
-    baskets = [
+    sizes = [50, 45, 40, 30, 1, 0, *(rng.randrange(2, 9) for _ in range(90))]
+    return [
         {item: rng.choice([0.0, 1.0, 2.5]) for item in {7, *rng.sample(items, size)}}
         for size in sizes
     ]
+
+
+@pytest.fixture
+def entries(spark, baskets):
+    rows = [(number, *entry) for number, basket in enumerate(baskets) for entry in basket.items()]
+    return frame(spark, ENTRY, rows)
+
+
+def brute_force_overlaps(baskets, min_common):
     common, dot = Counter(), Counter()
     for basket in baskets:
         for a, b in combinations(sorted(basket), 2):
             common[a, b] += 1
             dot[a, b] += basket[a] * basket[b]
+    return sorted((*pair, n, dot[pair]) for pair, n in common.items() if n >= min_common)
+
+
+@pytest.mark.parametrize(
+    ("min_common", "sizing"),
+    [
+        pytest.param(3, Sizing(), id="no giants"),
+        pytest.param(6, Sizing(page_size=16, products_per_task=300), id="too few giants"),
+        pytest.param(3, Sizing(page_size=16), id="giants suffice"),
+        pytest.param(1, Sizing(page_size=7), id="no threshold"),
+        pytest.param(3, Sizing(page_size=2, products_per_task=150), id="every bit in use"),
+    ],
+)
+def test_overlaps_equal_brute_force(baskets, entries, min_common, sizing):
+    found = overlapping_items(entries, min_common, sizing=sizing)
+    assert rows_of(found) == brute_force_overlaps(baskets, min_common)
+
 
-    rows = [(n, *entry) for n, basket in enumerate(baskets) for entry in basket.items()]
-    found = overlapping_items(frame(spark, ENTRY, rows), min_common, page_size, products_per_task)
-    expected = [(*pair, count, dot[pair]) for pair, count in common.items() if count >= min_common]
-    assert rows_of(found) == sorted(expected)
+@pytest.mark.parametrize("sizing", [Sizing(), Sizing(page_size=16, products_per_task=100)])
+def test_the_share_hint_drops_only_weak_pairs(baskets, entries, sizing):
+    seen = Counter(item for basket in baskets for item in basket)
+    exact = {pair[:3] for pair in brute_force_overlaps(baskets, 2)}
+    strong = {(a, b, common) for a, b, common in exact if common >= 0.3 * max(seen[a], seen[b])}
+    found = overlapping_items(entries.drop("weight"), 2, min_share=0.3, sizing=sizing)
+    assert set() < strong <= set(rows_of(found)) < exact
 
 
 def test_baskets_that_hold_the_whole_catalogue_are_never_paired_up(spark):
