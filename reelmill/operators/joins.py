@@ -34,7 +34,7 @@ def lookup(
     A dimension within the session's broadcast threshold is left to Spark, which broadcasts it.
     Beyond that, the rows of the busiest keys are spread over many tasks, and only those keys'
     dimension rows are copied. Rows are spread by their content, so that a retried task repeats
-    its choices; count or remove exact copies among the facts first.
+    its choices. If the facts may hold many exact copies, count them first or use `with_serial`.
 
     `traffic` names a table that is cheaper to compute than `facts` and has the same busy keys.
     """
@@ -48,6 +48,14 @@ def lookup(
     return _add_salt(facts, busy, keys).join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
+def with_serial(scanned: DataFrame) -> DataFrame:
+    """Add a `serial` that tells copies apart, so that a `lookup` spreads them too.
+
+    The rows must come from files without a shuffle; only then does a retry number them alike.
+    """
+    return scanned.withColumn("serial", F.monotonically_increasing_id())
+
+
 def lookup_both(pairs: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Look up `<key>_a` and `<key>_b`, adding the dimension's columns with the same suffixes."""
     joined = pairs

@@ -1,4 +1,7 @@
-"""Approximate answers from summaries of fixed size, built before the shuffle and merged after."""
+"""Approximate answers from summaries of fixed size, built before the shuffle and merged after.
+
+Distinct counts ignore repeats by themselves, so those take ratings straight from their files.
+"""
 
 from collections.abc import Sequence
 from math import ceil
@@ -7,21 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.dates import month_label, month_number
-from reelmill.operators.joins import lookup
+from reelmill.operators.joins import lookup, with_serial
 
 _LOG2_SKETCH_SIZE = 14
 """2^14 registers or samples give a standard error of about 0.8%."""
 
 
 def _with_genre(rows: DataFrame, genres: DataFrame) -> DataFrame:
-    return lookup(rows, genres.select("movie_id", "genre"), "movie_id")
+    return lookup(with_serial(rows), genres.select("movie_id", "genre"), "movie_id")
 
 
 def monthly_audience_sketches(ratings: DataFrame, genres: DataFrame) -> DataFrame:
     """One HyperLogLog `sketch` of the raters per genre and month of the dated `ratings`."""
     visits = ratings.select("user_id", "movie_id", month_number(F.col("ts")).alias("month"))
     return (
-        _with_genre(visits.distinct(), genres)
+        _with_genre(visits, genres)
         .groupBy("genre", "month")
         .agg(F.hll_sketch_agg("user_id", _LOG2_SKETCH_SIZE).alias("sketch"))
         .withColumn("month", month_label(F.col("month")))
@@ -44,7 +47,7 @@ def genre_fan_overlap(likes: DataFrame, genres: DataFrame) -> DataFrame:
     The fans of a genre become one Theta sketch, so only the short list of genres is paired up.
     """
     fans = (
-        _with_genre(likes.select("user_id", "movie_id").distinct(), genres)
+        _with_genre(likes.select("user_id", "movie_id"), genres)
         .groupBy("genre")
         .agg(F.theta_sketch_agg("user_id", _LOG2_SKETCH_SIZE).alias("sketch"))
     )

@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.operators.frames import union_all
@@ -45,18 +45,28 @@ class ChangeTable:
             content = self.read(before=batch + 1)
             self._snapshots.write(batch, content.withColumn(_DELETED, F.lit(False)))
 
-    def read(self, *, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        *,
+        before: int | None = None,
+        only: DataFrame | None = None,
+        provided: Column | None = None,
+    ) -> DataFrame:
         """The content now, or as it was `before` a batch.
 
-        `only` holds some or all key columns and restricts the result to matching rows before
-        their changes are resolved.
+        `only` holds some or all key columns, and rows that match none of its rows are dropped
+        before changes are resolved. `provided` is a further condition for a match; once it holds
+        for a row, it must hold for all later versions of that row.
         """
         snapshot, recent = self._parts(before)
-        history = self._snapshots.read(snapshot, numbered=True).unionByName(
-            self._changes.read(recent, numbered=True)
-        )
+        history = self._changes.read(recent, numbered=True)
+        if snapshot:
+            history = history.unionByName(self._snapshots.read(snapshot, numbered=True))
         if only is not None:
-            history = history.join(only, only.columns, "left_semi")
+            match = [history[name] == only[name] for name in self.spec.key if name in only.columns]
+            if provided is not None:
+                match.append(F.col(_DELETED) | provided)
+            history = history.join(only, match, "left_semi")
         if len(snapshot) + len(recent) > 1:
             history = latest_per_key(history, self.spec.key, by=[BATCH])
         return history.where(~F.col(_DELETED)).select(*self.spec.columns)
@@ -65,6 +75,16 @@ class ChangeTable:
         """The rows that one batch wrote."""
         return self._changes.read([batch]).where(~F.col(_DELETED)).drop(_DELETED)
 
+    def superseded_folders(self) -> list[str]:
+        """What even a replay of the last batch no longer reads, so its owner may remove it."""
+        snapshot, _ = self._parts(before=max(self.batches(), default=0))
+        if not snapshot:
+            return []
+        changes, snapshots = self._changes.finished(), self._snapshots.finished()
+        return [folder for batch, folder in changes.items() if batch <= snapshot[0]] + [
+            folder for batch, folder in snapshots.items() if batch < snapshot[0]
+        ]
+
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         """The newest usable snapshot, as a list of at most one, and the batches after it."""
 

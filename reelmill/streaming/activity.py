@@ -73,9 +73,14 @@ class RatingSessions(NewRatingsJob):
         self._sessions = self._table(SESSIONS)
 
     def apply(self, batch: int, rows: DataFrame) -> None:
-        """Merge the batch with its users' stored sessions, deleting those that get absorbed."""
-        stored = self._sessions.read(before=batch, only=rows.select("user_id").distinct())
-        spans = union_all([stored.withColumn("is_new", F.lit(False)), self._spans(dated(rows))])
+        """Merge the batch with the stored sessions it can reach, deleting those it absorbs."""
+        ratings = dated(rows)
+        stored = self._sessions.read(
+            before=batch,
+            only=ratings.groupBy("user_id").agg(F.min("ts").alias("earliest")),
+            provided=F.col("end_ts") + self._gap >= F.col("earliest"),
+        )
+        spans = union_all([stored.withColumn("is_new", F.lit(False)), self._spans(ratings)])
         with stored_briefly(self.spark, self._with_session_start(spans)) as placed:
             changed = (
                 placed.groupBy("user_id", F.col("session_start").alias("start_ts"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmill.operators.joins import with_serial
 from reelmill.operators.parsing import diagnose
 from reelmill.operators.quality import judge_ratings
 from reelmill.schemas import RATING, RATING_LINE
@@ -39,10 +40,8 @@ class RatingIngest(StreamJob):
 
     def apply(self, batch: int, rows: DataFrame) -> None:
         """Sort the batch's lines into the quarantine and the table."""
-        # The serial number lets the lookups spread identical lines over many tasks.
-        numbered = rows.withColumn("serial", F.monotonically_increasing_id())
         reason = F.coalesce("malformed", "reason")
-        verdicts = judge_ratings(numbered, self._users, self._movies).select(
+        verdicts = judge_ratings(with_serial(rows), self._users, self._movies).select(
             *RATING, reason.alias("reason"), F.when(reason.isNotNull(), F.col("line")).alias("line")
         )
         with stored_briefly(self.spark, verdicts) as judged:

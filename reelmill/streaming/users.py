@@ -59,7 +59,10 @@ class FavouriteGenres(NewRatingsJob):
 
 
 class CohortMembers(StreamJob):
-    """The current members of some cohorts, starting from `users` and following profile updates."""
+    """The current members of some cohorts, starting from `users` and following profile updates.
+
+    A new folder is filled with the starting members at once, before any update has arrived.
+    """
 
     inbox_format = UPDATE_FILES
 

@@ -138,6 +138,11 @@ def test_change_table_follows_a_dictionary(spark, tmp_path, notes, snapshot_ever
         assert dict(rows_of(table.read(before=batch))) == state
     assert rows_of(table.read(before=4, only=notes((2, "")).select("id"))) == [(2, None)]
 
+    still_read = table.read().inputFiles() + table.read(before=4).inputFiles()
+    superseded = [Path(folder).name for folder in table.superseded_folders()]
+    assert len(superseded) == (5 if snapshot_every == 2 else 0)
+    assert not {Path(file).parent.name for file in still_read}.intersection(superseded)
+
 
 def test_merging_touches_only_the_months_that_gain_rows(spark, tmp_path):
     january, february, undated = (1, 1, 3.0, 0), (1, 1, 3.0, 31 * 86_400), (1, 1, 3.0, -1)
