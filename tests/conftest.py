@@ -5,7 +5,12 @@ import pytest
 
 from reelmill.session import settings
 from tests import odd_tables
-from tests.support import start_spark
+from tests.support import JobPool, start_spark
+
+
+def pytest_collection_modifyitems(items):
+    """Tests that wait for a whole job go last, so that the jobs run while the others do."""
+    items.sort(key=lambda item: item.get_closest_marker("runs") is not None)
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +20,18 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def job_pool(request, spark):
+    """Starts the jobs named by the selected tests' `runs` marks as soon as the session begins."""
+    pool = JobPool(spark)
+    for item in request.session.items:
+        for mark in item.iter_markers("runs"):
+            job, data, *job_settings = mark.args
+            pool.start(job, request.getfixturevalue(data), *job_settings)
+    yield pool
+    pool.close()
+
+
 @pytest.fixture
 def no_broadcasts(spark):
     """Take the code paths of a cluster, where no dimension is small enough to broadcast."""

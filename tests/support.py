@@ -1,16 +1,19 @@
 """Helpers for building inputs and comparing results."""
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from typing import NamedTuple
+from unittest.mock import patch
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.schemas import Columns, ddl
 from reelmill.session import open_session
+from reelmill.sinks.batches import BatchFolders
 from tests.odd_tables import TABLES, to_arrow
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "VARCHAR[]": "array<string>"}
@@ -89,12 +92,28 @@ def assert_same_result(actual: Result, expected: Result) -> None:
         assert all(map(_same, found, wanted)), f"{tuple(found)} != {tuple(wanted)}"
 
 
+@contextmanager
+def outage(folder: Path, *, after_writing: bool = False) -> Iterator[None]:
+    """Make every write of a batch under `folder` crash, before it begins or just after it ends."""
+    write = BatchFolders.write
+
+    def crashing_write(folders: BatchFolders, number: int, rows: DataFrame) -> None:
+        is_affected = f"{folder}/" in f"{folders.path}/"
+        if after_writing or not is_affected:
+            write(folders, number, rows)
+        if is_affected:
+            raise ConnectionError("made-up outage")
+
+    with patch.object(BatchFolders, "write", crashing_write):
+        yield
+
+
 class JobPool:
     """Runs whole jobs ahead of the tests that check them; one small job leaves most cores idle."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._threads = ThreadPoolExecutor(max_workers=6)
+        self._threads = ThreadPoolExecutor(max_workers=4)
         self._started: dict[tuple, Future] = {}
 
     def start(self, job: Callable, data_dir: str, settings: dict | None = None) -> Future:

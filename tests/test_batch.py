@@ -6,11 +6,11 @@ import pytest
 
 from reelmill import batch
 from reelmill.cli import jobs, main
-from reelmill.sinks.store import Store, StoredTable
+from reelmill.sinks.store import Store
 from reelmill.sources.inbox import RATING_FILES
 from reelmill.sources.landing import Landing
 from reelmill.sources.text import TextExport
-from tests.support import rows_of
+from tests.support import outage, rows_of
 
 EXPECTED = {
     "average_movie_ratings": [(1, "Café (1990)", 3.9608, 51), (2, "Dust", 5.0, 1)],
@@ -56,16 +56,8 @@ def test_a_run_stores_reports_and_exposes_its_tables(spark, export, store):
 @pytest.mark.parametrize(
     ("one_by_one", "unwritten"), [(True, list(EXPECTED)[2:]), (False, ["user_favourite_genres"])]
 )
-def test_a_crashed_run_is_resumed(spark, export, store, monkeypatch, one_by_one, unwritten):
-    upsert = StoredTable.upsert
-
-    def crash_at_third_table(table, *args, **kwargs):
-        if table.spec.name == "user_favourite_genres":
-            raise ConnectionError("made-up outage")
-        upsert(table, *args, **kwargs)
-
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(StoredTable, "upsert", crash_at_third_table)
+def test_a_crashed_run_is_resumed(spark, export, store, tmp_path, one_by_one, unwritten):
+    with outage(tmp_path / "results" / "user_favourite_genres"), pytest.raises(ConnectionError):
         batch.run_batch(export, store, one_by_one=one_by_one)
     assert contents(store) == EXPECTED | {name: [] for name in unwritten}
 

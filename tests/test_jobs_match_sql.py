@@ -6,7 +6,7 @@ from importlib.util import find_spec
 import pytest
 
 from reelmill.cli import jobs
-from tests.support import JobPool, assert_same_result, sql_result
+from tests.support import assert_same_result, sql_result
 
 SETTINGS = {
     "medium_dir": {},
@@ -20,24 +20,17 @@ def statement(name: str) -> str | None:
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
-@pytest.fixture(scope="module")
-def started(request, spark):
-    """Start the job of every selected test, and give a test the future of its own."""
-    pool = JobPool(spark)
+CASES = [
+    pytest.param(name, data, marks=pytest.mark.runs(job, data, settings))
+    for data, settings in SETTINGS.items()
+    for name, job in jobs().items()
+    if statement(name)
+]
 
-    def start(name: str, data: str):
-        return pool.start(jobs()[name], request.getfixturevalue(data), SETTINGS[data])
 
-    for item in request.session.items:
-        if item.function is test_job_matches_its_statement:
-            start(**item.callspec.params)
-    yield start
-    pool.close()
-
-
-@pytest.mark.parametrize("name", list(filter(statement, jobs())))
-@pytest.mark.parametrize("data", SETTINGS)
-def test_job_matches_its_statement(request, started, name, data):
-    expected = sql_result(statement(name), request.getfixturevalue(data))
+@pytest.mark.parametrize(("name", "data"), CASES)
+def test_job_matches_its_statement(request, job_pool, name, data):
+    data_dir = request.getfixturevalue(data)
+    expected = sql_result(statement(name), data_dir)
     assert expected.rows or data == "empty_dir", "the data does not exercise this job"
-    assert_same_result(started(name, data).result(), expected)
+    assert_same_result(job_pool.start(jobs()[name], data_dir, SETTINGS[data]).result(), expected)

@@ -8,7 +8,6 @@ from pyspark.errors import StreamingQueryException
 from reelmill.plans import streams_sql
 from reelmill.plans.streams import STREAM_JOBS
 from reelmill.schemas import LOADED_RATING, MOVIE, USER
-from reelmill.sinks.batches import BatchFolders
 from reelmill.sources.landing import Landing
 from reelmill.streaming.activity import DailyRatings, RatingSessions
 from reelmill.streaming.ingest import RatingIngest
@@ -16,7 +15,7 @@ from reelmill.streaming.loads import AveragesByLoad
 from reelmill.streaming.movies import Leaderboard, MovieAverages
 from reelmill.streaming.replay import deliveries
 from reelmill.streaming.users import CohortMembers
-from tests.support import assert_same_result, frame, result_of, rows_of, sql_result
+from tests.support import assert_same_result, frame, outage, result_of, rows_of, sql_result
 
 
 def day(number: int) -> date:
@@ -58,22 +57,17 @@ def movies(spark):
     ],
 )
 def test_a_crash_after_a_write_loses_and_doubles_nothing(
-    spark, odd_dir, tmp_path, monkeypatch, name, table, arrival, statement
+    spark, odd_dir, tmp_path, name, table, arrival, statement
 ):
-    landing, write = Landing(spark, odd_dir), BatchFolders.write
-
-    def write_and_crash(folders, number, rows):
-        write(folders, number, rows)
-        raise ConnectionError("made-up outage")
-
+    landing = Landing(spark, odd_dir)
     job = STREAM_JOBS[name](landing, str(tmp_path))
     first, second = deliveries(getattr(landing, table), arrival, count=2)
     job.inbox_format.deliver(first, f"{job.folder}/inbox")
     catch_up(job)
     job.inbox_format.deliver(second, f"{job.folder}/inbox")
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="outage"):
-        patch.setattr(BatchFolders, "write", write_and_crash)
+    with outage(tmp_path, after_writing=True), pytest.raises(StreamingQueryException) as crash:
         catch_up(job)
+    crash.match("made-up outage")
 
     restarted = STREAM_JOBS[name](landing, str(tmp_path))
     restarted.inbox_format.deliver(second, f"{job.folder}/inbox")
@@ -141,18 +135,12 @@ def test_bad_lines_are_quarantined_unchanged(spark, users, movies):
     assert rows_of(job.quarantine.read()) == sorted(bad.items())
 
 
-def test_a_load_that_dies_half_way_is_finished_by_the_next_run(
-    spark, tmp_path, monkeypatch, users, movies
-):
-    def crash(*_):
-        raise ConnectionError("made-up outage")
-
+def test_a_load_that_dies_half_way_is_finished_by_the_next_run(spark, tmp_path, users, movies):
     first = frame(spark, LOADED_RATING, [(1, 1, 4.0, 0, day(1))])
     second = frame(spark, LOADED_RATING, [(1, 1, 4.0, 0, day(99)), (2, 1, 1.0, 0, day(95))])
     averages = AveragesByLoad(spark, str(tmp_path), users, movies)
     averages.apply(1, first)
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(MovieAverages, "apply", crash)
+    with outage(tmp_path / "movie_averages"), pytest.raises(ConnectionError):
         averages.apply(2, second)
 
     restarted = AveragesByLoad(spark, str(tmp_path), users, movies)
