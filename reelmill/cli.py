@@ -116,64 +116,71 @@ def _add_export_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--movie-encoding", default=MOVIE_LINE.encoding)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="reelmill", description="Movie-rating analytics on Spark")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("jobs", help="List the ready-made jobs.")
-
-    def add(action: Callable, *, store: bool = False, rows: int = 0) -> argparse.ArgumentParser:
-        name = action.__name__.lstrip("_")
-        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        command.set_defaults(action=action)
-        if store:
-            command.add_argument("--output", required=True, help="location of the result tables")
-            command.add_argument("--namespace", help="their database in the Spark catalog")
-        if rows:
-            command.add_argument("--limit", type=int, default=rows, help="rows to print")
-        return command
-
-    command = add(_batch, store=True)
+def _add_command(
+    commands, action: Callable, *, store: bool = False, rows: int = 0
+) -> argparse.ArgumentParser:
+    name = action.__name__.lstrip("_")
+    command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+    command.set_defaults(action=action)
+    if store:
+        command.add_argument("--output", required=True, help="location of the result tables")
+        command.add_argument("--namespace", help="their database in the Spark catalog")
+    if rows:
+        command.add_argument("--limit", type=int, default=rows, help="rows to print")
+    return command
+
+
+def _add_batch_commands(commands) -> None:
+    command = _add_command(commands, _batch, store=True)
     command.add_argument("--input", required=True, help="folder of the text export")
     _add_export_options(command)
     command.add_argument("--resume", action="store_true", help="finish an interrupted run")
 
-    add(_describe, store=True, rows=100)
+    _add_command(commands, _describe, store=True, rows=100)
 
-    command = add(_show, store=True, rows=10)
+    command = _add_command(commands, _show, store=True, rows=10)
     command.add_argument("table", choices=[question.table.name for question in batch.QUESTIONS])
     command.add_argument("--columns", nargs="+")
 
-    command = add(_publish, store=True)
+    command = _add_command(commands, _publish, store=True)
     command.add_argument("--format", required=True, help="name of the Spark data source")
     command.add_argument(
         "--option", action="append", default=[], metavar="NAME=VALUE", help="may contain {table}"
     )
 
-    command = add(_sql, rows=20)
+
+def _add_job_commands(commands) -> None:
+    commands.add_parser("jobs", help="List the ready-made jobs.")
+
+    command = _add_command(commands, _run, rows=20)
+    command.add_argument("job", choices=list(jobs()), metavar="job", help="see `reelmill jobs`")
+    command.add_argument("--data", required=True, help="folder of landing tables")
+    command.add_argument("--output", help="where to keep the job's tables")
+
+    command = _add_command(commands, _sql, rows=20)
     command.add_argument("text")
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--data", help="folder of landing tables")
     source.add_argument("--input", help="folder of the text export")
     _add_export_options(command)
 
-    command = add(_stream, rows=20)
+    command = _add_command(commands, _stream, rows=20)
     command.add_argument("job", choices=list(streams.STREAM_JOBS))
     command.add_argument("--data", required=True, help="folder of landing tables")
     command.add_argument("--inbox", required=True, help="folder in which files arrive")
-    command.add_argument("--output", required=True, help="folder for tables and checkpoint")
+    command.add_argument("--output", required=True, help="this job's own folder")
     command.add_argument("--interval", help='such as "5 minutes"; default: catch up, then stop')
     command.add_argument("--files-per-batch", type=int)
 
-    command = add(_run, rows=20)
-    command.add_argument("job", choices=list(jobs()), metavar="job", help="see `reelmill jobs`")
-    command.add_argument("--data", required=True, help="folder of landing tables")
-    command.add_argument("--output", help="where to keep the job's tables")
-    return parser
-
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
-    args = _parser().parse_args(argv)
+    parser = argparse.ArgumentParser(prog="reelmill", description="Movie-rating analytics on Spark")
+    commands = parser.add_subparsers(dest="command", required=True)
+    _add_batch_commands(commands)
+    _add_job_commands(commands)
+    args = parser.parse_args(argv)
+
     if args.command == "jobs":
         for name, job in jobs().items():
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")

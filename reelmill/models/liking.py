@@ -46,7 +46,7 @@ def _terms() -> Column:
     return F.concat("genres", *map(with_each_genre, _TRAITS)).alias("terms")
 
 
-def fit(examples: DataFrame, regularisation: float = 0.01) -> PipelineModel:
+def fit(examples: DataFrame, regularisation: float = 0.1) -> PipelineModel:
     """Learn from `describe_pairs`.
 
     Equal examples become one weighted row, so an iteration's cost follows the number of distinct
