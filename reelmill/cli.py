@@ -168,7 +168,7 @@ def _add_job_commands(commands) -> None:
     command.add_argument("job", choices=list(streams.STREAM_JOBS))
     command.add_argument("--data", required=True, help="folder of landing tables")
     command.add_argument("--inbox", required=True, help="folder in which files arrive")
-    command.add_argument("--output", required=True, help="this job's own folder")
+    command.add_argument("--output", required=True, help="location of tables and checkpoint")
     command.add_argument("--interval", help='such as "5 minutes"; default: catch up, then stop')
     command.add_argument("--files-per-batch", type=int)
 

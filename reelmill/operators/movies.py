@@ -42,8 +42,8 @@ def outdated_statistics(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     )
     status = F.when(F.isnull("stored_count"), "missing").when(differs, "changed")
     both = version(stored, "stored").join(version(fresh, "fresh"), "movie_id", "right")
-    judged = both.select("movie_id", status.alias("status"), *both.columns[1:])
-    return judged.where(F.isnotnull("status"))
+    compared = both.select("movie_id", status.alias("status"), *both.columns[1:])
+    return compared.where(F.isnotnull("status"))
 
 
 def chart_order() -> Order:

@@ -4,8 +4,8 @@ Every `order` must be total, which usually means that it ends with a key.
 """
 
 from collections.abc import Callable, Sequence
-from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,7 +73,7 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     blocks = sorted_blocks(rows, order)
     sizes = dict(blocks.groupBy(BLOCK).count().collect())
     earlier_sizes = (sizes.get(block, 0) for block in range(max(sizes, default=0)))
-    first_numbers = F.lit(list(accumulate(earlier_sizes, initial=1)))
+    first_numbers = F.lit(np.cumsum([1, *earlier_sizes], dtype=np.int64))
     return blocks.withColumn(name, first_numbers[F.col(BLOCK)] + F.col(PLACE)).drop(BLOCK, PLACE)
 
 

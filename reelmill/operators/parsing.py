@@ -52,7 +52,7 @@ def _well_formed(lines: DataFrame, line_format: LineFormat) -> DataFrame:
 
 
 def parse(lines: DataFrame, line_format: LineFormat) -> DataFrame:
-    """One typed row per well-formed line. Values are not judged here; see `cleaning`."""
+    """One typed row per well-formed line. Values are not checked here; see `cleaning`."""
     return _well_formed(lines, line_format).select(*line_format.fields)
 
 

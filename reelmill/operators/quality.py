@@ -18,7 +18,7 @@ _DUPLICATE = "duplicate"
 
 
 def rule_violations(ratings: DataFrame, profiles: DataFrame, movies: DataFrame) -> DataFrame:
-    """For each quality rule, judged on its own, how many rows of the raw ratings break it."""
+    """For each quality rule, taken on its own, how many rows of the raw ratings break it."""
     copies = F.col("count")
     row_rules = {
         "user_id_zero": F.col("user_id") == 0,
@@ -64,7 +64,7 @@ def _faults() -> dict[str, Column]:
     }
 
 
-def judge_ratings(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+def screen_ratings(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
     """Add the first `reason`, if any, to reject each row, given the clean users and movies."""
     marked = ratings
     for key, dimension in (("user_id", users), ("movie_id", movies)):
@@ -74,23 +74,23 @@ def judge_ratings(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> Da
     return marked.select(*ratings.columns, reason.alias("reason"))
 
 
-def _verdicts(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+def _outcomes(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
     """Each distinct raw row with its `count`, how many of those are `rejected`, and the `reason`.
 
     Of the copies of a good rating, one that arrived first is kept and the rest are duplicates.
     """
-    judged = judge_ratings(ratings.groupBy(*LOADED_RATING).count(), users, movies)
+    screened = screen_ratings(ratings.groupBy(*LOADED_RATING).count(), users, movies)
     # After the counting, a window holds at most one row per day of arrival.
     arrived_first = F.col("load_date") == F.min("load_date").over(Window.partitionBy(*RATING))
     kept = (F.isnull("reason") & arrived_first).cast("int")
-    return judged.withColumns(
+    return screened.withColumns(
         {"rejected": F.col("count") - kept, "reason": F.coalesce("reason", F.lit(_DUPLICATE))}
     )
 
 
 def rejected_rows(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
     """Every raw rating row that cleaning removes, with the reason."""
-    return repeat_rows(_verdicts(ratings, users, movies).drop("count"), "rejected")
+    return repeat_rows(_outcomes(ratings, users, movies).drop("count"), "rejected")
 
 
 def funnel(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ def funnel(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame
         )
         for step, reason in enumerate(reasons, start=1)
     )
-    figures = _verdicts(ratings, users, movies).agg(F.array(*steps).alias("steps"))
+    figures = _outcomes(ratings, users, movies).agg(F.array(*steps).alias("steps"))
     return figures.select(F.inline("steps"))
 
 

@@ -48,7 +48,7 @@ FROM (UNPIVOT figures ON COLUMNS(* EXCLUDE checked_rows) INTO NAME rule VALUE vi
 """
 
 REJECTED_RATINGS = f"""{WITH_LANDING},
-judged AS (
+screened AS (
     SELECT *, CASE
         WHEN user_id IS NULL OR movie_id IS NULL OR ts IS NULL OR rating IS NULL OR isnan(rating)
             THEN 'missing_value'
@@ -61,7 +61,7 @@ judged AS (
     END AS reason
     FROM ratings
 )
-SELECT * FROM judged WHERE reason IS NOT NULL
+SELECT * FROM screened WHERE reason IS NOT NULL
 """
 
 

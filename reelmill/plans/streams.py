@@ -29,43 +29,43 @@ def _users_and_movies(landing: Landing) -> list[DataFrame]:
     return _once(clean_users(landing.user_profiles), clean_movies(landing.movies))
 
 
-def _rating_ingest(landing: Landing, folder: str | None) -> StreamJob:
+def _rating_ingest(landing: Landing, location: str | None) -> StreamJob:
     users = clean_users(parse(landing.user_lines, USER_LINE))
     movies = clean_movies(parse(landing.movie_lines, MOVIE_LINE))
-    return RatingIngest(landing.spark, folder, *_once(users, movies))
+    return RatingIngest(landing.spark, location, *_once(users, movies))
 
 
-def _movie_averages(landing: Landing, folder: str | None) -> StreamJob:
-    return MovieAverages(landing.spark, folder, *_users_and_movies(landing))
+def _movie_averages(landing: Landing, location: str | None) -> StreamJob:
+    return MovieAverages(landing.spark, location, *_users_and_movies(landing))
 
 
-def _leaderboard(landing: Landing, folder: str | None) -> StreamJob:
-    return Leaderboard(landing.spark, folder, *_users_and_movies(landing))
+def _leaderboard(landing: Landing, location: str | None) -> StreamJob:
+    return Leaderboard(landing.spark, location, *_users_and_movies(landing))
 
 
-def _favourite_genres(landing: Landing, folder: str | None) -> StreamJob:
+def _favourite_genres(landing: Landing, location: str | None) -> StreamJob:
     dimensions = _once(
         clean_users(landing.user_profiles),
         clean_movies(landing.movies),
         clean_genres(landing.movie_genres),
     )
-    return FavouriteGenres(landing.spark, folder, *dimensions)
+    return FavouriteGenres(landing.spark, location, *dimensions)
 
 
-def _cohort_members(landing: Landing, folder: str | None) -> StreamJob:
-    return CohortMembers(landing.spark, folder, clean_users(landing.user_profiles))
+def _cohort_members(landing: Landing, location: str | None) -> StreamJob:
+    return CohortMembers(landing.spark, location, clean_users(landing.user_profiles))
 
 
 STREAM_JOBS = {
-    "ingest": _rating_ingest,
-    "averages": _movie_averages,
-    "leaderboard": _leaderboard,
-    "favourites": _favourite_genres,
-    "cohorts": _cohort_members,
-    "days": lambda landing, folder: DailyRatings(landing.spark, folder),
-    "sessions": lambda landing, folder: RatingSessions(landing.spark, folder),
+    RatingIngest.name: _rating_ingest,
+    MovieAverages.name: _movie_averages,
+    Leaderboard.name: _leaderboard,
+    FavouriteGenres.name: _favourite_genres,
+    CohortMembers.name: _cohort_members,
+    DailyRatings.name: lambda landing, location: DailyRatings(landing.spark, location),
+    RatingSessions.name: lambda landing, location: RatingSessions(landing.spark, location),
 }
-"""How to open each job on a folder, with the landing tables as its static inputs."""
+"""How to open each job at a location, with the landing tables as its static inputs."""
 
 
 def stream_ingest_ratings(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill import filesystem
-from reelmill.functions.dates import month_or_undated
+from reelmill.functions.dates import UNDATED, is_dated, month_label, month_number, month_or_undated
 from reelmill.operators.cleaning import valid_ratings
 from reelmill.schemas import RATING, Columns, ddl
 from reelmill.sinks.batches import BatchFolders
@@ -16,7 +16,9 @@ from reelmill.sinks.batches import BatchFolders
 
 def months_of(ratings: DataFrame) -> list[str]:
     """The month folders that the rows fall in: no more than the calendar from 1970 to 2099 has."""
-    months = ratings.select(month_or_undated(F.col("ts"))).distinct()
+    ts = F.col("ts")
+    numbers = ratings.select(F.when(is_dated(ts), month_number(ts)).alias("number")).distinct()
+    months = numbers.select(F.coalesce(month_label(F.col("number")), F.lit(UNDATED)))
     return [month for (month,) in months.collect()]
 
 

@@ -37,8 +37,10 @@ def _summed_figures() -> list[Column]:
 class DailyRatings(NewRatingsJob):
     """Volume and mean per day. A day is closed to ratings that arrive over `open_days` after it."""
 
-    def __init__(self, spark: SparkSession, folder: str | None, open_days: int = 7):
-        super().__init__(spark, folder)
+    name = "days"
+
+    def __init__(self, spark: SparkSession, location: str | None, open_days: int = 7):
+        super().__init__(spark, location)
         self._open_days = open_days
         self._days = self._table(DAILY_RATINGS)
         self.late_ratings = BatchFolders(spark, f"{self.folder}/late_ratings", LOADED_RATING)
@@ -67,8 +69,10 @@ class DailyRatings(NewRatingsJob):
 class RatingSessions(NewRatingsJob):
     """Each user's sittings: runs of ratings with no pause of more than `gap` seconds."""
 
-    def __init__(self, spark: SparkSession, folder: str | None, gap: int = 1800):
-        super().__init__(spark, folder)
+    name = "sessions"
+
+    def __init__(self, spark: SparkSession, location: str | None, gap: int = 1800):
+        super().__init__(spark, location)
         self._gap = gap
         self._sessions = self._table(SESSIONS)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmill.operators.joins import with_serial
 from reelmill.operators.parsing import diagnose
-from reelmill.operators.quality import judge_ratings
+from reelmill.operators.quality import screen_ratings
 from reelmill.schemas import RATING, RATING_LINE
 from reelmill.sinks.batches import BatchFolders
 from reelmill.sinks.monthly import RatingLedger, months_of
@@ -21,12 +21,13 @@ class RatingIngest(StreamJob):
     an orphan that is sent again after its user has been added is accepted then.
     """
 
+    name = "ingest"
     inbox_format = RATING_TEXT_FILES
 
     def __init__(
-        self, spark: SparkSession, folder: str | None, users: DataFrame, movies: DataFrame
+        self, spark: SparkSession, location: str | None, users: DataFrame, movies: DataFrame
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, location)
         self._users, self._movies = users, movies
         self._ratings = RatingLedger(spark, f"{self.folder}/ratings")
         self.quarantine = BatchFolders(
@@ -41,12 +42,12 @@ class RatingIngest(StreamJob):
     def apply(self, batch: int, rows: DataFrame) -> None:
         """Sort the batch's lines into the quarantine and the table."""
         reason = F.coalesce("malformed", "reason")
-        verdicts = judge_ratings(with_serial(rows), self._users, self._movies).select(
+        outcomes = screen_ratings(with_serial(rows), self._users, self._movies).select(
             *RATING, reason.alias("reason"), F.when(reason.isNotNull(), F.col("line")).alias("line")
         )
-        with stored_briefly(self.spark, verdicts) as judged:
-            self.quarantine.write(batch, judged.where(F.isnotnull("reason")))
-            accepted = judged.where(F.isnull("reason")).select(*RATING)
+        with stored_briefly(self.spark, outcomes) as screened:
+            self.quarantine.write(batch, screened.where(F.isnotnull("reason")))
+            accepted = screened.where(F.isnull("reason")).select(*RATING)
             self._ratings.append(batch, accepted.distinct(), months_of(accepted))
 
     def read(self) -> DataFrame:

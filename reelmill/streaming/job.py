@@ -28,16 +28,18 @@ _STATE_ON_DISK = {
 
 
 class StreamJob(ABC):
-    """Keeps tables in `folder` current. A new job on the same folder carries on from the last.
+    """Keeps tables current in `<location>/<name>`, and carries on from what it finds there.
 
-    Without a folder, the tables are scratch data that lasts as long as the application.
+    Each kind of job has its own `name`, so different jobs never share a checkpoint. Without a
+    location, the tables are scratch data that lasts as long as the application.
     """
 
+    name: str
     inbox_format: InboxFormat
 
-    def __init__(self, spark: SparkSession, folder: str | None):
+    def __init__(self, spark: SparkSession, location: str | None):
         self.spark = spark
-        self.folder = folder or scratch_path(spark, "stream")
+        self.folder = f"{location or scratch_path(spark, 'stream')}/{self.name}"
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:

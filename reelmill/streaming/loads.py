@@ -10,6 +10,7 @@ from reelmill.operators.cleaning import usable_ratings
 from reelmill.schemas import LOADED_RATING, RATING
 from reelmill.sinks.monthly import RatingLedger, months_of
 from reelmill.streaming.movies import MovieAverages
+from reelmill.workspace import scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -31,10 +32,11 @@ class AveragesByLoad:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str | None, users: DataFrame, movies: DataFrame
+        self, spark: SparkSession, location: str | None, users: DataFrame, movies: DataFrame
     ):
+        folder = f"{location or scratch_path(spark, 'store')}/loads"
         self._averages = MovieAverages(spark, folder, users, movies)
-        self._ledger = RatingLedger(spark, f"{self._averages.folder}/ledger", LOADED_RATING)
+        self._ledger = RatingLedger(spark, f"{folder}/ledger", LOADED_RATING)
 
     def apply(self, load: int, ratings: DataFrame) -> None:
         """Apply one load unless it is already finished."""

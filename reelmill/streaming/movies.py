@@ -20,10 +20,12 @@ MOVIE_TOTALS = TableSpec(
 class MovieAverages(NewRatingsJob):
     """The mean and count of every movie, over the ratings of known users."""
 
+    name = "averages"
+
     def __init__(
-        self, spark: SparkSession, folder: str | None, users: DataFrame, movies: DataFrame
+        self, spark: SparkSession, location: str | None, users: DataFrame, movies: DataFrame
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, location)
         self._users, self._movies = users, movies
         self.totals = self._table(MOVIE_TOTALS)
 
@@ -61,10 +63,12 @@ def _add_to_stored(added: DataFrame, stored: DataFrame) -> DataFrame:
 class Leaderboard(MovieAverages):
     """The ten best movies. They are chosen anew from all means, since a leader can also fall."""
 
+    name = "leaderboard"
+
     def __init__(
-        self, spark: SparkSession, folder: str | None, users: DataFrame, movies: DataFrame
+        self, spark: SparkSession, location: str | None, users: DataFrame, movies: DataFrame
     ):
-        super().__init__(spark, folder, users, movies)
+        super().__init__(spark, location, users, movies)
         self._board = self._table(TOP_TEN_MOVIES)
 
     def apply(self, batch: int, rows: DataFrame) -> None:

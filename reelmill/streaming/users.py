@@ -30,15 +30,17 @@ class FavouriteGenres(NewRatingsJob):
     Counts are kept for every user, so their earlier ratings are there when they become active.
     """
 
+    name = "favourites"
+
     def __init__(
         self,
         spark: SparkSession,
-        folder: str | None,
+        location: str | None,
         users: DataFrame,
         movies: DataFrame,
         genres: DataFrame,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, location)
         self._users, self._movies, self._genres = users, movies, genres
         self._counts = self._table(GENRE_COUNTS)
         self._favourites = self._table(FAVOURITE_GENRES)
@@ -64,16 +66,17 @@ class CohortMembers(StreamJob):
     A new folder is filled with the starting members at once, before any update has arrived.
     """
 
+    name = "cohorts"
     inbox_format = UPDATE_FILES
 
     def __init__(
         self,
         spark: SparkSession,
-        folder: str | None,
+        location: str | None,
         users: DataFrame,
         cohorts: Sequence[Cohort] = COHORTS,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, location)
         self._cohorts = cohorts
         self._members = self._table(COHORT_MEMBERS)
         self.apply(_BEFORE_FIRST_BATCH, users)

@@ -1,6 +1,7 @@
 """The batch and the command line on real text files, which are made up for the tests."""
 
 import gzip
+from pathlib import Path
 
 import pytest
 
@@ -97,10 +98,13 @@ def test_command_line_runs_jobs_and_streams(spark, small_dir, tmp_path, capsys):
     main(["stream", "days", "--inbox", str(tmp_path / "inbox"), *folders])
     assert "late_count" in capsys.readouterr().out
     stored = {path.name for path in (tmp_path / "out").iterdir()}
-    assert {"data_quality_counts", "parsed_users", "daily_ratings"} <= stored
+    assert {"data_quality_counts", "parsed_users", "days"} <= stored
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     listed = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
     assert [name for name, _ in listed] == list(jobs())
+
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in jobs() if f"### {name}\n" not in guide] == []

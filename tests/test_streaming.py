@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from reelmill.plans import streams_sql
 from reelmill.plans.streams import STREAM_JOBS
 from reelmill.schemas import LOADED_RATING, MOVIE, USER
+from reelmill.sources.inbox import RATING_FILES
 from reelmill.sources.landing import Landing
 from reelmill.streaming.activity import DailyRatings, RatingSessions
 from reelmill.streaming.ingest import RatingIngest
@@ -88,6 +89,14 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path, users, movies):
     assert rows_of(job.read()) == [(1, "Title", 2.5, 2)]
 
 
+def test_two_jobs_can_share_an_inbox_and_a_location(spark, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    RATING_FILES.deliver(frame(spark, LOADED_RATING, [(1, 1, 4.0, 0, day(0))]), inbox)
+    for job in (DailyRatings(spark, str(tmp_path)), RatingSessions(spark, str(tmp_path))):
+        job.start(inbox, state_partitions=1).awaitTermination()
+        assert job.read().count() == 1
+
+
 def test_a_leader_can_fall_off_the_board(spark, users, movies):
     job = Leaderboard(spark, None, users, movies)
     board = feed(job, *((1, movie, 5.0, 0, day(0)) for movie in range(1, 12)))
@@ -140,7 +149,7 @@ def test_a_load_that_dies_half_way_is_finished_by_the_next_run(spark, tmp_path,
     second = frame(spark, LOADED_RATING, [(1, 1, 4.0, 0, day(99)), (2, 1, 1.0, 0, day(95))])
     averages = AveragesByLoad(spark, str(tmp_path), users, movies)
     averages.apply(1, first)
-    with outage(tmp_path / "movie_averages"), pytest.raises(ConnectionError):
+    with outage(tmp_path / "loads" / "averages"), pytest.raises(ConnectionError):
         averages.apply(2, second)
 
     restarted = AveragesByLoad(spark, str(tmp_path), users, movies)
