@@ -19,6 +19,7 @@ from reelmill.operators.joins import lookup
 from reelmill.schemas import RATING
 from reelmill.sinks.store import Store
 from reelmill.sources.landing import Landing
+from reelmill.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +54,8 @@ def enriched_ratings(
 ) -> DataFrame:
     """Store one wide table of the clean ratings with the rater's profile, title and genres."""
     ratings = valid_ratings(Landing(spark, data_dir).ratings)
-    movies = clean_movie_catalogue(spark, data_dir)
+    # Once stored, the catalogue is sized by its files rather than by its two larger inputs.
+    movies = materialize(clean_movie_catalogue(spark, data_dir), "catalogue")
     with_profile = lookup(ratings, clean_user_profiles(spark, data_dir), "user_id")
     wide = lookup(with_profile, movies, "movie_id", traffic=ratings).select(
         *RATING, "age", "gender", "occupation", "zip", "title", "genres"
