@@ -1,7 +1,7 @@
-"""The few folder operations that the DataFrame API lacks, on any Hadoop-compatible storage."""
+"""The few file operations that the DataFrame API lacks, on any Hadoop-compatible storage."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -30,6 +30,33 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which must not exist. It appears whole or not at all."""
+    filesystem, location = _resolve(spark, path)
+    draft = location.suffix(f".{uuid4().hex[:12]}.draft")
+    with closing(filesystem.create(draft)) as stream:
+        stream.write(bytearray(content))
+    if filesystem.exists(location) or not filesystem.rename(draft, location):
+        filesystem.delete(draft, False)
+        raise FileExistsError(path)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes | None:
+    """The content of a small file; None if there is no such file."""
+    filesystem, location = _resolve(spark, path)
+    if not filesystem.exists(location):
+        return None
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def new_folder(spark: SparkSession, parent: str, prefix: str) -> tuple[str, Callable[[], bool]]:
+    """Create a new, uniquely named folder in `parent`; return it and a function that removes it."""
+    path = _make_unique_folder(spark, parent, prefix)
+    filesystem, location = _resolve(spark, path)
+    return path, lambda: filesystem.delete(location, True)
+
+
 def _make_unique_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
     make_folder(spark, path)
@@ -42,14 +69,3 @@ def folder_until_exit(spark: SparkSession, parent: str, prefix: str) -> str:
     filesystem, location = _resolve(spark, path)
     filesystem.deleteOnExit(location)
     return path
-
-
-@contextmanager
-def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
-    """Create a new, uniquely named folder in `parent` that is removed when the block ends."""
-    path = _make_unique_folder(spark, parent, prefix)
-    filesystem, location = _resolve(spark, path)
-    try:
-        yield path
-    finally:
-        filesystem.delete(location, True)

@@ -5,8 +5,10 @@ later step reuses the partitioning. A dimension that was just deduplicated on th
 that out, and it is the usual case here, so busy keys are salted explicitly.
 """
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,9 +19,13 @@ from reelmill.workspace import cached, materialize
 BUSY_KEYS = 1000
 """How many keys may be salted. Any other key holds less than one such share of the rows."""
 
+ROWS = "_rows"
 _SALT = "_salt"
 _SALTS = "_salts"
 _BYTES_PER_KEY_AND_VALUE = 16
+_UNHASHABLE = re.compile(r"\bmap<|\bvariant\b")
+
+_known_busy_keys: WeakKeyDictionary[DataFrame, dict[tuple, DataFrame]] = WeakKeyDictionary()
 
 
 def lookup(
@@ -36,7 +42,9 @@ def lookup(
     dimension rows are copied. Rows are spread by their content, so that a retried task repeats
     its choices. If the facts may hold many exact copies, count them first or use `with_serial`.
 
-    `traffic` names a table that is cheaper to compute than `facts` and has the same busy keys.
+    `traffic` names a table that is cheaper to compute than `facts` and has the same busy keys. If
+    it has a column `ROWS`, each of its rows stands for that many. The busy keys of a DataFrame are
+    found once, by the first lookup that needs them.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if how not in ("inner", "left", "left_semi", "left_anti"):
@@ -79,7 +87,7 @@ def repeated_lookup(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame]
         return
 
     on = [key, _SALT]
-    busy = materialize(_busy_keys(facts, [key]), "busy-keys")
+    busy = _busy_keys(facts, [key])
     salted = _add_salt(facts, busy, [key]).repartition(partitions_for(facts), *on)
     with cached(salted.sortWithinPartitions(*on)) as placed:
 
@@ -96,16 +104,22 @@ def _salts_in_all(rows: DataFrame) -> int:
 
 def _busy_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
     """At most `BUSY_KEYS` rows: the busiest keys, with salts in proportion to their rows."""
-    counts = facts.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    busiest = counts.orderBy(F.desc("_rows"), *keys).limit(BUSY_KEYS)
-    share = F.col("_rows") / F.sum("_rows").over(Window.partitionBy())
-    return busiest.select(*keys, F.ceil(share * _salts_in_all(facts)).alias(_SALTS))
+    known = _known_busy_keys.setdefault(facts, {})
+    if tuple(keys) not in known:
+        rows = F.sum(ROWS) if ROWS in facts.columns else F.count("*")
+        counts = facts.groupBy(*keys).agg(rows.alias(ROWS))
+        busiest = counts.orderBy(F.desc(ROWS), *keys).limit(BUSY_KEYS)
+        share = F.col(ROWS) / F.sum(ROWS).over(Window.partitionBy())
+        salts = busiest.select(*keys, F.ceil(share * _salts_in_all(facts)).alias(_SALTS))
+        known[tuple(keys)] = materialize(salts, "busy-keys")
+    return known[tuple(keys)]
 
 
 def _add_salt(facts: DataFrame, busy: DataFrame, keys: list[str]) -> DataFrame:
     # A null key matches nothing, not even in `busy`, so its rows may go anywhere.
     if_null_key = (F.when(F.isnull(key), _salts_in_all(facts)) for key in keys)
-    salt = F.pmod(F.xxhash64(*facts.columns), F.coalesce(_SALTS, *if_null_key, F.lit(1)))
+    content = (name for name, kind in facts.dtypes if not _UNHASHABLE.search(kind))
+    salt = F.pmod(F.xxhash64(*content), F.coalesce(_SALTS, *if_null_key, F.lit(1)))
     return facts.join(F.broadcast(busy), keys, "left").withColumn(_SALT, salt).drop(_SALTS)
 
 

@@ -63,7 +63,8 @@ class ChangeTable:
         if snapshot:
             history = history.unionByName(self._snapshots.read(snapshot, numbered=True))
         if only is not None:
-            match = [history[name] == only[name] for name in self.spec.key if name in only.columns]
+            given = (name for name in self.spec.key if name in only.columns)
+            match = [history[name].eqNullSafe(only[name]) for name in given]
             if provided is not None:
                 match.append(F.col(_DELETED) | provided)
             history = history.join(only, match, "left_semi")
@@ -75,6 +76,10 @@ class ChangeTable:
         """The rows that one batch wrote."""
         return self._changes.read([batch]).where(~F.col(_DELETED)).drop(_DELETED)
 
+    def changed_by(self, batch: int) -> DataFrame:
+        """The keys that one batch wrote or deleted."""
+        return self._changes.read([batch]).select(*self.spec.key)
+
     def superseded_folders(self) -> list[str]:
         """What even a replay of the last batch no longer reads, so its owner may remove it."""
         snapshot, _ = self._parts(before=max(self.batches(), default=0))

@@ -5,15 +5,18 @@ belongs to the running application and disappears with it.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill import filesystem
 
+_removers: WeakKeyDictionary[DataFrame, Callable[[], bool]] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -46,18 +49,46 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, survives the loss of executors, and tells the planner the true size of
     the rows. Later steps read only the columns they need.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows.sparkSession, rows, label)
+
+
+def _store(spark: SparkSession, rows: DataFrame, label: str) -> DataFrame:
+    folder, remove = filesystem.new_folder(spark, _application_folder(spark), label)
+    try:
+        rows.write.parquet(f"{folder}/rows")
+    except Exception:
+        remove()
+        raise
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _removers[table] = remove
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the storage of tables that `materialize` returned and that no pending plan reads.
+
+    Any other DataFrame is left alone.
+    """
+    for table in tables:
+        if remove := _removers.pop(table, None):
+            remove()
+
+
+def supersede(earlier: DataFrame, rows: DataFrame, label: str) -> DataFrame:
+    """One step of a loop: `materialize` the new `rows`, then `release` the `earlier` ones."""
+    table = materialize(rows, label)
+    release(earlier)
+    return table
 
 
 @contextmanager
 def stored_briefly(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but for the length of a block only, and read through `spark`."""
-    with filesystem.temporary_folder(spark, _application_folder(spark), "batch") as folder:
-        rows.write.parquet(f"{folder}/rows")
-        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    table = _store(spark, rows, "batch")
+    try:
+        yield table
+    finally:
+        release(table)
 
 
 @contextmanager
