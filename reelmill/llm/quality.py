@@ -209,12 +209,13 @@ def _repeated_words(split: Column) -> Column:
 
     hashed = F.transform(F.sequence(F.lit(0), F.size(split) - 3), pack)
     suspects = _with_twin(hashed, lambda a, b: F.shiftright(a.bitwiseXOR(b), 32) == 0)
-    starts = _with_twin(F.transform(suspects, unpack), lambda a, b: a.words == b.words)["start"]
+    spelled = F.transform(F.array_distinct(suspects), unpack)
+    starts = F.array_distinct(_with_twin(spelled, lambda a, b: a.words == b.words)["start"])
     return F.when(F.size(split) > 3, let(F.sort_array(starts), coverage)).otherwise(0)
 
 
 def _with_twin(values: Column, are_twins: Callable[[Column, Column], Column]) -> Column:
-    """Those of some distinct values that have a twin. Sorting must bring twins together."""
+    """The values that have a twin, each once or twice. Sorting must bring twins together."""
 
     def in_pairs(ordered: Column) -> Column:
         def pair(value: Column, following: Column) -> Column:
@@ -222,7 +223,7 @@ def _with_twin(values: Column, are_twins: Callable[[Column, Column], Column]) ->
             return F.when(are_twins(value, following), both).otherwise(F.array())
 
         following = F.slice(ordered, 2, F.size(ordered))
-        return F.array_distinct(F.flatten(F.zip_with(ordered, following, pair)))
+        return F.flatten(F.zip_with(ordered, following, pair))
 
     return let(F.sort_array(values), in_pairs)
 
