@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -24,6 +24,20 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in filesystem.globStatus(location) or ())
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether some path matches `pattern`."""
+    filesystem, location = _resolve(spark, pattern)
+    return bool(filesystem.globStatus(location))
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a finished file or folder its final name, which must be free."""
+    filesystem, location = _resolve(spark, path)
+    _, new_location = _resolve(spark, new_path)
+    if filesystem.exists(new_location) or not filesystem.rename(location, new_location):
+        raise FileExistsError(new_path)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     filesystem, location = _resolve(spark, path)
@@ -32,13 +46,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file, which must not exist. It appears whole or not at all."""
-    filesystem, location = _resolve(spark, path)
-    draft = location.suffix(f".{uuid4().hex[:12]}.draft")
-    with closing(filesystem.create(draft)) as stream:
+    draft = f"{path}.{uuid4().hex[:12]}.draft"
+    filesystem, location = _resolve(spark, draft)
+    with closing(filesystem.create(location)) as stream:
         stream.write(bytearray(content))
-    if filesystem.exists(location) or not filesystem.rename(draft, location):
-        filesystem.delete(draft, False)
-        raise FileExistsError(path)
+    rename(spark, draft, path)
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes | None:

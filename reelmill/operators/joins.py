@@ -10,11 +10,11 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.session import broadcast_limit, estimated_bytes, partitions_for, shuffle_partitions
-from reelmill.workspace import cached, materialize
+from reelmill.workspace import cached, is_stored, materialize
 
 BUSY_KEYS = 1000
 """How many keys may be salted. Any other key holds less than one such share of the rows."""
@@ -22,7 +22,7 @@ BUSY_KEYS = 1000
 ROWS = "_rows"
 _SALT = "_salt"
 _SALTS = "_salts"
-_BYTES_PER_KEY_AND_VALUE = 16
+_BYTES_PER_NUMBER = 8
 _UNHASHABLE = re.compile(r"\bmap<|\bvariant\b")
 
 _known_busy_keys: WeakKeyDictionary[DataFrame, dict[tuple, DataFrame]] = WeakKeyDictionary()
@@ -34,6 +34,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     traffic: DataFrame | None = None,
+    always_salt: bool = False,
 ) -> DataFrame:
     """`facts.join(dimension, on, how)` for `inner`, `left`, `left_semi` and `left_anti`.
 
@@ -44,16 +45,35 @@ def lookup(
 
     `traffic` names a table that is cheaper to compute than `facts` and has the same busy keys. If
     it has a column `ROWS`, each of its rows stands for that many. The busy keys of a DataFrame are
-    found once, by the first lookup that needs them.
+    found once, by the first lookup that needs them. `always_salt` gives one plan at every size.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join.")
-    if estimated_bytes(dimension) <= broadcast_limit(facts.sparkSession):
+    if not always_salt and fits_broadcast(dimension):
         return facts.join(dimension, keys, how)
     busy = _busy_keys(facts if traffic is None else traffic, keys)
-    copies = _copy_per_salt(dimension, busy, keys)
-    return _add_salt(facts, busy, keys).join(copies, [*keys, _SALT], how).drop(_SALT)
+    return _salted_join(facts, dimension, keys, how, busy)
+
+
+def fits_broadcast(dimension: DataFrame) -> bool:
+    """Whether the planner's estimate of a table's size is within the broadcast threshold."""
+    return estimated_bytes(dimension) <= broadcast_limit(dimension.sparkSession)
+
+
+def same_key(left: DataFrame, right: DataFrame, key: Sequence[str]) -> list[Column]:
+    """A join condition under which null keys match each other."""
+    return [left[name].eqNullSafe(right[name]) for name in key]
+
+
+def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key, which should be about unique, is not in `others`."""
+    return rows.join(others, same_key(rows, others, key), "left_anti")
+
+
+def with_salt(facts: DataFrame, key: str, name: str, traffic: DataFrame) -> DataFrame:
+    """Add a column that, together with `key`, spreads the busy keys of `traffic` over the tasks."""
+    return _add_salt(facts, _busy_keys(traffic, [key]), [key]).withColumnRenamed(_SALT, name)
 
 
 def with_serial(scanned: DataFrame) -> DataFrame:
@@ -64,25 +84,36 @@ def with_serial(scanned: DataFrame) -> DataFrame:
     return scanned.withColumn("serial", F.monotonically_increasing_id())
 
 
-def lookup_both(pairs: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Look up `<key>_a` and `<key>_b`, adding the dimension's columns with the same suffixes."""
+def lookup_both(
+    pairs: DataFrame, dimension: DataFrame, key: str, traffic: DataFrame | None = None
+) -> DataFrame:
+    """Look up `<key>_a` and `<key>_b`, adding the dimension's columns with the same suffixes.
+
+    `traffic` has the column `key` and serves both sides, which saves computing `pairs` twice more.
+    """
     joined = pairs
     for side in ("a", "b"):
         renamed = dimension.toDF(*(f"{name}_{side}" for name in dimension.columns))
-        joined = lookup(joined, renamed, f"{key}_{side}", traffic=pairs)
+        if traffic is None or fits_broadcast(dimension):
+            joined = lookup(joined, renamed, f"{key}_{side}", traffic=pairs)
+        else:
+            busy = _busy_keys(traffic, [key]).withColumnRenamed(key, f"{key}_{side}")
+            joined = _salted_join(joined, renamed, [f"{key}_{side}"], "inner", busy)
     return joined
 
 
 @contextmanager
-def repeated_lookup(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def repeated_lookup(
+    facts: DataFrame, key: str, numbers: int = 1
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Prepare `facts` for the inner joins of an iterative method; yields the joining function.
 
-    The function takes a table with one number per key. If the keys are counted and found to fit
-    the broadcast threshold, the facts stay where they are. Otherwise they are salted, shuffled
+    The function takes a table with so many `numbers` per key. If the keys are counted and found to
+    fit the broadcast threshold, the facts stay where they are. Otherwise they are salted, shuffled
     and sorted once, and each iteration moves only the numbers.
     """
     key_count = facts.select(key).distinct().count()
-    if key_count * _BYTES_PER_KEY_AND_VALUE <= broadcast_limit(facts.sparkSession):
+    if key_count * (1 + numbers) * _BYTES_PER_NUMBER <= broadcast_limit(facts.sparkSession):
         yield lambda values: facts.join(F.broadcast(values), key)
         return
 
@@ -97,6 +128,13 @@ def repeated_lookup(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame]
         yield join
 
 
+def _salted_join(
+    facts: DataFrame, dimension: DataFrame, keys: list[str], how: str, busy: DataFrame
+) -> DataFrame:
+    copies = _copy_per_salt(dimension, busy, keys)
+    return _add_salt(facts, busy, keys).join(copies, [*keys, _SALT], how).drop(_SALT)
+
+
 def _salts_in_all(rows: DataFrame) -> int:
     """Several per partition, so that the partitions they hash to end up about equally full."""
     return 4 * shuffle_partitions(rows.sparkSession)
@@ -105,7 +143,7 @@ def _salts_in_all(rows: DataFrame) -> int:
 def _busy_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
     """At most `BUSY_KEYS` rows: the busiest keys, with salts in proportion to their rows."""
     known = _known_busy_keys.setdefault(facts, {})
-    if tuple(keys) not in known:
+    if not is_stored(known.get(tuple(keys))):
         rows = F.sum(ROWS) if ROWS in facts.columns else F.count("*")
         counts = facts.groupBy(*keys).agg(rows.alias(ROWS))
         busiest = counts.orderBy(F.desc(ROWS), *keys).limit(BUSY_KEYS)

@@ -58,14 +58,19 @@ def top_per_group(
     return rows.withColumn(name, number).where(F.col(name) <= k)
 
 
+def place_in_partition() -> Column:
+    """A row's number within its partition, from 0."""
+    return F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
+
+
 def sorted_blocks(rows: DataFrame, order: Order) -> DataFrame:
     """Sort into evenly sized blocks, adding each row's `BLOCK` and its `PLACE` there, from 0.
 
     Block boundaries come from a sample, so the result is stored to keep them fixed.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
-    return materialize(ordered.withColumns({BLOCK: F.spark_partition_id(), PLACE: place}), "blocks")
+    placed = ordered.withColumns({BLOCK: F.spark_partition_id(), PLACE: place_in_partition()})
+    return materialize(placed, "blocks")
 
 
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:

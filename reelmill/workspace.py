@@ -7,6 +7,7 @@ belongs to the running application and disappears with it.
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmill import filesystem
 
 _removers: WeakKeyDictionary[DataFrame, Callable[[], bool]] = WeakKeyDictionary()
+_in_scope: ContextVar[list[DataFrame]] = ContextVar("tables of the innermost scratch scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,6 +63,7 @@ def _store(spark: SparkSession, rows: DataFrame, label: str) -> DataFrame:
         raise
     table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
     _removers[table] = remove
+    _in_scope.get([]).append(table)
     return table
 
 
@@ -74,6 +77,23 @@ def release(*tables: DataFrame) -> None:
             remove()
 
 
+def is_stored(table: DataFrame | None) -> bool:
+    """Whether `materialize` returned this table and it has not been released."""
+    return table is not None and table in _removers
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release, when the block ends, every table that this thread materializes inside it."""
+    tables: list[DataFrame] = []
+    outer = _in_scope.set(tables)
+    try:
+        yield
+    finally:
+        _in_scope.reset(outer)
+        release(*tables)
+
+
 def supersede(earlier: DataFrame, rows: DataFrame, label: str) -> DataFrame:
     """One step of a loop: `materialize` the new `rows`, then `release` the `earlier` ones."""
     table = materialize(rows, label)

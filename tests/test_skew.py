@@ -53,6 +53,12 @@ def test_lookup_spreads_a_busy_key_and_null_keys(spark):
     assert largest_task_share(lookup(facts, dimension, "key", "left")) < 0.15
 
 
+def test_the_busy_keys_of_a_table_are_found_once(spark):
+    facts, dimension = skewed_facts(spark, 900), spark.range(9).toDF("key")
+    first, second = (lookup(facts, dimension, "key").inputFiles() for _ in range(2))
+    assert first == second != []
+
+
 def test_lookup_refuses_joins_that_salting_would_falsify(spark):
     with pytest.raises(ValueError, match="full"):
         lookup(spark.range(1), spark.range(1), "id", "full")

@@ -29,3 +29,16 @@ def test_briefly_stored_rows_are_removed_afterwards(spark):
         stored = Path(rows.inputFiles()[0].removeprefix("file:"))
         assert stored.exists()
     assert not stored.exists()
+
+
+def test_loops_and_scopes_free_their_own_tables_and_nothing_else(spark, tmp_path):
+    def file_of(table):
+        return Path(table.inputFiles()[0].removeprefix("file:"))
+
+    spark.range(1).coalesce(1).write.parquet(str(tmp_path / "given"))
+    steps = [spark.read.parquet(str(tmp_path / "given"))]
+    with workspace.scratch_scope():
+        for _ in range(2):
+            steps.append(workspace.supersede(steps[-1], steps[-1], "step"))
+        assert [file_of(step).exists() for step in steps] == [True, False, True]
+    assert [file_of(step).exists() for step in steps] == [True, False, False]
