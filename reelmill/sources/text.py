@@ -5,20 +5,27 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmill.operators.ordering import place_in_partition
 from reelmill.schemas import MOVIE_LINE
 from reelmill.session import side_by_side
 from reelmill.sources.landing import Landing
 from reelmill.workspace import scratch_path
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 @dataclass(frozen=True)
 class TextExport:
-    """Where the three inputs of a batch are. Each may be a file, a folder or a glob pattern."""
+    """Where the three inputs of a batch are. Each may be a file, a folder or a glob pattern.
+
+    If they are temporary copies, `origin` says of what; a run then goes by that, not the paths.
+    """
 
     ratings: str
     movies: str
     users: str
     movie_encoding: str = MOVIE_LINE.encoding
+    origin: str | None = None
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -26,14 +33,26 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("line string").text(path)
 
 
+def write_lines(lines: DataFrame, folder: str) -> None:
+    """Write the column `line` as text files that read back byte for byte.
+
+    A reader drops one byte-order mark from the start of a file. So a line that begins with one, and
+    happens to open a file, is given a second.
+    """
+    line = F.col("line").cast("string")
+    would_lose_mark = (place_in_partition() == 0) & line.startswith(_BYTE_ORDER_MARK)
+    guarded = F.when(would_lose_mark, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
+    lines.select(guarded).write.option("maxRecordsPerFile", 0).text(folder)
+
+
 def restore_files(lines: DataFrame) -> str:
-    """Write archived lines, byte for byte, as text files on shared storage; return their path."""
+    """Write archived lines as text files on shared storage, and return their path."""
     folder = scratch_path(lines.sparkSession, "export")
-    lines.select(F.col("line").cast("string")).write.text(folder)
+    write_lines(lines, folder)
     return folder
 
 
 def restore_export(landing: Landing) -> TextExport:
     """Turn the three tables of archived lines back into the export they came from."""
     archives = [landing.rating_lines, landing.movie_lines, landing.user_lines]
-    return TextExport(*side_by_side(landing.spark, restore_files, archives))
+    return TextExport(*side_by_side(landing.spark, restore_files, archives), origin=landing.folder)

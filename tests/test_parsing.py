@@ -107,3 +107,10 @@ def test_audited_titles_encode_back_to_their_bytes(spark):
     audited = audit_title_encodings(source).collect()
     assert sorted(row.title.encode(row.encoding) for row in audited) == sorted(titles)
     assert [row.title for row in audited if row.encoding == "UTF-8"] == ["Café 🎬"]
+
+
+@pytest.mark.parametrize("files", [1, 4])
+def test_a_byte_order_mark_survives_wherever_its_line_falls(spark, files):
+    lines = [("\ufeff1|20|F|a|z",), ("2|20|F|a|z",), ("\ufeff\ufeff",), ("\ufeff",)]
+    archive = frame(spark, {"line": "string"}, lines).coalesce(files)
+    assert rows_of(read_lines(spark, restore_files(archive))) == sorted(lines)
