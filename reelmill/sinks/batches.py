@@ -29,15 +29,18 @@ class BatchFolders:
     columns: Columns
     partition_by: Sequence[str] = ()
 
-    def finished(self) -> dict[int, str]:
-        """The folder of every finished batch, by number."""
-        markers = filesystem.glob(self.spark, f"{self.path}/batch=*/attempt=*/_SUCCESS")
+    def finished(self, *, before: int | None = None) -> dict[int, str]:
+        """The folder of every finished batch, or of those `before` a number, by number."""
+        return {n: path for n, path in self._matching("*").items() if before is None or n < before}
+
+    def _matching(self, number: int | str) -> dict[int, str]:
+        markers = filesystem.glob(self.spark, f"{self.path}/batch={number}/attempt=*/_SUCCESS")
         matches = filter(None, map(_FINISHED.fullmatch, markers))
         return {int(match["number"]): match["folder"] for match in matches}
 
     def write(self, number: int, rows: DataFrame) -> None:
         """Store `rows` as batch `number` unless that exists."""
-        if number in self.finished():
+        if self._matching(number):
             return
         writer = rows.select(*self.columns).write.partitionBy(*self.partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
@@ -46,8 +49,10 @@ class BatchFolders:
 
     def read(self, numbers: Iterable[int] | None = None, *, numbered: bool = False) -> DataFrame:
         """The rows of the given batches, or of all. `numbered` adds the column `batch`."""
-        finished = self.finished()
-        folders = [finished[number] for number in (finished if numbers is None else numbers)]
+        if numbers is None:
+            folders = list(self.finished().values())
+        else:
+            folders = [self._matching(number)[number] for number in numbers]
         stored = {**self.columns, BATCH: "bigint", "attempt": "string"}
         if folders:
             reader = self.spark.read.schema(ddl(stored)).option("basePath", self.path)

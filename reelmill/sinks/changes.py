@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.operators.frames import union_all
+from reelmill.operators.joins import same_key, without_keys
 from reelmill.operators.ordering import latest_per_key
+from reelmill.session import estimated_bytes
 from reelmill.sinks.batches import BATCH, BatchFolders
+from reelmill.sinks.buckets import BucketedVersions
 from reelmill.sinks.spec import TableSpec
 
 _DELETED = "is_deleted"
@@ -17,8 +20,9 @@ class ChangeTable:
     """A table whose content is the newest change of every key.
 
     Writing a batch number twice changes nothing, which makes a replayed micro-batch harmless.
-    After `snapshot_every` batches the whole content is stored once, so reading never has to go
-    further back than that.
+    After `snapshot_every` batches, or sooner if they are large, the changes are folded into a
+    snapshot. Both are bucketed by the first key column: a lookup reads only its keys' buckets, and
+    a snapshot rewrites only those that have changed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec, snapshot_every: int = 20):
@@ -27,7 +31,9 @@ class ChangeTable:
         columns = spec.columns | {_DELETED: "boolean"}
         self._stored = replace(spec, columns=columns)
         self._changes = BatchFolders(spark, f"{folder}/{spec.name}/changes", columns)
-        self._snapshots = BatchFolders(spark, f"{folder}/{spec.name}/snapshots", columns)
+        self._snapshots = BucketedVersions(
+            spark, f"{folder}/{spec.name}/snapshots", columns, spec.key[0], spec.bucketing
+        )
 
     def batches(self) -> set[int]:
         """The numbers of the batches that have been written."""
@@ -38,12 +44,21 @@ class ChangeTable:
         changes = [upserts.select(*self.spec.columns, F.lit(False).alias(_DELETED))]
         if deletes is not None:
             changes.append(deletes.select(*self.spec.key, F.lit(True).alias(_DELETED)))
-        self._changes.write(batch, self._stored.conform(union_all(changes)))
+        buckets = self._snapshots.buckets()
+        buckets.write(self._changes, batch, self._stored.conform(union_all(changes)))
 
-        _, recent = self._parts(before=batch + 1)
-        if len(recent) >= self._snapshot_every:
-            content = self.read(before=batch + 1)
-            self._snapshots.write(batch, content.withColumn(_DELETED, F.lit(False)))
+        _, recent = self._parts(before=None)
+        pending = self._changes.read(recent, numbered=True)
+        is_large = estimated_bytes(pending) > buckets.count * self.spec.bucketing.target_bytes
+        if is_large or len(recent) >= self._snapshot_every:
+            # The deletions stay until their bucket's next snapshot, so that it is never empty.
+            newest = latest_per_key(pending, self.spec.key, by=[BATCH]).drop(BATCH)
+
+            def folded(stored: DataFrame) -> DataFrame:
+                untouched = without_keys(stored.where(~F.col(_DELETED)), pending, self.spec.key)
+                return untouched.unionByName(newest)
+
+            self._snapshots.rewrite(max(recent), pending, folded)
 
     def read(
         self,
@@ -54,21 +69,25 @@ class ChangeTable:
     ) -> DataFrame:
         """The content now, or as it was `before` a batch.
 
-        `only` holds some or all key columns, and rows that match none of its rows are dropped
-        before changes are resolved. `provided` is a further condition for a match; once it holds
-        for a row, it must hold for all later versions of that row.
+        `only` holds the first key column and any others, and rows that match none of its rows are
+        dropped before changes are resolved. `provided` is a further condition for a match; once it
+        holds for a row, it must hold for all later versions of that row.
         """
         snapshot, recent = self._parts(before)
-        history = self._changes.read(recent, numbered=True)
-        if snapshot:
-            history = history.unionByName(self._snapshots.read(snapshot, numbered=True))
+        buckets, touched = self._snapshots.buckets(before), None
+        if only is not None:
+            first = self.spec.key[0]
+            touched = buckets.touched_by(only.select(F.col(first).cast(self.spec.columns[first])))
+        history = buckets.read(self._changes, recent, touched)
+        if snapshot is not None:
+            older = self._snapshots.read(touched, before).withColumn(BATCH, F.lit(snapshot))
+            history = history.unionByName(older)
         if only is not None:
-            given = (name for name in self.spec.key if name in only.columns)
-            match = [history[name].eqNullSafe(only[name]) for name in given]
+            match = same_key(history, only, [n for n in self.spec.key if n in only.columns])
             if provided is not None:
                 match.append(F.col(_DELETED) | provided)
             history = history.join(only, match, "left_semi")
-        if len(snapshot) + len(recent) > 1:
+        if len(recent) + (snapshot is not None) > 1:
             history = latest_per_key(history, self.spec.key, by=[BATCH])
         return history.where(~F.col(_DELETED)).select(*self.spec.columns)
 
@@ -82,19 +101,14 @@ class ChangeTable:
 
     def superseded_folders(self) -> list[str]:
         """What even a replay of the last batch no longer reads, so its owner may remove it."""
-        snapshot, _ = self._parts(before=max(self.batches(), default=0))
-        if not snapshot:
+        last = max(self.batches(), default=0)
+        snapshot = self._snapshots.latest(before=last)
+        if snapshot is None:
             return []
-        changes, snapshots = self._changes.finished(), self._snapshots.finished()
-        return [folder for batch, folder in changes.items() if batch <= snapshot[0]] + [
-            folder for batch, folder in snapshots.items() if batch < snapshot[0]
-        ]
-
-    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The newest usable snapshot, as a list of at most one, and the batches after it."""
-
-        def usable(folders: BatchFolders) -> list[int]:
-            return sorted(n for n in folders.finished() if before is None or n < before)
+        folded = self._changes.finished(before=snapshot + 1)
+        return [*folded.values(), *self._snapshots.superseded_folders(before=last)]
 
-        snapshot = usable(self._snapshots)[-1:]
-        return snapshot, [n for n in usable(self._changes) if not snapshot or n > snapshot[0]]
+    def _parts(self, before: int | None) -> tuple[int | None, list[int]]:
+        """The newest usable snapshot, if any, and the batches after it."""
+        snapshot, batches = self._snapshots.latest(before), self._changes.finished(before=before)
+        return snapshot, sorted(n for n in batches if snapshot is None or n > snapshot)

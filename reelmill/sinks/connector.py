@@ -3,36 +3,66 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmill.operators.frames import empty
+from reelmill.operators.joins import same_key
 from reelmill.sinks.spec import TableSpec
-from reelmill.sinks.store import WriteNotConfirmed
+from reelmill.sinks.store import WriteNotConfirmed, confirm_unique
+from reelmill.workspace import stored_briefly
+
+_NO_FILES_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 @dataclass(frozen=True)
 class Connector:
     """A data source and its options. In an option's value, `{table}` stands for the table name.
 
-    The tables must exist. Rows are appended, which a store with primary keys treats as an upsert.
+    Rows are appended, so a database's tables must exist. `upserts` says that the target has
+    primary keys and lets an appended row replace the one with its key.
     """
 
     source: str
     options: Mapping[str, str]
+    upserts: bool = False
 
     def _options(self, spec: TableSpec) -> dict[str, str]:
         return {name: value.replace("{table}", spec.name) for name, value in self.options.items()}
 
     def write(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Send the rows in the table's declared types."""
-        writer = spec.conform(rows).write.format(self.source).options(**self._options(spec))
-        writer.save(mode="append")
+        """Send the rows in the table's declared types, never doubling a key.
+
+        A target that does not upsert is sent only the rows it lacks. If it holds other values under
+        one of their keys, nothing is sent and the write is refused.
+        """
+        if self.upserts:
+            self._append(spec, spec.conform(rows))
+            return
+        present = self._present(rows.sparkSession, spec)
+        with stored_briefly(rows.sparkSession, spec.conform(rows).subtract(present)) as new:
+            if not new.join(present, same_key(new, present, spec.key), "left_semi").isEmpty():
+                raise ValueError(f"{spec.name}: the target cannot replace rows; use a new one.")
+            self._append(spec, new)
 
     def read(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
         """The table's rows, with its columns in the declared order."""
         return spec.conform(spark.read.load(format=self.source, **self._options(spec)))
 
     def confirm(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Read the table back and check that it holds every one of `rows`."""
-        missing = spec.conform(rows).exceptAll(self.read(rows.sparkSession, spec)).count()
-        if missing:
+        """Read the table back and check that it holds every one of `rows`, and no key twice."""
+        stored = self.read(rows.sparkSession, spec)
+        if missing := spec.conform(rows).exceptAll(stored).count():
             raise WriteNotConfirmed(f"{spec.name}: {missing} rows are missing or differ")
+        confirm_unique(spec, stored)
+
+    def _append(self, spec: TableSpec, rows: DataFrame) -> None:
+        rows.write.format(self.source).options(**self._options(spec)).save(mode="append")
+
+    def _present(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
+        try:
+            return self.read(spark, spec)
+        except AnalysisException as error:
+            if error.getCondition() not in _NO_FILES_YET:
+                raise
+            return empty(spark, spec.columns)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.schemas import Columns
+from reelmill.sinks.buckets import Bucketing
 
 
 @dataclass(frozen=True)
@@ -19,6 +20,7 @@ class TableSpec:
     columns: Columns
     key: tuple[str, ...] = ()
     properties: Mapping[str, str] = field(default_factory=dict)
+    bucketing: Bucketing = Bucketing()
 
     def _misfit(self, name: str) -> Column:
         return F.isnotnull(name) & F.col(name).try_cast(self.columns[name]).isNull()

@@ -1,10 +1,11 @@
 """Result tables: plain Parquet, registered in Spark's catalog so that any SQL client can read them.
 
 Parquet has no `MERGE`, and overwriting a folder that the same query reads destroys it. So a write
-puts the table's whole new content in a new folder and then points the catalog there. Readers see
-the old content or the new, never a mixture.
+puts the buckets that it changes in a new folder and then points the catalog at the new set of
+folders. Readers see the old content or the new, never a mixture.
 """
 
+import json
 import logging
 import re
 from collections.abc import Sequence
@@ -15,11 +16,12 @@ from pyspark.sql import functions as F
 
 from reelmill import filesystem
 from reelmill.operators.frames import empty, union_all
+from reelmill.operators.joins import without_keys
 from reelmill.operators.ordering import latest_per_key, top_k
 from reelmill.schemas import ddl
-from reelmill.sinks.batches import BatchFolders
+from reelmill.sinks.buckets import BucketedVersions
 from reelmill.sinks.spec import TableSpec
-from reelmill.workspace import scratch_path
+from reelmill.workspace import scratch_path, stored_briefly
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +29,9 @@ WRITTEN_BY = "written_by"
 """Stored with every row, but not declared: the version of the table that last wrote the row."""
 
 _KEY_PROPERTY = "primary_key"
+_NO_ROWS = "_empty"
+_SPEC_FILE = f"{_NO_ROWS}/_spec.json"
+_DROPPED_MARKER = "_dropped"
 _DESCRIPTION = {
     "result_table": "string",
     "column_name": "string",
@@ -51,40 +56,53 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def confirm_unique(spec: TableSpec, rows: DataFrame) -> None:
+    """Check that rows which were read back hold no key twice."""
+    if repeated := rows.groupBy(*spec.key).count().where(F.col("count") > 1).count():
+        raise WriteNotConfirmed(f"{spec.name}: {repeated} keys are stored more than once")
+
+
+def _unregister(spark: SparkSession, name: str, unless: str | None = None) -> None:
+    """Remove a catalog entry, `unless` it is of that kind. No file is touched."""
+    kind = spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else unless
+    if kind == "MANAGED":
+        raise ValueError(f"Dropping the managed table {name} would delete its files.")
+    if kind != unless:
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+
+
 class StoredTable:
     """One table of a `Store`. Opening it creates it if it is missing.
 
-    The folders decide what the table holds. The catalog entry is renewed from them on opening,
-    so it may be lost or out of date after a crash.
+    Its folder decides what the table is and holds. The catalog entry is renewed from there on
+    opening, so it may be lost or out of date after a crash.
     """
 
     def __init__(self, spark: SparkSession, spec: TableSpec, path: str, catalog_name: str):
         self.spec = spec
         self.catalog_name = catalog_name
-        self._spark = spark
-        self._versions = BatchFolders(spark, path, {**spec.columns, WRITTEN_BY: "int"})
-
-        no_rows = f"{path}/_empty"
-        filesystem.make_folder(spark, no_rows)
-        properties = {_KEY_PROPERTY: ",".join(spec.key), **spec.properties}
-        recorded = ", ".join(f"{_literal(k)} = {_literal(v)}" for k, v in properties.items())
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {catalog_name} ({ddl(spec.columns)}) USING parquet "
-            f"LOCATION {_literal(no_rows)} TBLPROPERTIES ({recorded})"
-        )
-        if (existing := dict(spark.table(catalog_name).dtypes)) != spec.columns:
-            raise ValueError(f"{catalog_name} already exists with other columns: {existing}")
-        self._point_catalog_at_latest()
+        self._spark, self._path = spark, path
+        columns = {**spec.columns, WRITTEN_BY: "int"}
+        leading_column = [*spec.key, *spec.columns][0]
+        self._versions = BucketedVersions(spark, path, columns, leading_column, spec.bucketing)
+
+        stored = _stored_spec(spark, path)
+        if stored is None:
+            declared = {name: getattr(spec, name) for name in ("name", "columns", "key")}
+            content = json.dumps(declared | {"properties": dict(spec.properties)}, indent=2)
+            filesystem.write_bytes(spark, f"{path}/{_SPEC_FILE}", content.encode())
+        elif (stored.columns, stored.key) != (spec.columns, spec.key):
+            raise ValueError(f"{spec.name} exists with other columns or another key: {stored}")
+        self._register()
 
     @property
     def version(self) -> int:
         """The number of the last finished write, 0 before the first."""
-        return max(self._versions.finished(), default=0)
+        return self._versions.latest() or 0
 
     def read(self, *, with_origin: bool = False) -> DataFrame:
         """The rows as they are now; later writes do not change the returned DataFrame."""
-        version = self.version
-        rows = self._versions.read([version] if version else [])
+        rows = self._versions.read()
         return rows if with_origin else rows.drop(WRITTEN_BY)
 
     def preview(self, columns: Sequence[str], limit: int = 10) -> DataFrame:
@@ -94,19 +112,28 @@ class StoredTable:
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Replace the stored rows whose key is in `rows`, add the new ones, and delete none.
 
-        Of incoming rows that share a key, the greatest is stored. `version` lets several tables
-        share the number of one run; it must be higher than the table's own.
+        Only the buckets of those keys are read and rewritten. Of incoming rows that share a key,
+        the greatest is stored. `version` lets several tables share the number of one run; it must
+        be higher than the table's own.
         """
         if not self.spec.key:
             raise ValueError(f"{self.spec.name} has no key to upsert by.")
         version = self._next_version(version)
-        both = self.read(with_origin=True).unionByName(self._stamped(rows, version))
-        self._publish(version, latest_per_key(both, self.spec.key, by=[WRITTEN_BY]))
+        incoming = latest_per_key(self._stamped(rows, version), self.spec.key, by=[])
+        if not self._versions.folders():
+            self._versions.replace(version, incoming)
+        else:
+            with stored_briefly(self._spark, incoming) as new:
+                self._versions.rewrite(
+                    version, new, lambda old: without_keys(old, new, self.spec.key).unionByName(new)
+                )
+        self._register()
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content."""
         version = self._next_version(None)
-        self._publish(version, self._stamped(rows, version))
+        self._versions.replace(version, self._stamped(rows, version))
+        self._register()
 
     def confirm(self, rows: DataFrame) -> int:
         """Check that the last write stored exactly `rows`, and return their number.
@@ -125,7 +152,7 @@ class StoredTable:
 
     def superseded_folders(self) -> list[str]:
         """Earlier versions, which whoever runs the store may remove once nobody reads them."""
-        return [folder for _, folder in sorted(self._versions.finished().items())[:-1]]
+        return self._versions.superseded_folders()
 
     def _next_version(self, wanted: int | None) -> int:
         current = self.version
@@ -136,14 +163,36 @@ class StoredTable:
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
         return self.spec.conform(rows).withColumn(WRITTEN_BY, F.lit(version))
 
-    def _publish(self, version: int, rows: DataFrame) -> None:
-        self._versions.write(version, rows)
-        self._point_catalog_at_latest()
-
-    def _point_catalog_at_latest(self) -> None:
-        if finished := self._versions.finished():
-            latest = _literal(finished[max(finished)])
-            self._spark.sql(f"ALTER TABLE {self.catalog_name} SET LOCATION {latest}")
+    def _register(self) -> None:
+        """One folder is an external table, and several are a view over them."""
+        spark, name, columns = self._spark, self.catalog_name, self.spec.columns
+        properties = {_KEY_PROPERTY: ",".join(self.spec.key), **self.spec.properties}
+        recorded = ", ".join(f"{_literal(k)} = {_literal(v)}" for k, v in properties.items())
+        folders = list(self._versions.folders().values()) or [f"{self._path}/{_NO_ROWS}"]
+        _unregister(spark, name, unless="VIEW" if len(folders) > 1 else "EXTERNAL")
+        if len(folders) > 1:
+            listed = ",".join(folder.removeprefix(f"{self._path}/") for folder in folders)
+            files = f"{self._path}/{{{listed}}}".replace("`", "``")
+            spark.sql(
+                f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ({recorded}) "
+                f"AS SELECT {', '.join(f'`{column}`' for column in columns)} FROM parquet.`{files}`"
+            )
+        elif spark.catalog.tableExists(name) and dict(spark.table(name).dtypes) == columns:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folders[0])}")
+        else:
+            _unregister(spark, name)
+            spark.sql(
+                f"CREATE TABLE {name} ({ddl(columns)}) USING parquet "
+                f"LOCATION {_literal(folders[0])} TBLPROPERTIES ({recorded})"
+            )
+
+
+def _stored_spec(spark: SparkSession, path: str) -> TableSpec | None:
+    content = filesystem.read_bytes(spark, f"{path}/{_SPEC_FILE}")
+    if content is None:
+        return None
+    declared = json.loads(content)
+    return TableSpec(**declared | {"key": tuple(declared["key"])})
 
 
 class Store:
@@ -166,8 +215,13 @@ class Store:
 
     def table(self, spec: TableSpec) -> StoredTable:
         """Open a table, creating it if it is missing. Stored rows are never lost."""
-        path = f"{self.location}/{spec.name}"
-        return StoredTable(self.spark, spec, path, self._catalog_name(spec.name))
+        catalog_name = self._catalog_name(spec.name)
+        return StoredTable(self.spark, spec, self._path(spec.name), catalog_name)
+
+    def find(self, name: str) -> StoredTable | None:
+        """Open a table as it was declared; None if there is no such table."""
+        spec = _stored_spec(self.spark, self._path(name))
+        return spec and self.table(spec)
 
     def upsert(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Upsert `rows` into a table, creating it if need be, and return all of it as read back."""
@@ -189,11 +243,11 @@ class Store:
         return stored
 
     def drop(self, name: str) -> None:
-        """Remove a table from the catalog if it is there. Its files stay."""
-        table, catalog = self._catalog_name(name), self.spark.catalog
-        if catalog.tableExists(table) and catalog.getTable(table).tableType == "MANAGED":
-            raise ValueError(f"Dropping the managed table {table} would delete its files.")
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        """End a table if it exists; creating it again gives an empty one. Its files stay."""
+        _unregister(self.spark, self._catalog_name(name))
+        path = self._path(name)
+        if _stored_spec(self.spark, path):
+            filesystem.write_bytes(self.spark, f"{path}/{_DROPPED_MARKER}", b"")
 
     def table_names(self) -> list[str]:
         """The tables that the catalog lists in this namespace."""
@@ -217,5 +271,13 @@ class Store:
         counted = rows.groupBy().count()
         return counted.select(F.inline(F.array(*columns)), "count").toDF(*_DESCRIPTION)
 
+    def _path(self, name: str) -> str:
+        """A table's folder: `<name>`, or `<name>.2` and so on if those before were dropped."""
+        path, life = f"{self.location}/{name}", 1
+        while filesystem.any_match(self.spark, f"{path}/{_DROPPED_MARKER}"):
+            life += 1
+            path = f"{self.location}/{name}.{life}"
+        return path
+
     def _catalog_name(self, name: str) -> str:
         return f"{_identifier(self.namespace)}.{_identifier(name)}"

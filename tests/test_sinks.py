@@ -1,7 +1,9 @@
 """Stored tables: upserts, failed writes, the catalog, and layouts that only ever grow."""
 
+from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from reelmill.schemas import RATING
 from reelmill.session import settings
 from reelmill.sinks.batches import BatchFolders
+from reelmill.sinks.buckets import Bucketing
 from reelmill.sinks.changes import ChangeTable
 from reelmill.sinks.connector import Connector
 from reelmill.sinks.monthly import MonthlyFolders
@@ -18,6 +21,7 @@ from reelmill.sinks.store import Store, WriteNotConfirmed
 from tests.support import frame, rows_of
 
 NOTES = TableSpec("notes", {"id": "int", "note": "string"}, key=("id",))
+BUCKETED_NOTES = replace(NOTES, bucketing=Bucketing(fewest=8))
 JOB_FAILED = (PySparkException, Py4JJavaError)
 
 
@@ -75,6 +79,77 @@ def test_a_table_cannot_be_reopened_with_other_columns(store):
         store.table(TableSpec("notes", {"id": "bigint"}, key=("id",)))
 
 
+@pytest.mark.parametrize(
+    "other",
+    [TableSpec("notes", {"no": "int", "note": "string"}, ("no",)), replace(NOTES, key=("note",))],
+)
+def test_the_declaration_is_checked_without_a_catalog_entry(spark, store, notes, other):
+    store.upsert(NOTES, notes((1, "a")))
+    with pytest.raises(ValueError, match="other columns or another key"):
+        Store(spark, store.location, namespace="another_process").table(other)
+
+
+def test_a_dropped_table_is_empty_when_it_is_created_again(spark, store, notes):
+    for spec in (NOTES, NOTES, replace(BUCKETED_NOTES, key=("note",))):
+        assert rows_of(store.table(spec).read()) == []
+        store.upsert(spec, notes((1, "a"), (2, "b"), (3, "c")))
+        store.drop("notes")
+        store.drop("notes")
+        assert (store.table_names(), store.find("notes")) == ([], None)
+
+
+def spoil_other_buckets(folder: Path, key: int) -> dict[Path, bytes]:
+    """Make the rows of all buckets but the key's unreadable, and return their real content."""
+    files = list(files_in(folder))
+    own = {file.parent.name for file in files if key in pq.read_table(file)["id"].to_pylist()}
+    originals = {file: file.read_bytes() for file in files if file.parent.name not in own}
+    for file, content in originals.items():
+        # The corruption is made up for the test. It spares the footer, which holds the schema.
+        footer = content[-8 - int.from_bytes(content[-8:-4], "little") :]
+        file.write_bytes(footer.rjust(len(content), b"\xff"))
+        file.with_name(f".{file.name}.crc").write_bytes(b"")
+    return originals
+
+
+def test_a_one_key_upsert_reads_and_rewrites_one_bucket(spark, store, tmp_path, notes):
+    table = store.table(BUCKETED_NOTES)
+    table.upsert(notes(*((key, "old") for key in range(100))))
+    originals = spoil_other_buckets(tmp_path, 7)
+    before = files_in(tmp_path)
+    table.upsert(notes((7, "new")))
+    (added,) = files_in(tmp_path).keys() - before.keys()
+    assert len(originals) == 7 and pq.read_table(added).num_rows < 25
+
+    for file, content in originals.items():
+        file.write_bytes(content)
+    expected = [(key, "new" if key == 7 else "old") for key in range(100)]
+    assert rows_of(table.read()) == rows_of(spark.table(table.catalog_name)) == expected
+    assert rows_of(store.describe())[0] == ("notes", "id", 1, "int", True, 100)
+    assert len(table.superseded_folders()) == 1
+
+
+def test_a_one_key_batch_reads_and_rewrites_one_bucket(spark, tmp_path, notes):
+    table = ChangeTable(spark, str(tmp_path), BUCKETED_NOTES, snapshot_every=2)
+    for batch in range(2):
+        table.write(batch, notes(*((key, str(batch)) for key in range(100))))
+    spoil_other_buckets(tmp_path, 7)
+    before, seven = files_in(tmp_path), notes((7, "")).select("id")
+    table.write(2, notes((7, "2")))
+    table.write(3, notes(), deletes=seven)
+    assert len({file.parent.name for file in files_in(tmp_path).keys() - before.keys()}) == 1
+    history = [rows_of(table.read(before=batch, only=seven)) for batch in range(1, 5)]
+    assert history == [[(7, "0")], [(7, "1")], [(7, "2")], []]
+
+
+def test_a_growing_table_is_cut_into_more_buckets(store, notes):
+    table, counts = store.table(replace(NOTES, bucketing=Bucketing(target_bytes=20_000))), []
+    for rows in (10, 20, 3000, 12_000):
+        table.upsert(notes(*((key, str(rows * key)) for key in range(rows))).coalesce(1))
+        counts.append(len({Path(file).parent for file in table.read().inputFiles()}))
+        assert rows_of(table.read()) == [(key, str(rows * key)) for key in range(rows)]
+    assert 1 == counts[0] == counts[1] < counts[2] < counts[3]
+
+
 def test_confirm_notices_a_difference(store, notes):
     table = store.table(NOTES)
     table.upsert(notes((1, "earlier")))
@@ -86,8 +161,7 @@ def test_confirm_notices_a_difference(store, notes):
 
 def test_a_lost_catalog_entry_is_rebuilt_from_the_folders(spark, store, notes):
     store.upsert(NOTES, notes((1, "a")))
-    store.drop("notes")
-    store.drop("notes")
+    spark.sql(f"DROP TABLE {store.namespace}.notes")
     assert store.table_names() == []
 
     Store(spark, store.location).table(NOTES)
@@ -172,3 +246,17 @@ def test_connector_round_trip(spark, tmp_path, notes, source):
     assert (tmp_path / "notes").is_dir()
     with pytest.raises(WriteNotConfirmed):
         connector.confirm(NOTES, rows.withColumn("note", F.lit("other")))
+
+
+def test_sending_rows_again_never_doubles_a_key(spark, tmp_path, notes):
+    connector = Connector("orc", {"path": f"{tmp_path}/{{table}}"})
+    connector.write(NOTES, notes((1, "a")))
+    connector.write(NOTES, notes((1, "a"), (2, None)))
+    with pytest.raises(ValueError, match="cannot replace"):
+        connector.write(NOTES, notes((2, "changed"), (3, "new")))
+    assert rows_of(connector.read(spark, NOTES)) == [(1, "a"), (2, None)]
+
+    mistaken_for_keyed = replace(connector, upserts=True)
+    mistaken_for_keyed.write(NOTES, notes((1, "a")))
+    with pytest.raises(WriteNotConfirmed, match="more than once"):
+        mistaken_for_keyed.confirm(NOTES, notes((1, "a")))
