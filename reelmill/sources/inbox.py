@@ -1,11 +1,13 @@
 """Folders in which new files keep arriving."""
 
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill import filesystem
 from reelmill.schemas import LOADED_RATING, USER_UPDATE, Columns, ddl
+from reelmill.sources.text import write_lines
 
 
 @dataclass(frozen=True)
@@ -18,16 +20,25 @@ class InboxFormat:
     def stream(
         self, spark: SparkSession, folder: str, files_per_batch: int | None = None
     ) -> DataFrame:
-        """The rows of the files in `folder`, oldest file first. A missing folder is created."""
+        """The rows of the files in `folder` and below it, oldest file first.
+
+        A missing folder is created.
+        """
         filesystem.make_folder(spark, folder)
         reader = spark.readStream.format(self.file_format).schema(ddl(self.columns))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.load(folder)
-
-    def deliver(self, rows: DataFrame, folder: str) -> None:
-        """Add `rows` to `folder` as new files."""
-        rows.select(*self.columns).write.format(self.file_format).mode("append").save(folder)
+        return reader.load(folder, recursiveFileLookup=True)
+
+    def deliver(self, rows: DataFrame, folder: str, name: str | None = None) -> None:
+        """Add `rows` to `folder` as a new subfolder, which readers see whole or not at all."""
+        # Spark's readers skip names that begin with an underscore.
+        draft = f"{folder}/_draft_{uuid4().hex}"
+        if self.file_format == "text":
+            write_lines(rows, draft)
+        else:
+            rows.select(*self.columns).write.format(self.file_format).save(draft)
+        filesystem.rename(rows.sparkSession, draft, f"{folder}/{name or uuid4().hex}")
 
 
 RATING_FILES = InboxFormat("parquet", LOADED_RATING)

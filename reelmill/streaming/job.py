@@ -16,7 +16,7 @@ from reelmill.session import settings
 from reelmill.sinks.changes import ChangeTable
 from reelmill.sinks.spec import TableSpec
 from reelmill.sources.inbox import RATING_FILES, InboxFormat
-from reelmill.workspace import scratch_path, stored_briefly
+from reelmill.workspace import scratch_path, scratch_scope, stored_briefly
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -70,7 +70,7 @@ class StreamJob(ABC):
         def on_batch(rows: DataFrame, batch: int) -> None:
             # Storing the batch runs the stateful operators exactly once. Reading it back through
             # the caller's session restores adaptive execution, which stateful queries turn off.
-            with stored_briefly(self.spark, rows) as stored:
+            with scratch_scope(), stored_briefly(self.spark, rows) as stored:
                 self.apply(batch, stored)
 
         stream = self.prepare(self.inbox_format.stream(self.spark, inbox, files_per_batch))

@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 from reelmill.operators.cleaning import usable_ratings
 from reelmill.schemas import LOADED_RATING, RATING
 from reelmill.sinks.monthly import RatingLedger, months_of
+from reelmill.sinks.results import AVERAGE_MOVIE_RATINGS
+from reelmill.sinks.spec import TableSpec
 from reelmill.streaming.movies import MovieAverages
 from reelmill.workspace import scratch_path
 
 log = logging.getLogger(__name__)
 
+_DATED_AVERAGES = TableSpec("averages", AVERAGE_MOVIE_RATINGS.columns | {"last_changed": "date"})
+
 
 def quarterly_loads(ratings: DataFrame) -> Iterator[tuple[int, DataFrame]]:
     """The ratings by calendar quarter of arrival, oldest first, numbered like 20231."""
@@ -52,4 +56,4 @@ class AveragesByLoad:
 
     def read(self) -> DataFrame:
         """Title, mean and count of every rated movie, and the day on which they last changed."""
-        return self._averages.totals.read().drop("star_total")
+        return _DATED_AVERAGES.conform(self._averages.totals.read())

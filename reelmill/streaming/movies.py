@@ -5,14 +5,19 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.stars import TOTAL_TYPE, rounded_mean, star_total
 from reelmill.operators.cleaning import keep_known
-from reelmill.operators.movies import best_movies
+from reelmill.operators.frames import union_all
+from reelmill.operators.movies import best_movies, chart_order
+from reelmill.operators.ordering import top_k
 from reelmill.sinks.results import AVERAGE_MOVIE_RATINGS, TOP_TEN_MOVIES
 from reelmill.sinks.spec import TableSpec
 from reelmill.streaming.job import NewRatingsJob
+from reelmill.workspace import stored_briefly
 
+BOARD_LENGTH = 10
 MOVIE_TOTALS = TableSpec(
     "movie_averages",
-    {**AVERAGE_MOVIE_RATINGS.columns, "last_changed": "date", "star_total": TOTAL_TYPE},
+    AVERAGE_MOVIE_RATINGS.columns
+    | {"rating_count": "bigint", "last_changed": "date", "star_total": TOTAL_TYPE},
     key=("movie_id",),
 )
 
@@ -61,7 +66,11 @@ def _add_to_stored(added: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 class Leaderboard(MovieAverages):
-    """The ten best movies. They are chosen anew from all means, since a leader can also fall."""
+    """The ten best movies.
+
+    A batch's movies compete with the board so far. Only if a leader falls below the old last place,
+    and none of them rises to take its seat, are all means searched again.
+    """
 
     name = "leaderboard"
 
@@ -74,7 +83,19 @@ class Leaderboard(MovieAverages):
     def apply(self, batch: int, rows: DataFrame) -> None:
         """Update the means, then upsert the board by rank."""
         super().apply(batch, rows)
-        self._board.write(batch, best_movies(self.totals.read(before=batch + 1)))
+        columns = list(AVERAGE_MOVIE_RATINGS.columns)
+        earlier, changed = self._board.read(before=batch), self.totals.upserted_by(batch)
+        contenders = [
+            changed.select(*columns),
+            earlier.join(changed, "movie_id", "left_anti").select(*columns),
+            earlier.where(F.col("rank") == BOARD_LENGTH).select(*columns, F.lit(1).alias("bar")),
+        ]
+        # No unchanged movie outside the board is above the bar, a copy of the old last place.
+        leaders = top_k(union_all(contenders), [*chart_order(), "bar"], BOARD_LENGTH)
+        with stored_briefly(self.spark, leaders) as board:
+            if not board.where(F.isnotnull("bar")).isEmpty():
+                board = best_movies(self.totals.read(before=batch + 1), BOARD_LENGTH)
+            self._board.write(batch, board)
 
     def read(self) -> DataFrame:
         """The current board."""

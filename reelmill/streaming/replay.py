@@ -1,34 +1,58 @@
 """Feeding stored history to a streaming job, to fill its tables or to rehearse it."""
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.session import partitions_for
+from reelmill import filesystem
 from reelmill.streaming.job import StreamJob
 
 DELIVERIES = 3
 
+_UNTIL = "until_"
 
-def deliveries(history: DataFrame, arrival: str, count: int = DELIVERIES) -> Iterator[DataFrame]:
-    """Cut `history` into up to `count` consecutive ranges of a non-null date or integer column."""
-    first, last = history.agg(F.min(arrival), F.max(arrival)).first()
-    if first is None:
-        return
-    remaining = history
-    for end in sorted({first + (last - first) * part // count for part in range(1, count + 1)}):
-        yield remaining.where(F.col(arrival) <= end)
-        remaining = history.where(F.col(arrival) > end)
+
+def _as_number(history: DataFrame, arrival: str) -> Column:
+    return F.unix_date(arrival) if dict(history.dtypes)[arrival] == "date" else F.col(arrival)
 
 
-def replay(job: StreamJob, history: DataFrame, arrival: str, count: int = DELIVERIES) -> DataFrame:
-    """Deliver all of `history` to the job in order of `arrival`, and return the job's result.
+def deliveries(history: DataFrame, arrival: str, count: int = DELIVERIES) -> dict[int, DataFrame]:
+    """Cut `history` into up to `count` consecutive ranges of a non-null date or integer column.
 
-    The stream stops after each delivery and restarts from its checkpoint for the next.
+    Each is numbered by the value at which it ends, a date counting in days since 1970.
+    """
+    time = _as_number(history, arrival)
+    first, last = history.agg(F.min(time), F.max(time)).first()
+    if first is None:
+        return {}
+    ends = sorted({first + (last - first) * part // count for part in range(1, count + 1)})
+    starts = [first, *(end + 1 for end in ends[:-1])]
+    spans = zip(starts, ends, strict=True)
+    return {end: history.where(time.between(start, end)) for start, end in spans}
+
+
+def replay(
+    job: StreamJob,
+    history: DataFrame,
+    arrival: str,
+    count: int = DELIVERIES,
+    state_partitions: int | None = None,
+) -> DataFrame:
+    """Deliver `history` to the job in order of `arrival`, and return the job's result.
+
+    The stream stops after each delivery and restarts from its checkpoint for the next. A delivery
+    appears whole, under its number, so a later replay delivers only what has arrived since.
+    `state_partitions` is fixed by the first replay and defaults to the shuffle partitions.
     """
-    inbox = f"{job.folder}/inbox"
-    for delivery in deliveries(history, arrival, count):
-        job.inbox_format.deliver(delivery, inbox)
-        job.start(inbox, state_partitions=partitions_for(history)).awaitTermination()
+    spark, inbox = job.spark, f"{job.folder}/inbox"
+
+    def catch_up() -> None:
+        job.start(inbox, state_partitions=state_partitions).awaitTermination()
+
+    if made := filesystem.glob(spark, f"{inbox}/{_UNTIL}*"):
+        catch_up()
+        delivered_until = max(int(path.rpartition(_UNTIL)[2]) for path in made)
+        history = history.where(_as_number(history, arrival) > delivered_until)
+    for number, rows in deliveries(history, arrival, count).items():
+        job.inbox_format.deliver(rows, inbox, name=f"{_UNTIL}{number}")
+        catch_up()
     return job.read()

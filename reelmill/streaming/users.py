@@ -19,7 +19,7 @@ GENRE_COUNTS = TableSpec(
     {"user_id": "bigint", "genre": "string", "genre_count": "bigint", "first_count": "bigint"},
     key=("user_id", "genre"),
 )
-COHORT_MEMBERS = TableSpec("cohort_members", {"cohort": "string", **USER}, ("cohort", "user_id"))
+COHORT_MEMBERS = TableSpec("cohort_members", {"cohort": "string", **USER}, ("user_id", "cohort"))
 
 _BEFORE_FIRST_BATCH = -1
 
@@ -86,10 +86,10 @@ class CohortMembers(StreamJob):
         return latest_updates(stream)
 
     def apply(self, batch: int, rows: DataFrame) -> None:
-        """Upsert the users who belong to a cohort now, and delete those who do not."""
+        """Upsert the users who belong to a cohort now, and delete the members who no longer do."""
         inside = {cohort.name: cohort.members(rows) for cohort in self._cohorts}
         outside = {cohort.name: rows.where(~cohort.includes()) for cohort in self._cohorts}
-        leavers = None if batch == _BEFORE_FIRST_BATCH else union_labelled(outside, "cohort")
+        leavers = self._members.read(before=batch, only=union_labelled(outside, "cohort"))
         self._members.write(batch, union_labelled(inside, "cohort"), leavers)
 
     def read(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """Streams and incremental loads: batch boundaries, resends, late rows and crashes."""
 
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,7 +15,7 @@ from reelmill.streaming.activity import DailyRatings, RatingSessions
 from reelmill.streaming.ingest import RatingIngest
 from reelmill.streaming.loads import AveragesByLoad
 from reelmill.streaming.movies import Leaderboard, MovieAverages
-from reelmill.streaming.replay import deliveries
+from reelmill.streaming.replay import deliveries, replay
 from reelmill.streaming.users import CohortMembers
 from tests.support import assert_same_result, frame, outage, result_of, rows_of, sql_result
 
@@ -45,7 +46,7 @@ def movies(spark):
     return frame(spark, MOVIE, [(movie, "Title") for movie in range(1, 12)])
 
 
-@pytest.mark.parametrize(
+every_job = pytest.mark.parametrize(
     ("name", "table", "arrival", "statement"),
     [
         ("ingest", "rating_lines", "delivery", "STREAM_INGEST_RATINGS"),
@@ -57,12 +58,36 @@ def movies(spark):
         ("sessions", "ratings", "load_date", "STREAM_RATING_SESSIONS"),
     ],
 )
+
+
+@every_job
+def test_a_second_replay_changes_nothing(spark, odd_dir, tmp_path, name, table, arrival, statement):
+    landing, files = Landing(spark, odd_dir), []
+    for _ in range(2):
+        job = STREAM_JOBS[name](landing, str(tmp_path))
+        result = replay(job, getattr(landing, table), arrival, count=1, state_partitions=1)
+        files.append(sorted(tmp_path.rglob("part-*")))
+    assert files[0] == files[1]
+    assert_same_result(result_of(result), sql_result(getattr(streams_sql, statement), odd_dir))
+
+
+def test_a_small_seed_gets_the_full_width_and_a_longer_history_is_continued(spark, tmp_path):
+    rows = [(1, 1, 4.0, 0, day(0)), (2, 1, 2.0, 0, day(1))]
+    job = DailyRatings(spark, str(tmp_path))
+    for known in (rows[:1], rows):
+        result = replay(job, frame(spark, LOADED_RATING, known), "load_date")
+    assert rows_of(result) == [(day(0), 2, 3.0, 0)]
+    state = Path(job.folder, "checkpoint", "state", "0")
+    assert len(list(state.glob("[0-9]*"))) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@every_job
 def test_a_crash_after_a_write_loses_and_doubles_nothing(
     spark, odd_dir, tmp_path, name, table, arrival, statement
 ):
     landing = Landing(spark, odd_dir)
     job = STREAM_JOBS[name](landing, str(tmp_path))
-    first, second = deliveries(getattr(landing, table), arrival, count=2)
+    first, second = deliveries(getattr(landing, table), arrival, count=2).values()
     job.inbox_format.deliver(first, f"{job.folder}/inbox")
     catch_up(job)
     job.inbox_format.deliver(second, f"{job.folder}/inbox")
@@ -104,6 +129,15 @@ def test_a_leader_can_fall_off_the_board(spark, users, movies):
     assert [row[1] for row in feed(job, (2, 1, 1.0, 0, day(1)))] == list(range(2, 12))
 
 
+def test_a_movie_off_the_board_may_outgrow_32_bits(spark, users, movies):
+    job = Leaderboard(spark, None, users, movies)
+    hot = spark.sql(f"SELECT 11, 'Title', 1.0, {2**31}, current_date(), {2**31}")
+    job.totals.write(-1, hot.toDF(*job.totals.spec.columns))
+    board = feed(job, *((1, movie, 5.0, 0, day(0)) for movie in range(1, 12)))
+    assert [row[1] for row in board] == list(range(1, 11))
+    assert job.totals.read().where("movie_id = 11").first().rating_count == 2**31 + 1
+
+
 def test_a_late_rating_joins_two_sittings(spark):
     job = RatingSessions(spark, None)
     assert len(feed(job, *((1, 1, 2.0, ts, day(0)) for ts in (2000, 5600, 7401)))) == 3
@@ -127,6 +161,8 @@ def test_cohorts_follow_the_newest_update_not_the_last_to_arrive(spark, users):
     scientist = [("scientists_30_40", 1, 30, "F", "Scientist", "")]
     assert feed(job, (1, 1, 30, "F", "Scientist", "", 200)) == scientist
     assert feed(job, (2, 1, 18, "F", "pupil", "", 100), (3, 1, 0, "F", "", "", 300)) == scientist
+    changes = spark.read.parquet(f"{job.folder}/cohort_members/changes")
+    assert rows_of(changes.where("is_deleted").select("cohort")) == [("users_under_20",)]
 
 
 def test_bad_lines_are_quarantined_unchanged(spark, users, movies):
