@@ -5,24 +5,42 @@ neighbouring community that raises modularity most; then each community becomes
 smaller graph, and the moving starts again.
 """
 
+import logging
+from dataclasses import dataclass
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.graph import both_ways, follow_labels, name_groups
 from reelmill.operators.joins import lookup, lookup_both
 from reelmill.operators.similarity import audience_neighbours
-from reelmill.workspace import materialize
+from reelmill.workspace import materialize, release, supersede
+
+log = logging.getLogger(__name__)
+
+TOLERANCE = 1e-3
+"""A gain in modularity that is not worth another pass over the graph."""
 
 _WEIGHT_STEPS = 1_000_000
 """Weights are whole numbers, so their sums and thus the result never depend on row order."""
 
 
-def taste_communities(rated: DataFrame, resolution: float = 4.0) -> DataFrame:
+class Partition(NamedTuple):
+    """A community `label` for every `node`, and the modularity that they reach."""
+
+    labels: DataFrame
+    modularity: float
+
+
+def taste_communities(
+    rated: DataFrame, resolution: float = 4.0, tolerance: float = TOLERANCE
+) -> DataFrame:
     """Every rated movie with its `community_id`, the smallest member, and the `community_size`.
 
     `rated` holds distinct `(user_id, movie_id)`. A higher `resolution` gives smaller communities.
     A movie with too few common raters to have neighbours (`is_core` is false) joins the
-    community that most of its raters frequent.
+    community that most of its raters frequent. `modularity` is that of the core, in every row.
     """
     rated = materialize(rated, "rated")
     edges = audience_neighbours(rated).select(
@@ -30,7 +48,8 @@ def taste_communities(rated: DataFrame, resolution: float = 4.0) -> DataFrame:
         F.col("neighbour_id").alias("node_b"),
         F.ceil(F.col("affinity") * _WEIGHT_STEPS).alias("weight"),
     )
-    core = modularity_labels(edges, resolution)
+    core, modularity = modularity_labels(edges, resolution, tolerance)
+    log.info("communities reach a modularity of %.4f at resolution %g", modularity, resolution)
     links = rated.withColumnRenamed("movie_id", "node")
     homes = materialize(_plurality(lookup(links, core, "node"), "user_id"), "homes")
     outside = lookup(links, core.select("node"), "node", "left_anti")
@@ -42,6 +61,7 @@ def taste_communities(rated: DataFrame, resolution: float = 4.0) -> DataFrame:
         F.col("group").alias("community_id"),
         F.col("size").alias("community_size"),
         F.isnotnull("label").alias("is_core"),
+        F.lit(modularity).alias("modularity"),
     )
 
 
@@ -51,20 +71,30 @@ def _plurality(votes: DataFrame, key: str) -> DataFrame:
 
 
 def modularity_labels(
-    edges: DataFrame, resolution: float = 1.0, levels: int = 3, sweeps: int = 4
-) -> DataFrame:
-    """A community `label` for every `node` of the edges `(node_a, node_b, weight)`."""
+    edges: DataFrame, resolution: float = 1.0, tolerance: float = TOLERANCE
+) -> Partition:
+    """The communities of the edges `(node_a, node_b, weight)`.
+
+    Nodes move, and communities are merged into a coarser graph, until neither raises modularity by
+    `tolerance`. Modularity is at most 1, so this ends.
+    """
+    if tolerance <= 0:
+        raise ValueError("The tolerance must be positive.")
     arcs = _summed(both_ways(edges, "node_a", "node_b"))
     (total,) = arcs.agg(F.sum("weight")).first()
-    crowding = resolution / (total or 1)
+    objective = _Objective(total or 1, resolution, tolerance)
 
-    labels = level_labels = _local_moves(arcs, crowding, sweeps)
-    for _ in range(1, levels):
-        between = lookup_both(arcs, level_labels, "node").select("label_a", "label_b", "weight")
-        arcs = _summed(between.toDF(*arcs.columns))
-        level_labels = _local_moves(arcs, crowding, sweeps)
-        labels = follow_labels(labels, level_labels)
-    return labels
+    level, gain = objective.local_moves(arcs)
+    labels = materialize(level.labels.select("node", "label"), "labels")
+    while gain >= tolerance:
+        between = lookup_both(arcs, level.labels, "node").select("label_a", "label_b", "weight")
+        arcs, finer = _summed(between.toDF(*arcs.columns)), arcs
+        release(finer, level.labels)
+        level, gain = objective.local_moves(arcs)
+        labels, earlier = follow_labels(labels, level.labels), labels
+        release(earlier)
+    release(arcs, level.labels)
+    return Partition(labels, level.modularity)
 
 
 def _summed(arcs: DataFrame) -> DataFrame:
@@ -72,12 +102,36 @@ def _summed(arcs: DataFrame) -> DataFrame:
     return materialize(summed, "arcs")
 
 
-def _local_moves(arcs: DataFrame, crowding: float, sweeps: int) -> DataFrame:
-    degrees = arcs.groupBy(F.col("node_a").alias("node")).agg(F.sum("weight").alias("degree"))
-    nodes = materialize(degrees.withColumn("label", F.col("node")), "nodes")
-    for sweep in range(sweeps):
-        nodes = materialize(_move(nodes, arcs, crowding, downhill=sweep % 2 == 0), "nodes")
-    return nodes.select("node", "label")
+@dataclass(frozen=True)
+class _Objective:
+    total_weight: int
+    resolution: float
+    tolerance: float
+
+    def modularity(self, nodes: DataFrame, arcs: DataFrame) -> float:
+        ends = lookup_both(arcs, nodes.select("node", "label"), "node")
+        inside = ends.where(F.col("label_a") == F.col("label_b")).agg(F.sum("weight"))
+        volumes = nodes.groupBy("label").agg(F.sum("degree").cast("decimal(19,0)").alias("volume"))
+        squares = volumes.agg(F.sum(F.col("volume") * F.col("volume")).alias("squares"))
+        kept, expected = squares.select(*map(F.zeroifnull, (inside.scalar(), "squares"))).first()
+        return (kept - self.resolution * int(expected) / self.total_weight) / self.total_weight
+
+    def local_moves(self, arcs: DataFrame) -> tuple[Partition, float]:
+        """The best partition that moving single nodes reaches, and its gain over no moves."""
+        degrees = arcs.groupBy(F.col("node_a").alias("node")).agg(F.sum("weight").alias("degree"))
+        nodes = materialize(degrees.withColumn("label", F.col("node")), "nodes")
+        start = best = self.modularity(nodes, arcs)
+        crowding, gain = self.resolution / self.total_weight, self.tolerance
+        while gain >= self.tolerance:
+            moved = materialize(_move(nodes, arcs, crowding, downhill=True), "nodes")
+            moved = supersede(moved, _move(moved, arcs, crowding, downhill=False), "nodes")
+            reached = self.modularity(moved, arcs)
+            gain = reached - best
+            # Nodes move all at once, so they may undo each other's gains.
+            if gain > 0:
+                nodes, moved, best = moved, nodes, reached
+            release(moved)
+        return Partition(nodes, best), best - start
 
 
 def _move(nodes: DataFrame, arcs: DataFrame, crowding: float, downhill: bool) -> DataFrame:
@@ -87,7 +141,8 @@ def _move(nodes: DataFrame, arcs: DataFrame, crowding: float, downhill: bool) ->
     that are each other's best choice would swap for ever.
     """
     options = nodes.select(F.col("node").alias("node_b"), F.col("label").alias("option"))
-    to_neighbours = lookup(arcs.where(F.col("node_a") != F.col("node_b")), options, "node_b")
+    proper_arcs = arcs.where(F.col("node_a") != F.col("node_b"))
+    to_neighbours = lookup(proper_arcs, options, "node_b", traffic=arcs)
     ties = (
         to_neighbours.select(F.col("node_a").alias("node"), "option", "weight")
         .unionByName(options.toDF("node", "option").withColumn("weight", F.lit(0)))

@@ -1,17 +1,14 @@
 """Undirected graphs as DataFrames: `nodes` has a `node`; `edges` has `node_a` and `node_b`.
 
-Each iteration is stored on shared storage, so plans stay short and a lost executor costs at most
-the iteration in progress.
+Each iteration is stored on shared storage until the next is finished, so plans stay short and a
+lost executor costs at most the iteration in progress.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.frames import empty
-from reelmill.operators.joins import lookup, lookup_both
-from reelmill.workspace import materialize
-
-_LABELS = {"node": "bigint", "label": "bigint"}
+from reelmill.operators.joins import ROWS, lookup, lookup_both
+from reelmill.workspace import materialize, release, supersede
 
 
 def both_ways(edges: DataFrame, start: str, end: str) -> DataFrame:
@@ -46,22 +43,28 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     order, every node merges into the first of itself and its neighbours. A constant share of the
     nodes disappears each time, so even a long chain takes a logarithmic number of iterations,
     each on a smaller graph than the last.
+
+    The given edges are computed twice and never stored; a clique is gone after the first iteration.
     """
     merges: list[DataFrame] = []
-    edges = materialize(edges.where(F.col("node_a") != F.col("node_b")), "edges")
-    while not edges.isEmpty():
-        merges.append(materialize(_first_neighbours(edges, seed=len(merges)), "merges"))
-        merged = lookup_both(edges, merges[-1], "node").where(F.col("label_a") != F.col("label_b"))
-        remaining = merged.select(
+    edges = edges.where(F.col("node_a") != F.col("node_b"))
+    while not merges or not edges.isEmpty():
+        merge = materialize(_first_neighbours(edges, seed=len(merges)), "merges")
+        merges.append(merge)
+        merged = lookup_both(edges, merge.drop(ROWS), "node", traffic=merge)
+        remaining = merged.where(F.col("label_a") != F.col("label_b")).select(
             F.least("label_a", "label_b").alias("node_a"),
             F.greatest("label_a", "label_b").alias("node_b"),
         )
-        edges = materialize(remaining.distinct(), "edges")
+        edges = supersede(edges, remaining.distinct(), "edges")
 
-    labels = merges.pop() if merges else empty(nodes.sparkSession, _LABELS)
+    labels = merges.pop()
     for earlier in reversed(merges):
-        labels = follow_labels(earlier, labels)
-    return name_groups(nodes, labels)
+        labels, later = follow_labels(earlier.drop(ROWS), labels), labels
+        release(earlier, later)
+    groups = name_groups(nodes, labels)
+    release(edges, labels)
+    return groups
 
 
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -72,5 +75,5 @@ def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return (
         both_ways(edges, "node_a", "node_b")
         .groupBy(F.col("node_a").alias("node"))
-        .agg(F.min(F.least(*ends))["node"].alias("label"))
+        .agg(F.min(F.least(*ends))["node"].alias("label"), F.count("*").alias(ROWS))
     )

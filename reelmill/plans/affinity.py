@@ -11,7 +11,7 @@ from reelmill.operators.cleaning import (
     usable_profiles,
     valid_ratings,
 )
-from reelmill.operators.communities import taste_communities
+from reelmill.operators.communities import TOLERANCE, taste_communities
 from reelmill.operators.rules import association_rules
 from reelmill.operators.suggestions import favourite_genre_suggestions
 from reelmill.operators.users import UNDER_20
@@ -28,9 +28,11 @@ def co_rating_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.movie_families(rated_pairs(Landing(spark, data_dir).ratings))
 
 
-def movie_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def movie_communities(
+    spark: SparkSession, data_dir: str, *, resolution: float = 4.0, tolerance: float = TOLERANCE
+) -> DataFrame:
     """Discover communities of movies, finer than genres, that the same users tend to rate."""
-    return taste_communities(rated_pairs(Landing(spark, data_dir).ratings))
+    return taste_communities(rated_pairs(Landing(spark, data_dir).ratings), resolution, tolerance)
 
 
 def liked_movie_rules(spark: SparkSession, data_dir: str) -> DataFrame:

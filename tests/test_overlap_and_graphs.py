@@ -3,12 +3,18 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
+from unittest.mock import patch
 
 import pytest
 
-from reelmill.operators.communities import taste_communities
+from reelmill import workspace
+from reelmill.operators.cleaning import rated_pairs
+from reelmill.operators.communities import TOLERANCE, taste_communities
 from reelmill.operators.graph import connected_components
 from reelmill.operators.overlap import Sizing, overlapping_items
+from reelmill.operators.similarity import audience_neighbours, movie_families, nearest_movies
+from reelmill.plans.affinity import movie_communities
+from reelmill.sources.landing import Landing
 from reelmill.workspace import materialize
 from tests.support import frame, rows_of
 
@@ -73,6 +79,49 @@ def test_baskets_that_hold_the_whole_catalogue_are_never_paired_up(spark):
     assert rows_of(overlapping_items(entries, min_common=3)) == [(10, 20, 3)]
 
 
+def test_the_pairs_of_a_ring_of_accounts_are_never_stored(spark):
+    movies, store, stored = 1200, workspace._store, []
+    ring = spark.range(4 * movies).selectExpr("id % 4 user_id", "id DIV 4 movie_id", "3D rating")
+    rated = materialize(ring.drop("rating"), "rated")
+
+    def counting(*arguments):
+        table = store(*arguments)
+        stored.append(table.count())
+        return table
+
+    with patch.object(workspace, "_store", counting):
+        assert nearest_movies(ring).where("similarity = 1").count() == 10 * movies
+        assert audience_neighbours(rated).count() == 0
+        assert rows_of(movie_families(rated).drop("movie_id").distinct()) == [(0, movies)]
+    assert max(stored) == 4 * movies
+
+
+@pytest.mark.runs(movie_communities, "medium_dir")
+def test_no_further_move_or_merger_is_worth_the_tolerance(spark, job_pool, medium_dir):
+    rows = job_pool.start(movie_communities, medium_dir).result().rows
+    community = {row.movie_id: row.community_id for row in rows}
+    rated = materialize(rated_pairs(Landing(spark, medium_dir).ratings), "rated")
+    edges = audience_neighbours(rated).collect()
+    total = 2 * sum(weight for *_, weight in edges)
+    arcs = [(*ends, weight / total) for a, b, weight in edges for ends in ((a, b), (b, a))]
+    degree, volume, ties, between = Counter(), Counter(), Counter(), Counter()
+    for a, b, weight in arcs:
+        degree[a] += weight
+        volume[community[a]] += weight
+        ties[a, community[b]] += weight
+        between[community[a], community[b]] += weight
+
+    modularity = sum(between[each, each] - 4 * volume[each] ** 2 for each in volume)
+    assert rows[0].modularity == pytest.approx(modularity, abs=1e-4)
+    assert modularity > 0.5
+    mergers = (2 * (w - 4 * volume[a] * volume[b]) for (a, b), w in between.items() if a != b)
+    assert max(mergers) < TOLERANCE
+    for (node, other), weight in ties.items():
+        own = community[node]
+        crowding = 4 * degree[node] * (volume[other] - volume[own] + degree[node])
+        assert 2 * (weight - ties[node, own] - crowding) < TOLERANCE
+
+
 def test_components_of_a_long_chain_a_star_and_loners(spark):
     chain, star = list(range(1000, 1400)), list(range(1, 300))
     random.Random(4).shuffle(chain)
