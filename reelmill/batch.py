@@ -2,25 +2,35 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from reelmill.functions.stars import MEAN_DECIMALS
 from reelmill.operators.cleaning import clean_records, keep_known
 from reelmill.operators.frames import row_counts
 from reelmill.operators.genres import favourite_genres, genre_counts
+from reelmill.operators.joins import fits_broadcast
 from reelmill.operators.movies import best_movies, movie_averages
 from reelmill.operators.parsing import parse, parse_genres
 from reelmill.operators.users import SCIENTISTS, UNDER_20
-from reelmill.schemas import MOVIE_LINE, RATING_LINE, STAR_KEYS, USER_LINE, StarSchema
+from reelmill.schemas import (
+    ACTIVE_RATINGS,
+    MOVIE_LINE,
+    RATING_LINE,
+    STAR_KEYS,
+    USER_LINE,
+    StarSchema,
+)
 from reelmill.session import side_by_side
 from reelmill.sinks import results
-from reelmill.sinks.connector import Connector
+from reelmill.sinks.runs import RunRecords
 from reelmill.sinks.spec import TableSpec
 from reelmill.sinks.store import Store, StoredTable
 from reelmill.sources.text import TextExport, read_lines
 from reelmill.views import register_views
-from reelmill.workspace import materialize
+from reelmill.workspace import materialize, release
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +38,19 @@ RETIRED_TABLES = ("test_users",)
 """Left behind by connection tests; setting up a store drops them."""
 
 
+@dataclass(frozen=True)
+class Thresholds:
+    """What the five questions ask for exactly. The tables keep their names whatever is set here."""
+
+    decimals: int = MEAN_DECIMALS
+    chart_length: int = 10
+    min_ratings: int = ACTIVE_RATINGS
+    young_below: int = UNDER_20.max_age + 1
+    occupation: str = SCIENTISTS.occupation
+    occupation_min_age: int = SCIENTISTS.min_age
+    occupation_max_age: int = SCIENTISTS.max_age
+
+
 @dataclass(frozen=True)
 class Question:
     """One answer and its table. Questions with the same `basis` share its computation.
@@ -36,16 +59,16 @@ class Question:
     """
 
     table: TableSpec
-    basis: Callable[[StarSchema], DataFrame]
-    pick: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    basis: Callable[[StarSchema, Thresholds], DataFrame]
+    pick: Callable[[DataFrame, Thresholds], DataFrame] = lambda rows, thresholds: rows
     joins_users: bool = True
 
-    def answer(self, raw: StarSchema) -> DataFrame:
+    def answer(self, raw: StarSchema, thresholds: Thresholds = Thresholds()) -> DataFrame:
         """This answer alone, from uncleaned tables, with no more cleaning than it needs."""
         star = clean_records(raw)
         if not self.joins_users:
             star = star._replace(ratings=keep_known(star.ratings, users=star.users))
-        return self.pick(self.basis(star))
+        return self.pick(self.basis(star, thresholds), thresholds)
 
 
 @dataclass(frozen=True)
@@ -58,26 +81,42 @@ class BatchReport:
     written_rows: dict[str, int]
 
 
-def _averages(star: StarSchema) -> DataFrame:
-    return movie_averages(star.ratings, star.movies)
+def _averages(star: StarSchema, thresholds: Thresholds) -> DataFrame:
+    return movie_averages(star.ratings, star.movies, thresholds.decimals)
+
 
+def _chart(averages: DataFrame, thresholds: Thresholds) -> DataFrame:
+    return best_movies(averages, thresholds.chart_length)
 
-def _favourites(star: StarSchema) -> DataFrame:
-    favourites = favourite_genres(genre_counts(star.ratings, star.movie_genres, star.movies))
-    return favourites.join(star.users, "user_id")
 
+def _favourites(star: StarSchema, thresholds: Thresholds) -> DataFrame:
+    counts = genre_counts(star.ratings, star.movie_genres, star.movies)
+    return favourite_genres(counts, thresholds.min_ratings).join(star.users, "user_id")
 
-def _users(star: StarSchema) -> DataFrame:
+
+def _users(star: StarSchema, thresholds: Thresholds) -> DataFrame:
     return star.users
 
 
+def _young(users: DataFrame, thresholds: Thresholds) -> DataFrame:
+    return replace(UNDER_20, max_age=thresholds.young_below - 1).members(users)
+
+
+def _of_occupation(users: DataFrame, thresholds: Thresholds) -> DataFrame:
+    ages = {"min_age": thresholds.occupation_min_age, "max_age": thresholds.occupation_max_age}
+    return replace(SCIENTISTS, occupation=thresholds.occupation, **ages).members(users)
+
+
 AVERAGES = Question(results.AVERAGE_MOVIE_RATINGS, _averages, joins_users=False)
-TOP_TEN = Question(results.TOP_TEN_MOVIES, _averages, best_movies, joins_users=False)
+TOP_TEN = Question(results.TOP_TEN_MOVIES, _averages, _chart, joins_users=False)
 FAVOURITES = Question(results.USER_FAVOURITE_GENRES, _favourites)
-YOUNG_USERS = Question(results.USERS_UNDER_20, _users, UNDER_20.members)
-SCIENTIST_USERS = Question(results.SCIENTISTS_30_40, _users, SCIENTISTS.members)
+YOUNG_USERS = Question(results.USERS_UNDER_20, _users, _young)
+SCIENTIST_USERS = Question(results.SCIENTISTS_30_40, _users, _of_occupation)
 QUESTIONS = (AVERAGES, TOP_TEN, FAVOURITES, YOUNG_USERS, SCIENTIST_USERS)
 
+_Keep = Callable[[DataFrame, str], DataFrame]
+"""Stores one of the four tables under its name, and returns it as read back."""
+
 
 def raw_lines(spark: SparkSession, export: TextExport) -> StarSchema:
     """The lines that each of the four tables is parsed from."""
@@ -89,7 +128,10 @@ def raw_lines(spark: SparkSession, export: TextExport) -> StarSchema:
 
 def read_star(spark: SparkSession, export: TextExport) -> StarSchema:
     """The four typed tables, without malformed lines but not yet cleaned."""
-    lines = raw_lines(spark, export)
+    return _parsed(raw_lines(spark, export), export)
+
+
+def _parsed(lines: StarSchema, export: TextExport) -> StarSchema:
     movie_line = replace(MOVIE_LINE, encoding=export.movie_encoding)
     return StarSchema(
         ratings=parse(lines.ratings, RATING_LINE),
@@ -99,8 +141,8 @@ def read_star(spark: SparkSession, export: TextExport) -> StarSchema:
     )
 
 
-def _clean_and_keep(raw: StarSchema, keep: Callable[[DataFrame, str], DataFrame]) -> StarSchema:
-    """`clean_star` for several readers: `keep(rows, name)` stores each table and reads it back.
+def _clean_and_keep(raw: StarSchema, keep: _Keep) -> StarSchema:
+    """`clean_star` for several readers, which reads the raw ratings once.
 
     The dimensions are stored first, so every stored rating refers to stored records.
     """
@@ -110,22 +152,29 @@ def _clean_and_keep(raw: StarSchema, keep: Callable[[DataFrame, str], DataFrame]
         lambda name: keep(getattr(star, name), name),
         ["movies", "users", "movie_genres"],
     )
-    ratings = keep_known(star.ratings, users=users, movies=movies)
-    return StarSchema(keep(ratings, "ratings"), movies, users, genres)
+    # A salted join takes a look at its facts first.
+    is_one_pass = fits_broadcast(users) and fits_broadcast(movies)
+    valid = star.ratings if is_one_pass else materialize(star.ratings, "valid-ratings")
+    ratings = keep(keep_known(valid, users=users, movies=movies), "ratings")
+    release(valid)
+    return StarSchema(ratings, movies, users, genres)
+
+
+def _keep_in(store: Store) -> _Keep:
+    return lambda rows, name: store.save(f"clean_{name}", rows, STAR_KEYS[name])
 
 
 def store_clean_tables(raw: StarSchema, store: Store) -> StarSchema:
     """Clean the four tables and store them as `clean_ratings` and so on."""
-    return _clean_and_keep(
-        raw, lambda rows, name: store.save(f"clean_{name}", rows, STAR_KEYS[name])
-    )
+    return _clean_and_keep(raw, _keep_in(store))
 
 
 def set_up(store: Store) -> dict[str, StoredTable]:
     """Create whichever of the five tables are missing and drop retired ones; safe to repeat."""
     for name in RETIRED_TABLES:
         store.drop(name)
-    return {question.table.name: store.table(question.table) for question in QUESTIONS}
+    tables = side_by_side(store.spark, store.table, [question.table for question in QUESTIONS])
+    return {table.spec.name: table for table in tables}
 
 
 def run_batch(
@@ -133,79 +182,97 @@ def run_batch(
     store: Store,
     questions: Sequence[Question] = QUESTIONS,
     *,
+    thresholds: Thresholds = Thresholds(),
+    run: int | None = None,
     one_by_one: bool = False,
-) -> BatchReport:
-    """Start a new run: answer the questions from `export`, upsert the answers and confirm them.
+    keep_clean: bool = False,
+) -> BatchReport | None:
+    """Answer the questions from `export`, upsert the answers and confirm them.
+
+    A run records its inputs before it does any work. Without a number, it is a new one. Giving the
+    number of a `run` makes the call safe to repeat: it writes only the tables that this run, or a
+    later one, has not written yet, returns None if there are none, and refuses other inputs.
 
     The tables are written at the same time, or `one_by_one` in the order of the questions. The
-    clean tables stay available to SQL in this session; see `views`.
+    clean tables stay available to SQL in this session (see `views`), and with `keep_clean` they are
+    stored as well.
     """
-    tables = set_up(store)
-    return _run(store.spark, export, tables, questions, _last_run(tables) + 1, one_by_one)
+    spark, tables = store.spark, set_up(store)
+    run = _last_run(store, tables) + 1 if run is None else run
+    pending = [question for question in questions if tables[question.table.name].version < run]
+    if not pending:
+        return None
+    given = {"export": export.origin or asdict(export), "thresholds": asdict(thresholds)}
+    RunRecords(store).begin(run, given)
+
+    lines = _CountedLines(raw_lines(spark, export))
+    keep = _keep_in(store) if keep_clean else materialize
+    star = _clean_and_keep(_parsed(lines.observed, export), keep)
+    register_views(star)
+    answers = answers_from(star, pending, thresholds)
 
+    def write(name: str) -> tuple[str, int]:
+        tables[name].upsert(answers[name], version=run)
+        return name, tables[name].confirm(answers[name])
 
-def resume_batch(
-    export: TextExport, store: Store, *, one_by_one: bool = False
-) -> BatchReport | None:
-    """Finish the last run by writing the tables it did not reach; None if it reached them all.
+    written = dict(map(write, answers) if one_by_one else side_by_side(spark, write, answers))
+    clean_counts = row_counts(star._asdict())
+    report = BatchReport(run, lines.counts(clean_counts), clean_counts, written)
+    log.info("%s", report)
+    return report
 
-    A table's version is the number of the run that last wrote it, so the stored tables are the
-    only state. A later run that died before its first write has left no trace; start it anew.
-    `export` must be the one that the interrupted run was given.
-    """
-    tables = set_up(store)
-    run = max(_last_run(tables), 1)
-    pending = [question for question in QUESTIONS if tables[question.table.name].version < run]
-    return _run(store.spark, export, tables, pending, run, one_by_one) if pending else None
 
+def resume_batch(export: TextExport, store: Store, **options) -> BatchReport | None:
+    """Finish the last run that began, wherever it died; None if it was complete.
 
-def publish(store: Store, connector: Connector) -> None:
-    """Copy the five stored tables to an external database, and confirm that they arrived."""
+    `export` must be the one that the run was given. Its thresholds are taken from its record
+    unless the `options`, which are those of `run_batch`, repeat them.
+    """
+    options = {"thresholds": last_thresholds(store)} | options
+    return run_batch(export, store, run=max(RunRecords(store).last(), 1), **options)
 
-    def copy(table: StoredTable) -> None:
-        rows = table.read()
-        connector.write(table.spec, rows)
-        connector.confirm(table.spec, rows)
 
-    side_by_side(store.spark, copy, set_up(store).values())
+def last_thresholds(store: Store) -> Thresholds:
+    """Those of the last run that began; the defaults before the first."""
+    records = RunRecords(store)
+    return Thresholds(**(records.inputs(records.last()) or {}).get("thresholds", {}))
 
 
-def _last_run(tables: dict[str, StoredTable]) -> int:
-    return max(table.version for table in tables.values())
+def _last_run(store: Store, tables: dict[str, StoredTable]) -> int:
+    return max(RunRecords(store).last(), *(table.version for table in tables.values()))
 
 
-def _run(
-    spark: SparkSession,
-    export: TextExport,
-    tables: dict[str, StoredTable],
-    questions: Sequence[Question],
-    run: int,
-    one_by_one: bool,
-) -> BatchReport:
-    star = _clean_and_keep(read_star(spark, export), materialize)
-    register_views(star)
-    answers = _answers(star, questions)
+class _CountedLines:
+    """The three inputs, counted while they are read."""
 
-    def write(name: str) -> tuple[str, int]:
-        tables[name].upsert(answers[name], version=run)
-        return name, tables[name].confirm(answers[name])
+    def __init__(self, lines: StarSchema):
+        self._lines = lines._asdict()
+        self._seen = {name: Observation() for name in ("ratings", "movies", "users")}
+        count = F.count("*").alias("lines")
+        self.observed = lines._replace(
+            **{name: self._lines[name].observe(seen, count) for name, seen in self._seen.items()}
+        )
 
-    written = dict(map(write, answers) if one_by_one else side_by_side(spark, write, answers))
-    lines = raw_lines(spark, export)
-    inputs = {"ratings": lines.ratings, "movies": lines.movies, "users": lines.users}
-    raw_counts, clean_counts = side_by_side(spark, row_counts, [inputs, star._asdict()])
-    report = BatchReport(run, raw_counts, clean_counts, written)
-    log.info("%s", report)
-    return report
+    def counts(self, clean_rows: dict[str, int]) -> dict[str, int]:
+        """Spark forgets what it observed in a plan that turns out empty; that is recounted."""
+        return {
+            name: seen.get["lines"] if clean_rows[name] else self._lines[name].count()
+            for name, seen in self._seen.items()
+        }
 
 
-def _answers(star: StarSchema, questions: Sequence[Question]) -> dict[str, DataFrame]:
-    """The answers by table, with all heavy work done.
+def answers_from(
+    star: StarSchema, questions: Sequence[Question], thresholds: Thresholds
+) -> dict[str, DataFrame]:
+    """The answers by table, from stored clean tables, with all heavy work done.
 
     Doing it before the first write keeps short the time in which tables belong to different runs.
     """
+
+    def computed(basis: Callable) -> tuple[Callable, DataFrame]:
+        return basis, materialize(basis(star, thresholds), "answer")
+
     bases = {_users: star.users}
     missing = {question.basis for question in questions} - bases.keys()
-    spark = star.ratings.sparkSession
-    bases.update(side_by_side(spark, lambda f: (f, materialize(f(star), "answer")), missing))
-    return {question.table.name: question.pick(bases[question.basis]) for question in questions}
+    bases.update(side_by_side(star.ratings.sparkSession, computed, missing))
+    return {each.table.name: each.pick(bases[each.basis], thresholds) for each in questions}

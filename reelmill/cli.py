@@ -4,10 +4,11 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill import batch
+from reelmill import batch, publishing, removal
 from reelmill.operators.cleaning import clean_star
 from reelmill.plans import (
     affinity,
@@ -65,7 +66,17 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> Store:
 def _batch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer the five standard questions from text files and store the answers."""
     run = batch.resume_batch if args.resume else batch.run_batch
-    print(run(_export(args), _store(spark, args)) or "The last run is complete.")
+    options = {"keep_clean": args.keep_clean} | ({"run": args.run} if args.run else {})
+    given = {name: getattr(args, name) for name in asdict(batch.Thresholds()) if name in args}
+    if given:
+        options["thresholds"] = batch.Thresholds(**given)
+    print(run(_export(args), _store(spark, args), **options) or "The run is already complete.")
+
+
+def _remove(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take users out of the stored clean tables, and correct the five result tables."""
+    was_stored = removal.remove_users(_store(spark, args), spark.read.parquet(args.ids))
+    print("The users are removed." if was_stored else "None of the users was stored.")
 
 
 def _describe(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -84,7 +95,8 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the five result tables to an external database, and check them there."""
     options = dict(option.split("=", 1) for option in args.option)
-    batch.publish(_store(spark, args), Connector(args.format, options))
+    connector = Connector(args.format, options, upserts=args.upserts)
+    publishing.publish(_store(spark, args), connector, as_cells=args.cells)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -134,7 +146,16 @@ def _add_batch_commands(commands) -> None:
     command = _add_command(commands, _batch, store=True)
     command.add_argument("--input", required=True, help="folder of the text export")
     _add_export_options(command)
-    command.add_argument("--resume", action="store_true", help="finish an interrupted run")
+    which = command.add_mutually_exclusive_group()
+    which.add_argument("--resume", action="store_true", help="finish an interrupted run")
+    which.add_argument("--run", type=int, help="a number that makes the run safe to repeat")
+    command.add_argument("--keep-clean", action="store_true", help="store the clean tables too")
+    for name, default in asdict(batch.Thresholds()).items():
+        flag, hint = f"--{name.replace('_', '-')}", f"default: {default}"
+        command.add_argument(flag, type=type(default), default=argparse.SUPPRESS, help=hint)
+
+    command = _add_command(commands, _remove, store=True)
+    command.add_argument("--ids", required=True, help="Parquet table with a column user_id")
 
     _add_command(commands, _describe, store=True, rows=100)
 
@@ -147,6 +168,8 @@ def _add_batch_commands(commands) -> None:
     command.add_argument(
         "--option", action="append", default=[], metavar="NAME=VALUE", help="may contain {table}"
     )
+    command.add_argument("--upserts", action="store_true", help="the target replaces rows by key")
+    command.add_argument("--cells", action="store_true", help="send the two cell tables instead")
 
 
 def _add_job_commands(commands) -> None:

@@ -24,9 +24,9 @@ def star_total(rating: str = "rating") -> Column:
     return (F.zeroifnull(halves) + F.zeroifnull(others)).cast(TOTAL_TYPE)
 
 
-def rounded_mean(total: Column, count: Column) -> Column:
-    """`total / count` rounded half up to four decimals, null if the count is 0."""
-    scale = 10**MEAN_DECIMALS
+def rounded_mean(total: Column, count: Column, decimals: int = MEAN_DECIMALS) -> Column:
+    """`total / count` rounded half up, null if the count is 0."""
+    scale = 10**decimals
     steps = F.call_function("div", total.cast(TOTAL_TYPE) * (2 * scale) + count, count * 2)
     return F.when(count > 0, steps / float(scale))
 

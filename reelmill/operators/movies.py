@@ -6,7 +6,7 @@ Ratings are summed per movie before any join, so a blockbuster weighs no more th
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmill.functions.stars import TOTAL_TYPE, mean, rounded_mean, star_total
+from reelmill.functions.stars import MEAN_DECIMALS, TOTAL_TYPE, mean, rounded_mean, star_total
 from reelmill.operators.ordering import Order, number_rows, top_k, top_per_group
 from reelmill.schemas import MAX_STARS, MIN_STARS
 
@@ -16,17 +16,20 @@ WELL_RATED = 20
 _BANDS_PER_STAR = 4096
 
 
-def rating_statistics(ratings: DataFrame) -> DataFrame:
+def rating_statistics(ratings: DataFrame, decimals: int = MEAN_DECIMALS) -> DataFrame:
     """Per rated movie: `rating_count`, the exact `star_total` and the rounded `avg_rating`."""
     totals = ratings.groupBy("movie_id").agg(
         F.count("*").alias("rating_count"), star_total().alias("star_total")
     )
-    return totals.withColumn("avg_rating", rounded_mean(F.col("star_total"), F.col("rating_count")))
+    average = rounded_mean(F.col("star_total"), F.col("rating_count"), decimals)
+    return totals.withColumn("avg_rating", average)
 
 
-def movie_averages(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def movie_averages(
+    ratings: DataFrame, movies: DataFrame, decimals: int = MEAN_DECIMALS
+) -> DataFrame:
     """Title, rounded mean and number of ratings of every rated movie in `movies`."""
-    titled = rating_statistics(ratings).join(movies, "movie_id")
+    titled = rating_statistics(ratings, decimals).join(movies, "movie_id")
     return titled.select("movie_id", "title", "avg_rating", "rating_count")
 
 

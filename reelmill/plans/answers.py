@@ -5,13 +5,13 @@ files. To run on files that already exist, call `reelmill.batch` directly.
 """
 
 import logging
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill import batch
-from reelmill.functions.text import row_key
-from reelmill.operators.cells import to_cells
+from reelmill import batch, publishing, removal
+from reelmill.operators.cells import CELL_KEY
 from reelmill.operators.cleaning import clean_users
 from reelmill.operators.frames import union_labelled
 from reelmill.operators.parsing import parse
@@ -24,6 +24,8 @@ from reelmill.sources.text import TextExport, read_lines, restore_export, restor
 
 log = logging.getLogger(__name__)
 
+WIDER_THRESHOLDS = batch.Thresholds(decimals=2, chart_length=25, min_ratings=20)
+
 
 def _parsed_export(spark: SparkSession, data_dir: str) -> StarSchema:
     return batch.read_star(spark, restore_export(Landing(spark, data_dir)))
@@ -36,6 +38,21 @@ def _store_answer(
     return Store(spark, output_dir).upsert(question.table, answer)
 
 
+def _store_cells(
+    layout: publishing.CellLayout, spark: SparkSession, data_dir: str, output_dir: str | None
+) -> DataFrame:
+    answer = layout.question.answer(_parsed_export(spark, data_dir))
+    return Store(spark, output_dir).upsert(layout.table, layout.cells(answer))
+
+
+def _exports(landing: Landing, *deliveries: str) -> Iterator[TextExport]:
+    """All movies and users, with the ratings that each condition on `delivery` picks."""
+    movies, users = restore_files(landing.movie_lines), restore_files(landing.user_lines)
+    for condition in deliveries:
+        ratings = restore_files(landing.rating_lines.where(condition))
+        yield TextExport(ratings, movies, users, origin=f"{landing.folder} where {condition}")
+
+
 def _store_cohort(
     cohort: Cohort, spark: SparkSession, data_dir: str, output_dir: str | None
 ) -> DataFrame:
@@ -103,20 +120,14 @@ def export_top_movie_cells(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the ten best movies as wide-column cells under the keys `rank_1` to `rank_10`."""
-    chart = batch.TOP_TEN.answer(_parsed_export(spark, data_dir))
-    qualifiers = ["movie_id", "title", "avg_rating", "rating_count"]
-    cells = to_cells(chart, row_key("rank", "rank"), qualifiers)
-    return Store(spark, output_dir).upsert(results.TOP_MOVIE_CELLS, cells)
+    return _store_cells(publishing.TOP_MOVIE_CELLS, spark, data_dir, output_dir)
 
 
 def export_favourite_genre_cells(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Publish every active user's favourite genre as wide-column cells keyed `user_<id>`."""
-    favourites = batch.FAVOURITES.answer(_parsed_export(spark, data_dir))
-    qualifiers = ["age", "occupation", "total_ratings", "favourite_genre", "genre_count"]
-    cells = to_cells(favourites, row_key("user", "user_id"), qualifiers)
-    return Store(spark, output_dir).upsert(results.FAVOURITE_GENRE_CELLS, cells)
+    return _store_cells(publishing.FAVOURITE_GENRE_CELLS, spark, data_dir, output_dir)
 
 
 def full_batch_run(
@@ -137,14 +148,13 @@ def full_batch_rerun(
 ) -> DataFrame:
     """Run the batch on the early deliveries and then on the later ones, into the same tables.
 
-    `written_by` shows which rows the second run replaced and which it left standing.
+    `written_by` shows which rows the second run replaced and which it left standing. The runs are
+    numbered 1 and 2, so repeating the job changes nothing.
     """
     landing, store = Landing(spark, data_dir), Store(spark, output_dir)
-    movies, users = restore_files(landing.movie_lines), restore_files(landing.user_lines)
-    is_early = F.col("delivery") <= last_early_delivery
-    for in_export in (is_early, ~is_early):
-        ratings = restore_files(landing.rating_lines.where(in_export))
-        batch.run_batch(TextExport(ratings, movies, users), store)
+    halves = (f"delivery <= {last_early_delivery:d}", f"delivery > {last_early_delivery:d}")
+    for run, export in enumerate(_exports(landing, *halves), start=1):
+        batch.run_batch(export, store, run=run)
     return _all_stored_rows(store)
 
 
@@ -153,9 +163,57 @@ def full_batch_resume(
 ) -> DataFrame:
     """Recovery drill: stop the batch between two tables, resume it, and count the stored rows."""
     export, store = restore_export(Landing(spark, data_dir)), Store(spark, output_dir)
-    batch.run_batch(export, store, batch.QUESTIONS[:stop_after], one_by_one=True)
+    batch.run_batch(export, store, batch.QUESTIONS[:stop_after], run=1, one_by_one=True)
     at_stop = _stored_row_counts(store, "rows_at_stop")
 
     reopened = Store(spark, store.location)
     batch.resume_batch(export, reopened, one_by_one=True)
     return at_stop.join(_stored_row_counts(reopened, "rows_at_end"), "result_table")
+
+
+def publish_answer_cells(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    cell_dir: str | None = None,
+    later_thresholds: batch.Thresholds = WIDER_THRESHOLDS,
+    last_early_delivery: int = 12,
+) -> DataFrame:
+    """Keep a second store of cells in step with two runs, the later one with other thresholds.
+
+    The first run reads the early deliveries and the second all of them. Returns every stored cell
+    with the `earlier_value` that it had in between. `cell_dir` defaults to `<output_dir>/cells`.
+    """
+    store = Store(spark, output_dir)
+    cell_store = Store(spark, cell_dir or f"{store.location}/cells")
+    exports = _exports(Landing(spark, data_dir), f"delivery <= {last_early_delivery:d}", "true")
+
+    def published(run: int, thresholds: batch.Thresholds) -> DataFrame:
+        batch.run_batch(next(exports), store, thresholds=thresholds, run=run)
+        return union_labelled(publishing.publish_cells(store, cell_store), "cell_table")
+
+    earlier = published(1, batch.Thresholds()).withColumnRenamed("cell_value", "earlier_value")
+    return published(2, later_thresholds).join(earlier, ["cell_table", *CELL_KEY], "left")
+
+
+def remove_users(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, below_age: int = 16
+) -> DataFrame:
+    """Run the batch, take the minors out of all that it stored, and say what became of each row."""
+    store, key = Store(spark, output_dir), ["result_table", "row_id"]
+    batch.run_batch(restore_export(Landing(spark, data_dir)), store, run=1, keep_clean=True)
+
+    def stored(name: str) -> DataFrame:
+        return _all_stored_rows(store).drop(WRITTEN_BY).select(*key, F.struct("*").alias(name))
+
+    before = stored("before")
+    removal.remove_users(store, store.find("clean_users").read().where(F.col("age") < below_age))
+    outcome = (
+        F.when(F.isnull("after"), "deleted")
+        .when(F.col("after") == F.col("before"), "kept")
+        .otherwise("changed")
+    )
+    return before.join(stored("after"), key, "left").select(
+        *key, outcome.alias("outcome"), "after.movie_id", "after.avg_rating", "after.rating_count"
+    )

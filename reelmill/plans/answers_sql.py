@@ -1,6 +1,14 @@
 """DuckDB statements of what the jobs in `answers` return."""
 
-from reelmill.plans.common_sql import IS_SCIENTIST, IS_UNDER_20, WITH_EXPORT, cohorts, with_export
+from reelmill.plans.common_sql import (
+    CHART_ORDER,
+    IS_SCIENTIST,
+    IS_UNDER_20,
+    WITH_EXPORT,
+    cohorts,
+    favourites,
+    with_export,
+)
 
 AVERAGE_MOVIE_RATINGS = f"{WITH_EXPORT} SELECT * FROM averages"
 
@@ -12,20 +20,55 @@ USERS_UNDER_20 = f"{WITH_EXPORT} SELECT * FROM users WHERE {IS_UNDER_20}"
 
 SCIENTISTS_30_40 = f"{WITH_EXPORT} SELECT * FROM users WHERE {IS_SCIENTIST}"
 
-EXPORT_TOP_MOVIE_CELLS = f"""{WITH_EXPORT}
+_MOVIE_CELLS = """
 SELECT 'rank_' || rank AS row_key, 'info' AS col_family,
        unnest(['movie_id', 'title', 'avg_rating', 'rating_count']) AS qualifier,
-       unnest([movie_id::TEXT, title, avg_rating::TEXT, rating_count::TEXT]) AS cell_value
-FROM chart WHERE rank <= 10
-"""
+       unnest([movie_id::TEXT, title, avg_rating::TEXT, rating_count::TEXT]) AS cell_value"""
 
-EXPORT_FAVOURITE_GENRE_CELLS = f"""{WITH_EXPORT}
+_FAVOURITE_CELLS = """
 SELECT 'user_' || user_id AS row_key, 'info' AS col_family,
        unnest(['age', 'occupation', 'total_ratings', 'favourite_genre', 'genre_count'])
            AS qualifier,
        unnest([age::TEXT, occupation, total_ratings::TEXT, favourite_genre, genre_count::TEXT])
-           AS cell_value
-FROM users JOIN favourites USING (user_id)
+           AS cell_value"""
+
+EXPORT_TOP_MOVIE_CELLS = f"{WITH_EXPORT} {_MOVIE_CELLS} FROM chart WHERE rank <= 10"
+
+EXPORT_FAVOURITE_GENRE_CELLS = (
+    f"{WITH_EXPORT} {_FAVOURITE_CELLS} FROM users JOIN favourites USING (user_id)"
+)
+
+_EARLY_EXPORT = with_export("delivery <= 12")
+_EARLY_MOVIE_CELLS = f"{_EARLY_EXPORT} {_MOVIE_CELLS} FROM chart WHERE rank <= 10"
+_EARLY_FAVOURITE_CELLS = (
+    f"{_EARLY_EXPORT} {_FAVOURITE_CELLS} FROM users JOIN favourites USING (user_id)"
+)
+
+_WIDER_MOVIE_CELLS = f"""{WITH_EXPORT},
+coarse AS (
+    SELECT movie_id, title, count(*) AS rating_count,
+           CAST((sum(CAST(round(rating * 1e12) AS HUGEINT)) + count(*) * 5000000000)
+                // (count(*) * 10000000000) AS DOUBLE) / 100 AS avg_rating
+    FROM counted JOIN titles USING (movie_id) GROUP BY movie_id, title
+)
+{_MOVIE_CELLS}
+FROM (SELECT row_number() OVER (ORDER BY {CHART_ORDER}) AS rank, * FROM coarse) WHERE rank <= 25
+"""
+
+_WIDER_FAVOURITE_CELLS = f"""{WITH_EXPORT} {_FAVOURITE_CELLS}
+FROM users JOIN ({favourites("counted", min_ratings=20)}) USING (user_id)
+"""
+
+PUBLISH_ANSWER_CELLS = f"""
+SELECT cell_table, row_key, col_family, qualifier, arg_max(cell_value, run) AS cell_value,
+       max(published.cell_value) FILTER (run = 1) AS earlier_value
+FROM (
+    SELECT 1 AS run, 'top_ten_movies' AS cell_table, * FROM ({_EARLY_MOVIE_CELLS})
+    UNION ALL SELECT 1, 'user_favourite_genres', * FROM ({_EARLY_FAVOURITE_CELLS})
+    UNION ALL SELECT 2, 'top_ten_movies', * FROM ({_WIDER_MOVIE_CELLS})
+    UNION ALL SELECT 2, 'user_favourite_genres', * FROM ({_WIDER_FAVOURITE_CELLS})
+) AS published
+GROUP BY cell_table, row_key, col_family, qualifier
 """
 
 _ALL_ANSWERS = f"""
@@ -60,3 +103,12 @@ SELECT result_table, count(row_id) FILTER (turn <= 2) AS rows_at_stop, count(row
 FROM {RESULT_TABLES} LEFT JOIN ({FULL_BATCH_RUN}) USING (result_table)
 GROUP BY result_table
 """
+
+REMOVE_USERS = f"""
+SELECT result_table, row_id,
+       CASE WHEN later.row_id IS NULL THEN 'deleted'
+            WHEN earlier IS NOT DISTINCT FROM later THEN 'kept' ELSE 'changed' END AS outcome,
+       later.movie_id, later.avg_rating, later.rating_count
+FROM ({FULL_BATCH_RUN}) AS earlier
+LEFT JOIN ({with_export(min_age=16)} {_ALL_ANSWERS}) AS later USING (result_table, row_id)
+"""

@@ -36,7 +36,7 @@ def cohorts(profiles: str) -> str:
     SELECT 'scientists_30_40', {PROFILE} FROM {profiles} WHERE {IS_SCIENTIST}"""
 
 
-def _star(ratings: str, movies: str, users: str, genres: str) -> str:
+def _star(ratings: str, movies: str, users: str, genres: str, min_age: int = 1) -> str:
     return f"""
 usable AS (
     SELECT * FROM {ratings}
@@ -47,6 +47,7 @@ users AS (
     SELECT {PROFILE} FROM {users}
     WHERE user_id > 0 AND age > 0 AND gender || occupation || zip IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY age, gender, occupation, zip) = 1
+        AND age >= {min_age}
 ),
 titles AS (
     SELECT movie_id, min(title) AS title FROM {movies}
@@ -64,20 +65,20 @@ chart AS (SELECT CAST(row_number() OVER (ORDER BY {CHART_ORDER}) AS INT) AS rank
 favourites AS ({favourites("counted")})"""
 
 
-def favourites(ratings: str) -> str:
+def favourites(ratings: str, min_ratings: int = 50) -> str:
     """SQL for the favourite genres of the users who are active in `ratings`."""
     return f"""
     SELECT user_id, CAST(total AS INT) AS total_ratings, genre AS favourite_genre,
            CAST(count(*) AS INT) AS genre_count
     FROM (SELECT *, count(*) OVER (PARTITION BY user_id) AS total FROM {ratings})
     JOIN genres USING (movie_id)
-    WHERE total >= 50
+    WHERE total >= {min_ratings}
     GROUP BY user_id, total, genre
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, genre) = 1"""
 
 
-def with_export(deliveries: str = "true") -> str:
-    """A `WITH` clause that parses and cleans the line tables, using the chosen deliveries."""
+def with_export(deliveries: str = "true", min_age: int = 1) -> str:
+    """A `WITH` clause that parses and cleans the line tables, for chosen deliveries and ages."""
     return f"""
 WITH rating_fields AS (
     SELECT line_no, line, string_split(line, chr(9)) AS f FROM rating_lines WHERE {deliveries}
@@ -116,7 +117,7 @@ parsed_genres AS (
     SELECT movie_id, title, unnest(labels) AS genre FROM flagged
     UNION ALL
     SELECT movie_id, title, 'unknown' FROM flagged WHERE len(labels) = 0 AND len(f) >= 24
-),{_star("parsed_ratings", "parsed_movies", "parsed_users", "parsed_genres")}"""
+),{_star("parsed_ratings", "parsed_movies", "parsed_users", "parsed_genres", min_age)}"""
 
 
 WITH_EXPORT = with_export()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill import batch
+from reelmill import batch, publishing
 from reelmill.operators import quality, users
 from reelmill.operators.cleaning import clean_genres, clean_records, clean_star, keep_known
 from reelmill.operators.frames import union_labelled
@@ -69,7 +69,7 @@ def read_back_results(
     store = Store(spark, output_dir)
     connector = connector or Connector("orc", {"path": scratch_path(spark, "copy") + "/{table}"})
     batch.run_batch(restore_export(Landing(spark, data_dir)), store)
-    batch.publish(store, connector)
+    publishing.publish(store, connector)
 
     summaries = {}
     for question in batch.QUESTIONS:

@@ -1,17 +1,19 @@
 """The batch and the command line on real text files, which are made up for the tests."""
 
 import gzip
+from dataclasses import replace
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
-from reelmill import batch
+from reelmill import batch, publishing, removal
 from reelmill.cli import jobs, main
 from reelmill.sinks.store import Store
 from reelmill.sources.inbox import RATING_FILES
 from reelmill.sources.landing import Landing
 from reelmill.sources.text import TextExport
-from tests.support import outage, rows_of
+from tests.support import frame, outage, rows_of
 
 EXPECTED = {
     "average_movie_ratings": [(1, "Café (1990)", 3.9608, 51), (2, "Dust", 5.0, 1)],
@@ -68,6 +70,85 @@ def test_a_crashed_run_is_resumed(spark, export, store, tmp_path, one_by_one, un
     assert contents(restarted) == EXPECTED
 
 
+def test_a_run_that_dies_before_its_first_write_is_resumed_with_its_own_inputs(export, store):
+    batch.run_batch(export, store)
+    later = replace(export, ratings=f"{export.ratings}-later")
+    Path(later.ratings).write_text("2\t2\t1.26\t0\n")
+    crash = patch.object(batch, "answers_from", side_effect=ConnectionError("made-up outage"))
+    with crash, pytest.raises(ConnectionError):
+        batch.run_batch(later, store, thresholds=batch.Thresholds(decimals=1))
+
+    with pytest.raises(ValueError, match="other inputs"):
+        batch.resume_batch(export, store)
+    assert batch.resume_batch(later, store).run == 2
+    assert contents(store)["average_movie_ratings"][1] == (2, "Dust", 1.3, 1)
+    assert batch.run_batch(later, store, run=2) is None
+    assert {table.version for table in batch.set_up(store).values()} == {2}
+
+
+def test_every_threshold_can_be_set(spark, export, store, tmp_path):
+    thresholds = "--decimals 2 --chart-length 1 --min-ratings 2 --young-below 41 --occupation PUPIL"
+    ages = "--occupation-min-age 19 --occupation-max-age 19"
+    folders = ["--input", str(tmp_path), "--output", store.location]
+    main(["batch", *folders, *thresholds.split(), *ages.split()])
+    (pupil,), (scientist,) = EXPECTED["users_under_20"], EXPECTED["scientists_30_40"]
+    assert contents(store) == {
+        "average_movie_ratings": [(1, "Café (1990)", 3.96, 51), (2, "Dust", 5.0, 1)],
+        "top_ten_movies": [(1, 2, "Dust", 5.0, 1)],
+        "user_favourite_genres": [(*pupil, 50, "Action", 50), (*scientist, 2, "Action", 1)],
+        "users_under_20": [pupil, scientist],
+        "scientists_30_40": [pupil],
+    }
+
+
+def test_the_raw_ratings_are_read_once_even_when_joins_are_salted(export, store, no_broadcasts):
+    keep_known = batch.keep_known
+
+    def spoil_the_file_first(*tables, **dimensions):
+        Path(export.ratings, "all.gz").write_bytes(b"corruption that is made up for the test")
+        return keep_known(*tables, **dimensions)
+
+    with patch.object(batch, "keep_known", spoil_the_file_first):
+        assert batch.run_batch(export, store).raw_lines["ratings"] == 56
+    assert contents(store) == EXPECTED
+
+
+def test_lines_are_counted_even_if_none_is_kept(export, store):
+    Path(export.users).write_text("not a user\n")
+    assert batch.run_batch(export, store).raw_lines == {"ratings": 56, "movies": 2, "users": 1}
+
+
+def test_publishing_cells_again_changes_none(spark, export, store, tmp_path):
+    batch.run_batch(export, store)
+    cell_store = Store(spark, str(tmp_path / "cells"))
+    first, again = (
+        {name: rows_of(rows) for name, rows in publishing.publish_cells(store, cell_store).items()}
+        for _ in range(2)
+    )
+    assert first == again
+    assert ("rank_2", "info", "avg_rating", "3.9608") in first["top_ten_movies"]
+    assert len(first["user_favourite_genres"]) == 5
+
+
+def test_a_removal_that_crashes_is_finished_by_repeating_it(spark, export, store, tmp_path):
+    users = frame(spark, {"user_id": "bigint"}, [(1,), (1,), (None,), (404,)])
+    with pytest.raises(LookupError):
+        removal.remove_users(store, users)
+    batch.run_batch(export, store, keep_clean=True)
+    with outage(tmp_path / "results" / "top_ten_movies"), pytest.raises(ConnectionError):
+        removal.remove_users(store, users)
+
+    assert removal.remove_users(store, users)
+    assert not removal.remove_users(store, users)
+    assert rows_of(store.find("clean_ratings").read()) == [(2, 1, 2.0, 0), (2, 2, 5.0, 0)]
+    assert contents(store) == EXPECTED | {
+        "average_movie_ratings": [(1, "Café (1990)", 2.0, 1), (2, "Dust", 5.0, 1)],
+        "top_ten_movies": [(1, 2, "Dust", 5.0, 1), (2, 1, "Café (1990)", 2.0, 1)],
+        "user_favourite_genres": [],
+        "users_under_20": [],
+    }
+
+
 def test_set_up_drops_retired_tables(spark, store):
     store.save("test_users", spark.range(3))
     batch.set_up(store)
@@ -86,7 +167,10 @@ def test_command_line_from_files_to_an_external_copy(spark, export, tmp_path, ca
     assert "|1       |Dust " in printed("show", "top_ten_movies", *output, "--columns", "title")
     assert "favourite_genre" in printed("describe", *output)
     assert "|52 " in printed("sql", "SELECT count(*) FROM clean_ratings", *source)
-    printed("publish", *output, "--format", "orc", "--option", f"path={tmp_path}/copy/{{table}}")
+    target = ["--format", "orc", "--option", f"path={tmp_path}/copy/{{table}}"]
+    for extra in ([], [], ["--cells"]):
+        printed("publish", *output, *target, *extra)
+    assert spark.read.orc(f"{tmp_path}/copy/top_movie_cells").count() == 8
     assert rows_of(spark.read.orc(f"{tmp_path}/copy/users_under_20")) == EXPECTED["users_under_20"]
 
 
