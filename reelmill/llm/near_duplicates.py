@@ -2,8 +2,8 @@
 
 1. Every text gets its paths through a MinHash forest, and exact copies collapse into one.
 2. The prefix that two texts must share is shortened until the target recall is reached.
-3. Texts that share a trie node are packed into pages of bounded size, similar ones together. Two
-   pages with a common node make a tile, as does a page with itself.
+3. Texts that share trie nodes are given a common home, which is cut into pages of bounded size.
+   Two pages make a tile if their homes meet in a node, and so does a page with itself.
 4. A task verifies one tile's candidates exactly. Every pair of texts belongs to one tile, so a huge
    group is shared by many tasks, and its pairs are counted there without being written out.
 """
@@ -118,36 +118,50 @@ def text_digest(text: Column) -> Column:
 
 
 def _tile_visits(texts: DataFrame, depth: int, page_texts: int) -> DataFrame:
-    """One row per text and tile (`low` and `high` page) in which it has a candidate."""
+    """One row per text and tile (`low` and `high` page) in which it may have a candidate."""
     nodes = F.transform("paths", lambda path: F.shiftright(path, prefix_shift(depth)))
     leaves = texts.select("doc_id", F.explode(nodes).alias("node"))
     sized = leaves.groupBy("node").agg(F.min("doc_id").alias("home"), F.count("*").alias(ROWS))
     shared = finish_phase(sized.where(F.col(ROWS) > 1), "shared-nodes")
-    sharing = finish_phase(lookup(leaves, shared.drop(ROWS), "node", traffic=shared), "sharing")
-    paged = _paged(texts, sharing, page_texts)
-
-    placed = finish_phase(sharing.join(paged, "doc_id").select("doc_id", "node", "page"), "placed")
-    pages_at = placed.select("node", F.col("page").alias("other")).distinct()
-    tiles = (
-        lookup(placed, pages_at, "node", traffic=shared)
-        .select("doc_id", F.least("page", "other"), F.greatest("page", "other"))
-        .toDF("doc_id", "low", "high")
-        .distinct()
+    sharing = lookup(leaves, shared.drop(ROWS), "node", traffic=shared)
+    sharing = finish_phase(sharing, "sharing")
+    paged = _paged(texts, _homes(sharing, shared), page_texts)
+
+    members = sharing.drop("home")
+    homes_at = members.join(paged, "doc_id").select("node", "home", "pages").distinct()
+    met = lookup(members, homes_at, "node", traffic=shared).drop("node").distinct()
+    other = _page(F.col("number"))
+    visits = finish_phase(
+        met.join(paged.drop("home", "pages"), "doc_id")
+        .withColumn("number", F.explode(F.sequence(F.lit(0), F.col("pages") - 1)))
+        .withColumns({"low": F.least("page", other), "high": F.greatest("page", other)})
+        .drop("home", "pages", "number"),
+        "visits",
     )
-    visits = finish_phase(tiles.join(paged, "doc_id"), "visits")
-    release(shared, sharing, paged, placed)
+    release(shared, sharing, paged)
     return visits
 
 
-def _paged(texts: DataFrame, sharing: DataFrame, page_texts: int) -> DataFrame:
-    """Texts whose smallest neighbour is the same share a home, which is cut into pages."""
-    homes = sharing.groupBy("doc_id").agg(F.min("home").alias("home"))
+def _homes(sharing: DataFrame, shared: DataFrame) -> DataFrame:
+    """A text's home is the smallest id within two shared nodes, so a group mostly has one."""
+    smallest, members = F.min("home").alias("home"), sharing.drop("home")
+    nearest = sharing.groupBy("doc_id").agg(smallest)
+    at_nodes = members.join(nearest, "doc_id").groupBy("node").agg(smallest)
+    return lookup(members, at_nodes, "node", traffic=shared).groupBy("doc_id").agg(smallest)
+
+
+def _page(number: Column) -> Column:
+    return F.xxhash64("home", number)
+
+
+def _paged(texts: DataFrame, homes: DataFrame, page_texts: int) -> DataFrame:
+    """Cut every home into as many `pages` as its texts need, and give each text its `page`."""
     housed = finish_phase(texts.withColumnRenamed(ROWS, "copies").join(homes, "doc_id"), "housed")
     places = F.sum(F.greatest(F.col("n_shingles") / _SHINGLES_PER_PAGE_PLACE, F.lit(1)))
     page_counts = housed.groupBy("home").agg(F.ceil(places / page_texts).alias("pages"))
-    page = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), F.col("pages"))).alias("page")
-    paged = lookup(housed, page_counts, "home").select("doc_id", "digest", "copies", "paths", page)
-    paged = finish_phase(paged, "paged")
+    page = _page(F.pmod(F.xxhash64("doc_id"), F.col("pages")))
+    paged = lookup(housed, page_counts, "home").withColumn("page", page)
+    paged = finish_phase(paged.drop("n_shingles", "probe_depth"), "paged")
     release(housed)
     return paged
 
