@@ -123,7 +123,7 @@ def _tile_visits(texts: DataFrame, depth: int, page_texts: int) -> DataFrame:
     leaves = texts.select("doc_id", F.explode(nodes).alias("node"))
     sized = leaves.groupBy("node").agg(F.min("doc_id").alias("home"), F.count("*").alias(ROWS))
     shared = finish_phase(sized.where(F.col(ROWS) > 1), "shared-nodes")
-    sharing = lookup(leaves, shared.drop(ROWS), "node", traffic=shared)
+    sharing = lookup(leaves, shared.drop(ROWS), "node", traffic=shared, always_salt=True)
     sharing = finish_phase(sharing, "sharing")
     paged = _paged(texts, _homes(sharing, shared), page_texts)
 
