@@ -6,8 +6,9 @@ their anchor, which brings all occurrences of a window to one shard. Hashes deci
 go; whether they repeat is for the shard's automaton to say.
 
 An anchor's route is the place where it first occurs. Consecutive windows of a copy thus share a
-route, and travel as one passage. The windows of a very common anchor are routed one by one, by
-their own words, so that no route collects an unbounded amount of distinct text.
+route, and travel as one passage. The route of a very common anchor forks into branches, in
+proportion to its occurrences, and each window picks one by its own words. So no route collects an
+unbounded amount of distinct text, and a document's windows still reach only a few shards.
 """
 
 from collections import defaultdict
@@ -62,11 +63,12 @@ def routed_passages(docs: DataFrame, window: int, common_anchor: int = COMMON_AN
     )
     shared = finish_phase(holders.where(F.col("first") < F.col("last")), "shared-anchors")
 
+    branches = F.when(F.col(ROWS) > common_anchor, F.ceil(2 * F.col(ROWS) / common_anchor))
     stretch = F.struct(
         "start",
         "windows",
         F.xxhash64("first", "page").alias("route"),
-        (F.col(ROWS) > common_anchor).alias("is_common"),
+        F.zeroifnull(branches).alias("branches"),
         (F.col("doc_id") > F.col("first")).alias("borrows"),
         (F.col("doc_id") < F.col("last")).alias("lends"),
     )
@@ -102,13 +104,13 @@ def _joined_stretches(stretches: pa.ListArray) -> Iterator[tuple]:
     fields = pa.RecordBatch.from_struct_array(stretches.flatten())
     rows = fields.append_column("row", pa.array(owners(stretches.value_lengths().to_numpy())))
     rows = rows.sort_by([("row", "ascending"), ("start", "ascending")])
-    row, start, windows, route, is_common, borrows, lends = (
+    row, start, windows, route, branches, borrows, lends = (
         rows[name].to_numpy(zero_copy_only=False) for name in ("row", *fields.schema.names)
     )
     skipped_windows = start - offsets(windows)[:-1]
-    runs = run_starts(row, skipped_windows, route, is_common)
+    runs = run_starts(row, skipped_windows, route, branches)
     return zip(
-        *(each[runs].tolist() for each in (row, start, route, is_common)),
+        *(each[runs].tolist() for each in (row, start, route, branches)),
         *(np.add.reduceat(each, runs, dtype=int).tolist() for each in (windows, borrows, lends)),
         strict=True,
     )
@@ -120,11 +122,11 @@ def _passages(window: int, batches: Batches) -> Batches:
         words = [text.split() for text in batch["text"].cast(pa.binary()).to_pylist()]
         lenders, places = defaultdict(list), defaultdict(list)
         for stretch in _joined_stretches(batch["stretches"]):
-            row, first, route, is_common, windows, borrows, lends = stretch
-            length = window if is_common else windows + window - 1
-            for start in range(first, first + (windows if is_common else 1)):
+            row, first, route, branches, windows, borrows, lends = stretch
+            length = window if branches else windows + window - 1
+            for start in range(first, first + (windows if branches else 1)):
                 text = b" ".join(words[row][start : start + length])
-                passage = (xxh3_64_intdigest(text) >> 1 if is_common else route, text, length)
+                passage = (route ^ (xxh3_64_intdigest(text) % (branches or 1)), text, length)
                 if lends:
                     lenders[passage].append(doc_ids[row])
                 if borrows:
