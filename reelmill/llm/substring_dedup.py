@@ -10,6 +10,7 @@ quadratic time, so each shard is sent only to the tasks that hold the passages r
 """
 
 import pickle
+from collections import defaultdict
 from dataclasses import dataclass
 from math import ceil
 
@@ -142,15 +143,19 @@ def _spans_by_routing(
 
 
 def _stream_passages(automaton: SuffixAutomaton, passages: pa.Table, min_words: int) -> pa.Table:
-    found: dict[tuple[int, int], set] = {}
-    for text, places in zip(passages["text"], passages["places"], strict=True):
-        words, spans_by_doc = text.as_py().split(), {}
-        fields = (field.to_pylist() for field in places.values.flatten())
-        for doc_id, version, offset in zip(*fields, strict=True):
-            if doc_id not in spans_by_doc:
-                spans_by_doc[doc_id] = automaton.shared_spans(words, doc_id, min_words)
-            for start, end in spans_by_doc[doc_id]:
-                found.setdefault((doc_id, version), set()).add((offset + start, offset + end))
+    """Once a document has lost a whole passage, all later ones lose it without being streamed."""
+    texts, places = passages["text"].to_pylist(), passages["places"].combine_chunks()
+    fields = (field.to_pylist() for field in places.flatten().flatten())
+    places_of, found = defaultdict(list), defaultdict(set)
+    for row, *place in zip(places.value_parent_indices().to_pylist(), *fields, strict=True):
+        places_of[texts[row]].append(place)
+    for text, own_places in places_of.items():
+        words, spans = text.split(), []
+        for doc_id, version, offset in sorted(own_places):
+            if spans != [[0, len(words)]]:
+                spans = automaton.shared_spans(words, doc_id, min_words)
+            for start, end in spans:
+                found[doc_id, version].add((offset + start, offset + end))
     return pa.table(
         {
             "doc_id": pa.array([doc_id for doc_id, _ in found], pa.int64()),
