@@ -94,6 +94,15 @@ def scratch_scope() -> Iterator[None]:
         release(*tables)
 
 
+def only_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Call a function that returns a materialized table, and release the others that it makes."""
+    with scratch_scope():
+        result = compute()
+        _in_scope.get().remove(result)
+    _in_scope.get([]).append(result)
+    return result
+
+
 def supersede(earlier: DataFrame, rows: DataFrame, label: str) -> DataFrame:
     """One step of a loop: `materialize` the new `rows`, then `release` the `earlier` ones."""
     table = materialize(rows, label)

@@ -107,7 +107,7 @@ def spoil_other_buckets(folder: Path, key: int) -> dict[Path, bytes]:
         # The corruption is made up for the test. It spares the footer, which holds the schema.
         footer = content[-8 - int.from_bytes(content[-8:-4], "little") :]
         file.write_bytes(footer.rjust(len(content), b"\xff"))
-        file.with_name(f".{file.name}.crc").write_bytes(b"")
+        file.with_name(f".{file.name}.crc").unlink()
     return originals
 
 
