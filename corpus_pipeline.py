@@ -4,6 +4,8 @@
 """
 
 import argparse
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from reelmill.llm import stages, tables
 from reelmill.llm.workers import finish_phase
 from reelmill.session import open_session
-from reelmill.workspace import release
+from reelmill.workspace import only_result, release
 
 STAGES = [
     ("quality_rules", stages.filter_quality),
@@ -31,11 +33,15 @@ def run(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -> D
     docs = tables.documents(spark, sf_dir)
     for name, stage in STAGES:
         options = {"output_dir": output_dir} if stage is stages.encode else {}
-        earlier, docs = docs, finish_phase(stage(spark, docs, sf_dir, **options), name)
+        earlier, docs = docs, _stored(partial(stage, spark, docs, sf_dir, **options), name)
         release(earlier)
     return docs
 
 
+def _stored(stage: Callable[[], DataFrame], name: str) -> DataFrame:
+    return only_result(lambda: finish_phase(stage(), name))
+
+
 def main() -> None:
     """Run the pipeline, and store the index beside the token files."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
