@@ -148,16 +148,19 @@ def judge_quality(
     nearest_lang     the reference that fits best, the first by name if several do
     char_distance, word_distance   the distances from that reference, 0 to 1
 
-    Without `references`, they are fitted to `docs`. A row's own `lang` plays no part in its verdict
-    and may be null. A null text counts as empty, and fails. If there is no reference, the distances
-    are null and the base rules decide. Repeated rows agree, and no rows give none. Input columns
-    are kept unless a result has their name.
+    Without `references`, they are fitted to `docs`. A row's `lang` may be wrong or null; if it
+    names a language without a reference, the row is spared the word limit. A null text counts as
+    empty, and fails. If there is no reference at all, the distances are null and the base rules
+    decide. Repeated rows agree, and no rows give none. Input columns are kept unless a result has
+    their name.
     """
     references = fit_references(docs) if references is None else references
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     profile = let(words(text), lambda split: _profile(text, split, references))
     nearest = _nearest(references, character_limit, word_limit)
-    measured = carry(docs, fields_once(profile)).select(INPUT, *_BASE_COUNTS, fields_once(nearest))
+    is_foreign = ~F.col("lang").cast("string").isin(*(each.lang for each in references))
+    profiled = carry(docs, is_foreign.alias("is_foreign"), fields_once(profile))
+    measured = profiled.select(INPUT, *_BASE_COUNTS, fields_once(nearest))
 
     n_words, repeated = F.col("n_words"), F.col("n_repeat_words")
     base_failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * n_words)
@@ -289,9 +292,10 @@ def _nearest(references: Sequence[Reference], character_limit: Limit, word_limit
             return F.coalesce(F.col("common")[word], F.lit(0)) / F.greatest("n_words", F.lit(1))
 
         def described(distances: Column) -> Column:
+            by_words = word_limit.used(distances[1], F.col("n_words"))
             used = F.greatest(
                 character_limit.used(distances[0], F.col("n_chars")),
-                word_limit.used(distances[1], F.col("n_words")),
+                F.when(F.col("is_foreign"), 0.0).otherwise(by_words),
             )
             return F.struct(
                 (used > 1).alias("is_too_far"),
@@ -303,9 +307,9 @@ def _nearest(references: Sequence[Reference], character_limit: Limit, word_limit
             )
 
         word_shares = (F.transform(reference["words"], share), reference["word_shares"])
-        by_characters = jensen_shannon(F.col("characters"), reference["characters"])
-        by_words = jensen_shannon(*map(_with_remainder, word_shares))
-        return let(F.array(by_characters, by_words), described)
+        char_distance = jensen_shannon(F.col("characters"), reference["characters"])
+        word_distance = jensen_shannon(*map(_with_remainder, word_shares))
+        return let(F.array(char_distance, word_distance), described)
 
     table = F.from_json(F.lit(json.dumps([asdict(each) for each in references])), _REFERENCES)
     return F.array_min(F.transform(table, compared))

@@ -96,6 +96,7 @@ def test_a_language_needs_enough_prose_for_a_reference(spark, corpus):
     assert reference.lang == "de"
     assert set(reference.words) == set("der die und in den von zu das".split())
     assert sum(reference.characters) == pytest.approx(1)
+    assert judge_quality(documents(spark, rows), [reference]).where("NOT kept").isEmpty()
     assert judge_quality(documents(spark, [])).collect() == []
 
 
