@@ -1,9 +1,9 @@
 """Running array code on the executors, a bounded slice of text at a time."""
 
 from collections.abc import Callable, Iterator
-from functools import cache
 from io import BytesIO
 from pathlib import Path
+from weakref import WeakSet
 from zipfile import ZIP_DEFLATED, ZipFile
 
 import pyarrow as pa
@@ -28,16 +28,14 @@ _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Batches = Iterator[pa.RecordBatch]
 
-
-@cache
-def _shipped_archives(context: SparkContext) -> list[str]:
-    return []
+_shipped_to: WeakSet[SparkContext] = WeakSet()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Let the executors' Python import this library, whether or not it is installed there."""
-    package, shipped = Path(reelmill.__file__).parent, _shipped_archives(spark.sparkContext)
-    if shipped or not package.is_dir():
+    package = Path(reelmill.__file__).parent
+    is_an_archive_already = not package.is_dir()
+    if is_an_archive_already or spark.sparkContext in _shipped_to:
         return
     content = BytesIO()
     with ZipFile(content, "w", ZIP_DEFLATED) as archive:
@@ -46,7 +44,7 @@ def ship_library(spark: SparkSession) -> None:
     path = f"{scratch_path(spark, 'library')}.zip"
     filesystem.write_bytes(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(path)
-    shipped.append(path)
+    _shipped_to.add(spark.sparkContext)
 
 
 def _text_slices(texts: pa.Array, limit: int) -> list[slice]:
