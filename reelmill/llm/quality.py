@@ -11,6 +11,7 @@ import json
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +25,14 @@ SYMBOLS = "#*$%&|<>"
 MAX_LANGUAGES = 512
 """The references become part of the plan, so their number is checked."""
 
-_LOWER_CASE = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
-_FURTHER_CLASSES = (r"\s+", r"[\p{Lu}\p{Lt}]+", r"\p{N}+", r"""[.,;:'"()\p{Pd}\p{Pi}\p{Pf}]+""")
 CHARACTER_CLASSES = ("lower case", "white space", "upper case", "digit", "punctuation", "other")
+_CLASS_PATTERNS = (
+    r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+",
+    r"\s+",
+    r"[\p{Lu}\p{Lt}]+",
+    r"\p{N}+",
+    r"""[.,;:'"()\p{Pd}\p{Pi}\p{Pf}]+""",
+)
 
 _SHARE_STEPS = 1000
 _MIN_VARIETY = 3
@@ -73,16 +79,19 @@ WORD_LIMIT = Limit(distance=0.3, chance=5.0, min_observations=MIN_WORDS)
 
 
 def fit_references(
-    docs: DataFrame, common_words: int = 24, min_language_words: int = 1000
+    docs: DataFrame, common_words: int = 24, word_length: int = 5, min_language_words: int = 1000
 ) -> list[Reference]:
     """One reference per non-null `lang` that has `min_language_words` words of prose.
 
+    Its common words are the most frequent ones of up to `word_length` characters. These are the
+    function words, which prose has whatever its topic.
+
     All texts are read. So that junk does not shape the references, short and monotonous texts are
     not prose, and the character shares are medians over the texts.
     """
     labelled = docs.select(F.col("lang").cast("string"), "text").where(F.isnotnull("lang"))
     common = defaultdict(dict)
-    commonest = _commonest_words(labelled, common_words, min_language_words)
+    commonest = _commonest_words(labelled, common_words, word_length, min_language_words)
     for lang, _, word, share in sorted(_few_per_language(commonest, common_words)):
         common[lang][word] = share
     typical = _typical_characters(labelled.where(F.col("lang").isin(*common)))
@@ -100,26 +109,27 @@ def _few_per_language(rows: DataFrame, each: int) -> list:
     return found
 
 
-def _commonest_words(labelled: DataFrame, count: int, min_language_words: int) -> DataFrame:
+def _commonest_words(labelled: DataFrame, count: int, length: int, min_total: int) -> DataFrame:
     size, variety = F.size("words"), F.size(F.array_distinct("words"))
     is_prose = (size >= MIN_WORDS) & (variety >= _MIN_VARIETY * F.sqrt(size))
     counts = (
         labelled.select("lang", words(F.col("text")).alias("words"))
         .select("lang", F.explode(F.when(is_prose, F.col("words"))).alias("word"))
-        .groupBy("lang", "word")
+        .groupBy("lang", F.when(F.length("word") <= length, F.col("word")).alias("word"))
         .count()
     )
     totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
     return (
-        top_per_group(counts, "lang", [F.desc("count"), "word"], count)
-        .join(totals.where(F.col("total") >= min_language_words), "lang")
+        top_per_group(counts, "lang", [F.isnull("word"), F.desc("count"), "word"], count)
+        .where(F.isnotnull("word"))
+        .join(totals.where(F.col("total") >= min_total), "lang")
         .select("lang", "rank", "word", F.col("count") / F.col("total"))
     )
 
 
 def _typical_characters(labelled: DataFrame) -> DataFrame:
     """Shares are rounded first, which bounds the state of an exact median."""
-    shares = _character_shares(F.col("text"))
+    shares = let(_unusual(F.col("text")), lambda unusual: _character_shares(F.col("text"), unusual))
     steps = F.transform(shares, lambda share: F.rint(share * _SHARE_STEPS).cast("int"))
     medians = (F.median(F.col("steps")[number]) for number in range(len(CHARACTER_CLASSES)))
     return (
@@ -156,7 +166,8 @@ def judge_quality(
     """
     references = fit_references(docs) if references is None else references
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    profile = let(words(text), lambda split: _profile(text, split, references))
+    parts = F.struct(words(text).alias("words"), _unusual(text).alias("unusual"))
+    profile = let(parts, lambda part: _profile(text, part.words, part.unusual, references))
     nearest = _nearest(references, character_limit, word_limit)
     is_foreign = ~F.col("lang").cast("string").isin(*(each.lang for each in references))
     profiled = carry(docs, is_foreign.alias("is_foreign"), fields_once(profile))
@@ -175,12 +186,14 @@ def judge_quality(
     )
 
 
-def _profile(text: Column, split: Column, references: Sequence[Reference]) -> Column:
+def _profile(
+    text: Column, split: Column, unusual: Column, references: Sequence[Reference]
+) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     counts = {
         "n_words": F.size(split),
         "word_chars": F.length(F.array_join(split, "")),
-        "n_symbols": F.octet_length(text) - F.octet_length(without(text, SYMBOLS)),
+        "n_symbols": _occurrences(unusual, SYMBOLS),
         "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
         "n_repeat_words": _repeated_words(split),
         "n_chars": F.length(text),
@@ -188,7 +201,7 @@ def _profile(text: Column, split: Column, references: Sequence[Reference]) -> Co
     vocabulary = sorted({word for reference in references for word in reference.words})
     return F.struct(
         *(count.cast("bigint").alias(name) for name, count in counts.items()),
-        _character_shares(text).alias("characters"),
+        _character_shares(text, unusual).alias("characters"),
         _tally(F.filter(split, lambda word: word.isin(*vocabulary))).alias("common"),
     )
 
@@ -221,12 +234,9 @@ def _with_twin(values: Column, are_twins: Callable[[Column, Column], Column]) ->
     """The values that have a twin, each once or twice. Sorting must bring twins together."""
 
     def in_pairs(ordered: Column) -> Column:
-        def pair(value: Column, following: Column) -> Column:
-            both = F.array(value, following)
-            return F.when(are_twins(value, following), both).otherwise(F.array())
-
-        following = F.slice(ordered, 2, F.size(ordered))
-        return F.flatten(F.zip_with(ordered, following, pair))
+        places = F.sequence(F.lit(0), F.size(ordered))
+        firsts = F.filter(places, lambda i: are_twins(F.get(ordered, i), F.get(ordered, i + 1)))
+        return F.flatten(F.transform(firsts, lambda i: F.array(ordered[i], ordered[i + 1])))
 
     return let(F.sort_array(values), in_pairs)
 
@@ -247,8 +257,13 @@ def _tally(values: Column) -> Column:
     return let(F.sort_array(values), run_lengths)
 
 
-def _character_shares(text: Column) -> Column:
-    """Each class is counted by removing it from what the earlier, larger classes have left."""
+def _unusual(text: Column) -> Column:
+    """The text without a to z and spaces. Most prose shrinks to a tenth, cheaply."""
+    return F.regexp_replace(text, f"[{ascii_lowercase} ]+", "")
+
+
+def _character_shares(text: Column, unusual: Column) -> Column:
+    """Each class is counted by removing it from what the classes before have left."""
 
     def counts(rest: Column, patterns: Sequence[str]) -> Column:
         if not patterns:
@@ -260,22 +275,27 @@ def _character_shares(text: Column) -> Column:
 
         return let(F.regexp_replace(rest, patterns[0], ""), this_and_later)
 
-    def shares(total: Column) -> Column:
-        return F.transform(counts(text, (_LOWER_CASE, *_FURTHER_CLASSES)), lambda n: n / total)
+    def shares(sizes: Column) -> Column:
+        total, spaces = sizes[0], sizes[1]
+        usual = F.array(total - F.length(unusual) - spaces, spaces)
+        others, divisor = counts(unusual, _CLASS_PATTERNS), F.greatest(total, F.lit(1))
+        return F.zip_with(usual, others, lambda a, b: F.coalesce(a + b, b) / divisor)
+
+    return let(F.array(F.length(text), _occurrences(text, " ")), shares)
 
-    return let(F.greatest(F.length(text), F.lit(1)), shares)
+
+def _occurrences(text: Column, ascii_characters: str) -> Column:
+    return F.octet_length(text) - F.octet_length(without(text, ascii_characters))
 
 
 def jensen_shannon(left: Column, right: Column) -> Column:
     """The distance of two arrays of shares: 0 if they are equal, 1 if they do not overlap."""
 
-    def entropy(share: Column) -> Column:
-        return F.when(share > 0, -share * F.log2(share)).otherwise(0.0)
-
-    def divergence(p: Column, q: Column) -> Column:
-        return entropy((p + q) / 2) - (entropy(p) + entropy(q)) / 2
+    def surprise(p: Column, q: Column) -> Column:
+        in_both = p * F.log2(2 * p / (p + q)) + q * F.log2(2 * q / (p + q))
+        return F.when((p > 0) & (q > 0), in_both).otherwise(p + q)
 
-    return F.sqrt(F.greatest(_sum(F.zip_with(left, right, divergence)), F.lit(0.0)))
+    return F.sqrt(F.greatest(_sum(F.zip_with(left, right, surprise)) / 2, F.lit(0.0)))
 
 
 def _sum(values: Column) -> Column:
