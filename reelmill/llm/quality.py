@@ -11,7 +11,7 @@ import json
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
-from string import ascii_lowercase
+from string import ascii_lowercase, punctuation
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,8 @@ from reelmill.operators.ordering import top_per_group
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
+LONE_MARK = " "
+"""In a word histogram, this stands for all words that are a single ASCII sign, such as `|`."""
 MAX_LANGUAGES = 512
 """The references become part of the plan, so their number is checked."""
 
@@ -84,13 +86,13 @@ def fit_references(
     """One reference per non-null `lang` that has `min_language_words` words of prose.
 
     Its common words are the most frequent ones of up to `word_length` characters. These are the
-    function words, which prose has whatever its topic.
+    function words, which prose has whatever its topic. The `LONE_MARK` is always among them.
 
     All texts are read. So that junk does not shape the references, short and monotonous texts are
     not prose, and the character shares are medians over the texts.
     """
     labelled = docs.select(F.col("lang").cast("string"), "text").where(F.isnotnull("lang"))
-    common = defaultdict(dict)
+    common = defaultdict(lambda: {LONE_MARK: 0.0})
     commonest = _commonest_words(labelled, common_words, word_length, min_language_words)
     for lang, _, word, share in sorted(_few_per_language(commonest, common_words)):
         common[lang][word] = share
@@ -115,7 +117,7 @@ def _commonest_words(labelled: DataFrame, count: int, length: int, min_total: in
     counts = (
         labelled.select("lang", words(F.col("text")).alias("words"))
         .select("lang", F.explode(F.when(is_prose, F.col("words"))).alias("word"))
-        .groupBy("lang", F.when(F.length("word") <= length, F.col("word")).alias("word"))
+        .groupBy("lang", F.when(F.length("word") <= length, _bin(F.col("word"))).alias("word"))
         .count()
     )
     totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
@@ -127,6 +129,10 @@ def _commonest_words(labelled: DataFrame, count: int, length: int, min_total: in
     )
 
 
+def _bin(word: Column) -> Column:
+    return F.when(word.isin(*punctuation), LONE_MARK).otherwise(word)
+
+
 def _typical_characters(labelled: DataFrame) -> DataFrame:
     """Shares are rounded first, which bounds the state of an exact median."""
     shares = let(_unusual(F.col("text")), lambda unusual: _character_shares(F.col("text"), unusual))
@@ -198,11 +204,12 @@ def _profile(
         "n_repeat_words": _repeated_words(split),
         "n_chars": F.length(text),
     }
-    vocabulary = sorted({word for reference in references for word in reference.words})
+    vocabulary = sorted({*punctuation, *(word for each in references for word in each.words)})
+    common = F.transform(F.filter(split, lambda word: word.isin(*vocabulary)), _bin)
     return F.struct(
         *(count.cast("bigint").alias(name) for name, count in counts.items()),
         _character_shares(text, unusual).alias("characters"),
-        _tally(F.filter(split, lambda word: word.isin(*vocabulary))).alias("common"),
+        _tally(common).alias("common"),
     )
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmill.llm import queries
-from reelmill.llm.quality import Limit, Reference, fit_references, judge_quality
+from reelmill.llm.quality import LONE_MARK, Limit, Reference, fit_references, judge_quality
 from tests.llm.support import ODD_TEXTS, documents, prose, split, with_clashes
 from tests.support import rows_of
 
@@ -94,7 +94,7 @@ def test_a_language_needs_enough_prose_for_a_reference(spark, corpus):
     rows = [(1, *row) for row in corpus if row[1] == "de"] + [(2, corpus[0][0], "rare")]
     (reference,) = fit_references(documents(spark, rows), common_words=8)
     assert reference.lang == "de"
-    assert set(reference.words) == set("der die und in den von zu das".split())
+    assert set(reference.words) == {LONE_MARK, *"der die und in den von zu das".split()}
     assert sum(reference.characters) == pytest.approx(1)
     assert judge_quality(documents(spark, rows), [reference]).where("NOT kept").isEmpty()
     assert judge_quality(documents(spark, [])).collect() == []
