@@ -110,6 +110,30 @@ class Forest:
         own = np.minimum(minima[..., 0], minima[..., 1])
         return own, np.where(in_probe < sizes, minima[..., 0], own)
 
+    def _shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        text, hashes = self._shingles(texts)
+        cuts = np.searchsorted(text, np.arange(1, len(texts)))
+        return [distinct(each) for each in np.split(hashes.view(np.int64), cuts)]
+
+    def typical_shingles(self, texts: pa.Array) -> np.ndarray:
+        """The shingles that more than half of the texts have."""
+        shingles, holders = np.unique(np.concatenate(self._shingle_sets(texts)), return_counts=True)
+        return shingles[2 * holders > len(texts)]
+
+    def are_in_core(self, texts: pa.Array, centres: pa.Array) -> pa.Array:
+        """Whether each text is within half the threshold's distance of a set of shingles, if given.
+
+        One minus the similarity is a metric, so any two such texts reach the threshold.
+        """
+
+        def is_close(own: np.ndarray, centre: pa.ListScalar) -> bool:
+            if not centre.is_valid:
+                return False
+            shared = len(np.intersect1d(own, centre.values, assume_unique=True))
+            return shared / (len(own) + len(centre) - shared) >= (1 + self.threshold) / 2
+
+        return pa.array(map(is_close, self._shingle_sets(texts), centres), pa.bool_())
+
     def verified_partners(
         self, texts: pa.Array, paths: np.ndarray, depth: int, first_partner: np.ndarray
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

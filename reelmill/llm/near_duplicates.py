@@ -2,10 +2,9 @@
 
 1. Every text gets its paths through a MinHash forest, and exact copies collapse into one.
 2. The prefix that two texts must share is shortened until the target recall is reached.
-3. Texts that share trie nodes are given a common home, which is cut into pages of bounded size.
-   Two pages make a tile if their homes meet in a node, and so does a page with itself.
-4. A task verifies one tile's candidates exactly. Every pair of texts belongs to one tile, so a huge
-   group is shared by many tasks, and its pairs are counted there without being written out.
+3. The texts that share such a prefix are arranged in tiles of bounded size (see `tiling`).
+4. A task verifies one tile's candidates exactly. A huge group is shared by many tasks, and its
+   pairs are counted there without being written out.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,16 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.llm.columns import valid_text
-from reelmill.llm.minhash_forest import SKETCH, Forest, prefix_shift
+from reelmill.llm.minhash_forest import SKETCH, Forest
+from reelmill.llm.tiling import PAGE_TEXTS, Tiling
 from reelmill.llm.workers import finish_phase, text_udf
 from reelmill.operators.graph import connected_components
 from reelmill.operators.joins import ROWS, lookup
 from reelmill.operators.ordering import smallest_per_key
 from reelmill.workspace import release
 
-PAGE_TEXTS = 512
-_SHINGLES_PER_PAGE_PLACE = 512
-"""A longer text takes up several of a page's places."""
+_PAIRS = "doc_a bigint, doc_b bigint, jaccard double"
+_SUMMARY = "doc_id bigint, root bigint, n_links bigint"
 
 
 class JaccardJoin:
@@ -42,13 +41,13 @@ class JaccardJoin:
 
     def __init__(self, docs: DataFrame, forest: Forest = Forest(), page_texts: int = PAGE_TEXTS):
         self._forest = forest
-        self._docs = (
+        docs = (
             docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text"))
             .where(F.isnotnull("doc_id"))
             .withColumn("digest", text_digest(F.col("text")))
         )
         sketch = text_udf(docs.sparkSession, forest.sketch, SKETCH)("text").alias("sketch")
-        sketches = smallest_per_key(self._docs.select("doc_id", "digest", sketch), ["doc_id"])
+        sketches = smallest_per_key(docs.select("doc_id", "digest", sketch), ["doc_id"])
         self._sketches = finish_phase(sketches, "sketches")
         distinct_texts = (
             self._sketches.where(F.col("sketch.n_shingles") > 0)
@@ -62,7 +61,7 @@ class JaccardJoin:
         )
         self._texts = finish_phase(distinct_texts, "distinct-texts")
         self.depth = forest.depth_for(dict(self._texts.groupBy("probe_depth").count().collect()))
-        self._visits = _tile_visits(self._texts, self.depth, page_texts)
+        self._tiling = Tiling(docs, self._texts, forest, self.depth, page_texts)
 
     def members(self) -> DataFrame:
         """Every `doc_id` with its `representative`, the smallest of its exact `copies`."""
@@ -77,7 +76,7 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """The links between representatives: `doc_a`, a greater `doc_b`, and their `jaccard`."""
-        return self._per_tile(_tile_pairs, "doc_a bigint, doc_b bigint, jaccard double")
+        return self._per_tile(self._tiling.tiles(within_cores=True), _tile_pairs, _PAIRS)
 
     def classes(self) -> DataFrame:
         """One row per `doc_id`, with the `digest` of its text.
@@ -85,17 +84,19 @@ class JaccardJoin:
         `n_links` counts the other documents that it is similar to, exact copies included.
         `class_id` is the smallest id that a chain of links leads to.
         """
-        summary = "representative bigint, root bigint, n_links bigint"
-        in_tiles = finish_phase(self._per_tile(_tile_summary, summary), "tile-summaries")
-        linked = in_tiles.groupBy("representative").agg(
-            F.min("root").alias("node"), F.sum("n_links").alias("n_links")
-        )
+        tiles = self._tiling.tiles(within_cores=False)
+        in_tiles = self._per_tile(tiles, _tile_summary, _SUMMARY)
+        local = finish_phase(in_tiles.unionByName(self._tiling.cores()), "local-classes")
+        sums = [F.min("root").alias("node"), F.sum("n_links").alias("n_links")]
+        linked = local.groupBy("doc_id").agg(*sums)
         # A text that lies in several tiles ties their local classes together.
-        bridges = in_tiles.join(linked, "representative").select("root", "node").distinct()
-        roots = in_tiles.select(F.col("root").alias("node")).distinct()
-        components = connected_components(roots, bridges.toDF("node_a", "node_b"))
-        classed = finish_phase(lookup(linked, components.drop("size"), "node"), "classes")
-        release(in_tiles)
+        bridges = local.join(linked, "doc_id").select("root", "node").distinct()
+        bridges = finish_phase(bridges.toDF("node_a", "node_b"), "bridges")
+        roots = bridges.select(F.col("node_a").alias("node")).distinct()
+        components = connected_components(roots, bridges).drop("size")
+        classed = lookup(linked, components, "node").withColumnRenamed("doc_id", "representative")
+        classed = finish_phase(classed, "classes")
+        release(local, bridges)
 
         traffic = self._texts.withColumnRenamed("doc_id", "representative")
         return lookup(self.members(), classed, "representative", "left", traffic).select(
@@ -105,11 +106,9 @@ class JaccardJoin:
             "digest",
         )
 
-    def _per_tile(self, function: Callable, schema: str) -> DataFrame:
-        identity = ["doc_id", "digest"]
-        visiting = self._docs.dropDuplicates(identity).join(self._visits, identity).drop("digest")
+    def _per_tile(self, tiles: DataFrame, function: Callable, schema: str) -> DataFrame:
         verify = partial(function, self._forest, self.depth)
-        return visiting.groupBy("low", "high").applyInArrow(lambda tile: verify(tile), schema)
+        return tiles.groupBy("low", "high").applyInArrow(lambda tile: verify(tile), schema)
 
 
 def text_digest(text: Column) -> Column:
@@ -117,55 +116,6 @@ def text_digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def _tile_visits(texts: DataFrame, depth: int, page_texts: int) -> DataFrame:
-    """One row per text and tile (`low` and `high` page) in which it may have a candidate."""
-    nodes = F.transform("paths", lambda path: F.shiftright(path, prefix_shift(depth)))
-    leaves = texts.select("doc_id", F.explode(nodes).alias("node"))
-    sized = leaves.groupBy("node").agg(F.min("doc_id").alias("home"), F.count("*").alias(ROWS))
-    shared = finish_phase(sized.where(F.col(ROWS) > 1), "shared-nodes")
-    sharing = lookup(leaves, shared.drop(ROWS), "node", traffic=shared, always_salt=True)
-    sharing = finish_phase(sharing, "sharing")
-    paged = _paged(texts, _homes(sharing, shared), page_texts)
-
-    members = sharing.drop("home")
-    homes_at = members.join(paged, "doc_id").select("node", "home", "pages").distinct()
-    met = lookup(members, homes_at, "node", traffic=shared).drop("node").distinct()
-    other = _page(F.col("number"))
-    visits = finish_phase(
-        met.join(paged.drop("home", "pages"), "doc_id")
-        .withColumn("number", F.explode(F.sequence(F.lit(0), F.col("pages") - 1)))
-        .withColumns({"low": F.least("page", other), "high": F.greatest("page", other)})
-        .drop("home", "pages", "number"),
-        "visits",
-    )
-    release(shared, sharing, paged)
-    return visits
-
-
-def _homes(sharing: DataFrame, shared: DataFrame) -> DataFrame:
-    """A text's home is the smallest id within two shared nodes, so a group mostly has one."""
-    smallest, members = F.min("home").alias("home"), sharing.drop("home")
-    nearest = sharing.groupBy("doc_id").agg(smallest)
-    at_nodes = members.join(nearest, "doc_id").groupBy("node").agg(smallest)
-    return lookup(members, at_nodes, "node", traffic=shared).groupBy("doc_id").agg(smallest)
-
-
-def _page(number: Column) -> Column:
-    return F.xxhash64("home", number)
-
-
-def _paged(texts: DataFrame, homes: DataFrame, page_texts: int) -> DataFrame:
-    """Cut every home into as many `pages` as its texts need, and give each text its `page`."""
-    housed = finish_phase(texts.withColumnRenamed(ROWS, "copies").join(homes, "doc_id"), "housed")
-    places = F.sum(F.greatest(F.col("n_shingles") / _SHINGLES_PER_PAGE_PLACE, F.lit(1)))
-    page_counts = housed.groupBy("home").agg(F.ceil(places / page_texts).alias("pages"))
-    page = _page(F.pmod(F.xxhash64("doc_id"), F.col("pages")))
-    paged = lookup(housed, page_counts, "home").withColumn("page", page)
-    paged = finish_phase(paged.drop("n_shingles", "probe_depth"), "paged")
-    release(housed)
-    return paged
-
-
 def _verify(forest: Forest, depth: int, tile: pa.Table) -> tuple[pa.Table, Iterator]:
     """The tile's rows in order, and the links within its one page or across its two."""
     rows = tile.sort_by([("page", "ascending"), ("doc_id", "ascending")])
@@ -201,4 +151,4 @@ def _tile_summary(forest: Forest, depth: int, tile: pa.Table) -> pa.Table:
         if (root[partners] != root[one]).any():
             joined = np.append(root[partners], root[one])
             root[np.isin(root, joined)] = joined.min()
-    return pa.table({"representative": ids, "root": root, "n_links": n_links}).filter(n_links > 0)
+    return pa.table({"doc_id": ids, "root": root, "n_links": n_links}).filter(n_links > 0)

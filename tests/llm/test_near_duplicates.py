@@ -62,6 +62,15 @@ def test_links_and_classes_equal_brute_force(spark, no_broadcasts, corpus, page_
     assert rows_of(join.pairs()) == expected
 
 
+def test_a_flood_of_near_copies_is_not_compared_pair_by_pair(spark):
+    """With pages this small, that would take half a million tiles."""
+    rng, flood = random.Random(2), 8000
+    original = prose(rng, 120)
+    docs = documents(spark, [(n, edited(rng, original, 1)) for n in range(flood)])
+    classes = JaccardJoin(docs, page_texts=8).classes()
+    assert rows_of(classes.groupBy("class_id", "n_links").count()) == [(0, flood - 1, flood)]
+
+
 def test_repeated_and_missing_ids_and_an_empty_table(spark):
     rows = [(1, "a b"), (1, "a b"), (2, "a b"), (None, "a b"), (3, "c"), (3, "d")]
     classes = JaccardJoin(documents(spark, rows)).classes().drop("digest")
