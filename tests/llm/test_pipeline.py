@@ -47,7 +47,8 @@ def test_every_decision_reaches_the_token_files(spark, corpus_dir):
     rows = clean + [(100 + n, text, "en", "a") for n, text in enumerate(unwanted)]
     documents(spark, rows).write.parquet(f"{corpus_dir}/documents.parquet")
 
-    index = corpus_pipeline.run(spark, corpus_dir, output_dir=corpus_dir).collect()
+    corpus_pipeline.main([corpus_dir, corpus_dir])
+    index = spark.read.parquet(f"{corpus_dir}/index").collect()
     copies = Counter(row.doc_id for row in index)
     # Source a would get five sevenths, but stops at three epochs; b fills the other 4000 words.
     assert [copies.pop(doc_id) for doc_id in range(10)] == [3] * 10
