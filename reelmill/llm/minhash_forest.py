@@ -147,22 +147,42 @@ class Forest:
         first_leaf = np.searchsorted(tries, prefixes)
         leaves = np.searchsorted(tries, prefixes, "right") - first_leaf
 
-        text, hashes = self._shingles(texts)
-        vocabulary, numbers = np.unique(hashes, return_inverse=True)
-        text, shingles = np.divmod(distinct(text * len(vocabulary) + numbers), len(vocabulary))
-        sizes = np.bincount(text, minlength=len(texts))
-        starts = offsets(sizes)
-
-        is_own = np.zeros(len(vocabulary), bool)
+        overlaps = _Overlaps(*self._shingles(texts), len(texts))
         for one in np.flatnonzero(first_partner < len(texts)).tolist():
             met = np.flatnonzero(np.bincount(leaf_text[ranges(first_leaf[one], leaves[one])]))
             candidates = met[met >= first_partner[one]]
-            own, theirs = shingles[starts[one] : starts[one + 1]], sizes[candidates]
-            is_own[own] = True
-            is_shared = is_own[shingles[ranges(starts[candidates], theirs)]]
-            is_own[own] = False
-            shared = np.add.reduceat(is_shared, offsets(theirs)[:-1], dtype=np.int64)
-            similarity = shared / (len(own) + theirs - shared)
+            similarity = overlaps.jaccard(one, candidates)
             is_similar = similarity >= self.threshold
             if is_similar.any():
                 yield one, candidates[is_similar], similarity[is_similar]
+
+
+class _Overlaps:
+    """Exact similarities among `count` texts, given the text and the hash of every shingle.
+
+    A text is indexed by its quirks: the shingles in which it differs from the majority. Two texts
+    differ in just the quirks that only one of them has, so near copies are cheap to compare.
+    """
+
+    def __init__(self, text: np.ndarray, hashes: np.ndarray, count: int):
+        vocabulary, numbers = np.unique(hashes, return_inverse=True)
+        width = len(vocabulary)
+        held = distinct(text * width + numbers)
+        self._sizes = np.bincount(held // width, minlength=count)
+
+        typical = np.flatnonzero(2 * np.bincount(held % width) > count)
+        expected = np.add.outer(np.arange(count) * width, typical).ravel()
+        owner, self._quirks = np.divmod(np.setxor1d(held, expected, assume_unique=True), width)
+        self._n_quirks = np.bincount(owner, minlength=count)
+        self._first_quirk = offsets(self._n_quirks)
+        self._owners = np.sort(self._quirks * count + owner) % count
+        self._n_owners = np.bincount(self._quirks, minlength=width)
+        self._first_owner = offsets(self._n_owners)
+
+    def jaccard(self, one: int, others: np.ndarray) -> np.ndarray:
+        own = self._quirks[self._first_quirk[one] : self._first_quirk[one + 1]]
+        fellows = self._owners[ranges(self._first_owner[own], self._n_owners[own])]
+        in_both = np.bincount(fellows, minlength=len(self._sizes))[others]
+        differing = len(own) + self._n_quirks[others] - 2 * in_both
+        total = self._sizes[one] + self._sizes[others]
+        return (total - differing) / (total + differing)
