@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reelmill.llm.arrays import distinct, lists, offsets, ranges, scramble, structs
+from reelmill.llm.arrays import distinct, lists, offsets, ranges, run_starts, scramble, structs
 from reelmill.llm.words import Words
 
 LEVELS = 7
@@ -29,6 +29,11 @@ def prefix_shift(depth: int) -> int:
     return (LEVELS - depth) * _LABEL_BITS
 
 
+def tree_shift(depth: int) -> int:
+    """The bits to drop from a node at `depth` to get the number of its tree."""
+    return depth * _LABEL_BITS
+
+
 @dataclass(frozen=True)
 class Forest:
     """What counts as similar, and which share of the pairs at the very threshold must be found.
@@ -78,12 +83,8 @@ class Forest:
         A text's probe is a copy that lacks as many shingles as the threshold allows, and
         `probe_depth` is the longest prefix that the two share in any tree.
         """
-        text, hashes = self._shingles(texts)
-        keys = distinct(text.view(np.uint64) << _HALF | hashes >> _HALF)
-        sizes = np.bincount((keys >> _HALF).view(np.int64), minlength=len(texts))
+        sizes, own, probe = self._signatures(texts)
         worded = np.flatnonzero(sizes)
-        own, probe = self._minima(keys.astype(np.uint32), sizes[worded])
-
         paths = np.repeat(np.arange(self.trees, dtype=np.uint64)[:, None], len(worded), axis=1)
         for level in own:
             label = scramble(level.astype(np.uint64)) >> np.uint64(64 - _LABEL_BITS)
@@ -96,6 +97,22 @@ class Forest:
             probe_depth=probe_depth,
         )
 
+    def node_digests(self, texts: pa.Array, depth: int) -> pa.Array:
+        """Per text and tree, a hash of the whole MinHash values that its first labels stand for."""
+        sizes, own, _ = self._signatures(texts)
+        digests = np.arange(self.trees, dtype=np.uint64)[:, None] << _HALF
+        for level in own[:depth]:
+            digests = scramble(digests ^ level)
+        owner = np.repeat(np.flatnonzero(sizes), self.trees)
+        return lists(owner, digests.T.ravel().view(np.int64), len(texts))
+
+    def _signatures(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every text's number of shingles, and the `_minima` of those that have any."""
+        text, hashes = self._shingles(texts)
+        keys = distinct(text.view(np.uint64) << _HALF | hashes >> _HALF)
+        sizes = np.bincount((keys >> _HALF).view(np.int64), minlength=len(texts))
+        return sizes, *self._minima(keys.astype(np.uint32), sizes[sizes > 0])
+
     def _minima(self, shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The MinHash values of the texts and of their probes, by level, tree and text."""
         starts, in_probe = offsets(sizes)[:-1], np.ceil(sizes * self.threshold).astype(np.int64)
@@ -115,6 +132,14 @@ class Forest:
         cuts = np.searchsorted(text, np.arange(1, len(texts)))
         return [distinct(each) for each in np.split(hashes.view(np.int64), cuts)]
 
+    def holders(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct shingles, the bounds of each one's list of texts, and those lists."""
+        text, hashes = self._shingles(texts)
+        order = np.argsort(hashes, kind="stable")
+        order = order[run_starts(hashes[order], text[order])]
+        starts = run_starts(hashes[order])
+        return hashes[order[starts]].view(np.int64), np.append(starts, len(order)), text[order]
+
     def typical_shingles(self, texts: pa.Array) -> np.ndarray:
         """The shingles that more than half of the texts have."""
         shingles, holders = np.unique(np.concatenate(self._shingle_sets(texts)), return_counts=True)

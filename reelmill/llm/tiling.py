@@ -2,7 +2,8 @@
 
 Texts that share trie nodes are given a common home, which is cut into pages. Two pages make a tile
 if their homes meet in a node, and so does a page with itself. Every candidate pair thus lies in
-exactly one tile, and a text travels once per tile rather than once per pair or tree.
+exactly one tile, and a text travels once per tile rather than once per pair or tree. Nodes of more
+than a page are thinned out beforehand (see `crowds`).
 
 A home of several pages first has its core split off: the texts so close to the home's typical
 shingles that the triangle inequality proves any two of them similar. A flood of near copies is
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.llm.crowds import thinned_nodes
 from reelmill.llm.minhash_forest import Forest, prefix_shift
 from reelmill.llm.workers import finish_phase, text_udf
 from reelmill.operators.joins import ROWS, lookup
@@ -35,25 +37,29 @@ class Tiling:
         self, docs: DataFrame, texts: DataFrame, forest: Forest, depth: int, page_texts: int
     ):
         nodes = F.transform("paths", lambda path: F.shiftright(path, prefix_shift(depth)))
-        leaves = texts.select("doc_id", F.explode(nodes).alias("node"))
-        sized = leaves.groupBy("node").agg(F.min("doc_id").alias("home"), F.count("*").alias(ROWS))
-        shared = finish_phase(sized.where(F.col(ROWS) > 1), "shared-nodes")
-        by_node = partial(lookup, on="node", traffic=shared, always_salt=True)
+        shared, nearest = _neighbourhoods(texts.withColumn("nodes", nodes), page_texts)
+        identity = ["doc_id", "digest"]
+        sketched = texts.withColumnRenamed(ROWS, "copies").join(nearest.drop("home"), "doc_id")
+        candidates = docs.dropDuplicates(identity).join(sketched, identity).drop("digest")
+        candidates = finish_phase(candidates, "candidates")
+        if not shared.where(F.col(ROWS) > page_texts).isEmpty():
+            release(shared, nearest)
+            thinned = thinned_nodes(candidates, forest, depth, page_texts)
+            shared, nearest = _neighbourhoods(thinned, page_texts)
+            release(thinned)
+        by_node = partial(_by_node, shared)
 
         # A text's home is the smallest id within two shared nodes, so a group mostly has just one.
-        nearest = finish_phase(_smallest_home(by_node(leaves, shared.drop(ROWS))), "nearest")
         at_nodes = _at_nodes(nearest, "home").groupBy("node").agg(F.min("home").alias("home"))
         homes = _smallest_home(by_node(_at_nodes(nearest, "doc_id"), at_nodes))
-
-        identity = ["doc_id", "digest"]
-        candidates = texts.withColumnRenamed(ROWS, "copies").join(homes, "doc_id")
-        housed = docs.dropDuplicates(identity).join(candidates, identity).drop("digest")
-        self._paged = _paged(finish_phase(housed, "housed"), forest, page_texts)
+        housed = finish_phase(candidates.drop("nodes", "quiet").join(homes, "doc_id"), "housed")
+        release(candidates, nearest)
+        self._paged = _paged(housed, forest, page_texts)
 
         homes_at = _at_nodes(self._paged, "home", "pages").distinct()
         met = by_node(_at_nodes(self._paged, "doc_id"), homes_at).drop("node").distinct()
         self._met = finish_phase(met.toDF("doc_id", "other_home", "other_pages"), "homes-met")
-        release(shared, nearest)
+        release(shared)
 
     def tiles(self, *, within_cores: bool) -> DataFrame:
         """One row per text and tile. A tile is a `low` and a `high` page, one being the text's."""
@@ -78,10 +84,26 @@ class Tiling:
         return self._paged.where("in_core").select("doc_id", "root", n_links.alias("n_links"))
 
 
-def _smallest_home(leaves: DataFrame) -> DataFrame:
-    """A text has at most one node per tree."""
+def _neighbourhoods(texts: DataFrame, crowd: int) -> tuple[DataFrame, DataFrame]:
+    """Store the `nodes` that several texts share, and every such text with its shared nodes.
+
+    Those of at most `crowd` texts are listed again as `quiet`.
+    """
+    leaves = _at_nodes(texts, "doc_id")
+    sized = leaves.groupBy("node").agg(F.min("doc_id").alias("home"), F.count("*").alias(ROWS))
+    shared = finish_phase(sized.where(F.col(ROWS) > 1), "shared-nodes")
+    quiet = F.collect_list(F.when(F.col(ROWS) <= crowd, F.col("node"))).alias("quiet")
+    return shared, finish_phase(_smallest_home(_by_node(shared, leaves, shared), quiet), "nearest")
+
+
+def _by_node(shared: DataFrame, leaves: DataFrame, about_nodes: DataFrame) -> DataFrame:
+    return lookup(leaves, about_nodes, "node", traffic=shared, always_salt=True)
+
+
+def _smallest_home(leaves: DataFrame, *more: Column) -> DataFrame:
+    """A text has at most one node per tree and per shingle of its prefix."""
     return leaves.groupBy("doc_id").agg(
-        F.min("home").alias("home"), F.collect_list("node").alias("nodes")
+        F.min("home").alias("home"), F.collect_list("node").alias("nodes"), *more
     )
 
 

@@ -37,10 +37,13 @@ def corpus() -> dict:
     popular, chain, long = prose(rng, 150), [prose(rng, 200)], prose(rng, 30_000)
     for _ in range(25):
         chain.append(edited(rng, chain[-1], 3))
+    tails = [prose(rng, size) for size in range(5, 125, 4)]
     numbered = [f"w{n}" for n in range(104)]
     texts = [
         *(edited(rng, popular, rng.randrange(4)) for _ in range(70)),
         *chain,
+        *(f"{popular} {tail}" for tail in tails),
+        *(edited(rng, f"{popular} {tail}", 4) for tail in tails),
         *(" ".join(numbered[:size]) for size in (104, 84, 83)),
         *(prose(rng, 60) for _ in range(30)),
         *(long, edited(rng, long, 200), "Two  WORDS", "two\nwords", "two words more"),
@@ -71,6 +74,16 @@ def test_a_flood_of_near_copies_is_not_compared_pair_by_pair(spark):
     assert rows_of(classes.groupBy("class_id", "n_links").count()) == [(0, flood - 1, flood)]
 
 
+def test_texts_that_share_only_boilerplate_are_not_compared(spark):
+    rng, pairs = random.Random(3), 10
+    boilerplate = prose(rng, 100)
+    texts = [f"{boilerplate} {prose(rng, 50)}" for _ in range(2000)]
+    texts += [edited(rng, text, 1) for text in texts[:pairs]]
+    join = JaccardJoin(documents(spark, enumerate(texts)), page_texts=8)
+    assert rows_of(join.pairs().drop("jaccard")) == [(n, 2000 + n) for n in range(pairs)]
+    assert join._tiling.tiles(within_cores=True).count() < len(texts) / 4
+
+
 def test_repeated_and_missing_ids_and_an_empty_table(spark):
     rows = [(1, "a b"), (1, "a b"), (2, "a b"), (None, "a b"), (3, "c"), (3, "d")]
     classes = JaccardJoin(documents(spark, rows)).classes().drop("digest")
