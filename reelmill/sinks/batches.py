@@ -12,6 +12,7 @@ from reelmill.operators.frames import empty
 from reelmill.schemas import Columns, ddl
 
 BATCH = "batch"
+_BEGUN = re.compile(r".*/batch=(?P<number>-?\d+)")
 _FINISHED = re.compile(r"(?P<folder>.*/batch=(?P<number>-?\d+)/attempt=\w+)/_SUCCESS")
 
 
@@ -29,9 +30,27 @@ class BatchFolders:
     columns: Columns
     partition_by: Sequence[str] = ()
 
-    def finished(self, *, before: int | None = None) -> dict[int, str]:
-        """The folder of every finished batch, or of those `before` a number, by number."""
-        return {n: path for n, path in self._matching("*").items() if before is None or n < before}
+    def finished(self, *, since: int | None = None, before: int | None = None) -> dict[int, str]:
+        """The folder of every finished batch, or of those `since` and `before` a number.
+
+        No folder below `since` is opened, so a long history costs one listing of names.
+        """
+        wanted = ["*"] if since is None else [n for n in self._begun(before) if n >= since]
+        found = (batch for number in wanted for batch in self._matching(number).items())
+        return {n: folder for n, folder in found if before is None or n < before}
+
+    def last(self, before: int | None = None) -> int | None:
+        """The number of the last finished batch, or of the last one `before` a number."""
+        return next(filter(self._matching, reversed(self._begun(before))), None)
+
+    def folder(self, number: int) -> str:
+        """The folder of a finished batch."""
+        return self._matching(number)[number]
+
+    def _begun(self, before: int | None) -> list[int]:
+        folders = filesystem.glob(self.spark, f"{self.path}/batch=*")
+        numbers = (int(match["number"]) for match in map(_BEGUN.fullmatch, folders) if match)
+        return sorted(n for n in numbers if before is None or n < before)
 
     def _matching(self, number: int | str) -> dict[int, str]:
         markers = filesystem.glob(self.spark, f"{self.path}/batch={number}/attempt=*/_SUCCESS")
@@ -52,7 +71,7 @@ class BatchFolders:
         if numbers is None:
             folders = list(self.finished().values())
         else:
-            folders = [self._matching(number)[number] for number in numbers]
+            folders = [self.folder(number) for number in numbers]
         stored = {**self.columns, BATCH: "bigint", "attempt": "string"}
         if folders:
             reader = self.spark.read.schema(ddl(stored)).option("basePath", self.path)

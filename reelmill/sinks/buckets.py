@@ -99,17 +99,17 @@ class BucketedVersions:
 
     def latest(self, before: int | None = None) -> int | None:
         """The number of the last version, or of the last one `before` a number."""
-        numbers = self._whole.finished(before=before) | self._partial.finished(before=before)
-        return max(numbers, default=None)
+        numbers = {self._whole.last(before), self._partial.last(before)}
+        return max(numbers - {None}, default=None)
 
     def folders(self, before: int | None = None) -> dict[int, str]:
         """Where each bucket's content is."""
-        whole = sorted(self._whole.finished(before=before).items())[-1:]
-        partial = sorted(self._partial.finished(before=before).items())
-        current = {}
-        for number, folder in whole + partial:
-            if number >= whole[0][0]:
-                current |= bucket_folders(self._spark, folder)
+        whole = self._whole.last(before)
+        if whole is None:
+            return {}
+        current = bucket_folders(self._spark, self._whole.folder(whole))
+        for _, folder in sorted(self._partial.finished(since=whole, before=before).items()):
+            current |= bucket_folders(self._spark, folder)
         return current
 
     def buckets(self, before: int | None = None) -> Buckets:

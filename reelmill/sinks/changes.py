@@ -110,5 +110,6 @@ class ChangeTable:
 
     def _parts(self, before: int | None) -> tuple[int | None, list[int]]:
         """The newest usable snapshot, if any, and the batches after it."""
-        snapshot, batches = self._snapshots.latest(before), self._changes.finished(before=before)
-        return snapshot, sorted(n for n in batches if snapshot is None or n > snapshot)
+        snapshot = self._snapshots.latest(before)
+        since = None if snapshot is None else snapshot + 1
+        return snapshot, sorted(self._changes.finished(since=since, before=before))
