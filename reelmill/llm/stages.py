@@ -86,5 +86,10 @@ def encode(
     """
     path = f"{output_dir}/tokens" if output_dir else scratch_path(spark, "tokens")
     write_token_files(docs, path, vocabulary_file(DEFAULT_TOKENIZER, tokenizer_dir))
+    return token_index(spark, path)
+
+
+def token_index(spark: SparkSession, path: str) -> DataFrame:
+    """The `start`, `n_tokens` and `ids_crc32` of every document in the token files at `path`."""
     stored = read_token_files(spark, path)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
