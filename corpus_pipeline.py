@@ -1,18 +1,23 @@
 """From a raw corpus to training tokens: filter, deduplicate, decontaminate, mix and encode.
 
-    spark-submit corpus_pipeline.py /data/corpus /data/training
+    spark-submit corpus_pipeline.py /data/corpus /data/training [--resumable]
 """
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmill import filesystem
 from reelmill.llm import stages, tables
+from reelmill.llm.run_folder import RunFolder
+from reelmill.llm.token_files import write_token_files
+from reelmill.llm.tokenization import DEFAULT_TOKENIZER, vocabulary_file
 from reelmill.llm.workers import finish_phase
-from reelmill.session import open_session
+from reelmill.session import estimated_bytes, open_session
 from reelmill.workspace import only_result, release
 
 STAGES = [
@@ -42,14 +47,42 @@ def _stored(stage: Callable[[], DataFrame], name: str) -> DataFrame:
     return only_result(lambda: finish_phase(stage(), name))
 
 
+def run_resumably(spark: SparkSession, corpus: str, output_dir: str) -> DataFrame:
+    """Like `run`, but keep every stage's result and the index in `output_dir`.
+
+    Called again after a crash, it starts at the first unfinished stage. A corpus at another place,
+    or of another size, is refused.
+    """
+    docs, tokenizer_file = tables.documents(spark, corpus), vocabulary_file(DEFAULT_TOKENIZER)
+    inputs = {
+        "corpus": filesystem.qualify(spark, corpus),
+        "document_bytes": estimated_bytes(docs),
+        "benchmark_bytes": estimated_bytes(tables.benchmark(spark, corpus)),
+    }
+    folder = RunFolder(spark, output_dir, inputs)
+    for name, stage in STAGES[:-1]:
+        docs = folder.table(f"stages/{name}", partial(stage, spark, docs, corpus))
+    tokens = folder.step("tokens", lambda path: write_token_files(docs, path, tokenizer_file))
+    return folder.table("index", partial(stages.token_index, spark, tokens))
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the pipeline, and store the index beside the token files."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="folder for the new subfolders tokens and index")
+    parser.add_argument(
+        "--resumable", action="store_true", help="keep the stages, and skip those already there"
+    )
     args = parser.parse_args(argv)
-    index = run(open_session("corpus pipeline"), args.corpus, output_dir=args.output)
-    index.write.parquet(f"{args.output}/index")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("reelmill").setLevel(logging.INFO)
+    spark = open_session("corpus pipeline")
+    if args.resumable:
+        index = run_resumably(spark, args.corpus, args.output)
+    else:
+        index = run(spark, args.corpus, output_dir=args.output)
+        index.write.parquet(f"{args.output}/index")
     index.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
 
 
