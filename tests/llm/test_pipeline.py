@@ -5,6 +5,7 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from reelmill.llm import queries, queries_sql, stages
@@ -58,6 +59,33 @@ def test_every_decision_reaches_the_token_files(spark, corpus_dir):
     assert rows_of(stored) == sorted(row[:3] for row in index)
 
 
+def test_a_resumable_run_repeats_only_what_it_had_not_finished(spark, corpus_dir, monkeypatch):
+    output, table, calls = f"{corpus_dir}/training", f"{corpus_dir}/documents.parquet", []
+    documents(spark, enumerate(["a", "b", "c", "d"])).write.parquet(table)
+
+    def dropping(doc_id):
+        def stage(spark, docs, data_dir):
+            calls.append(doc_id)
+            crash = F.raise_error("made-up crash") if calls == [0, 1] else F.col("text")
+            return docs.where(F.col("doc_id") != doc_id).withColumn("text", crash.cast("string"))
+
+        return f"without_{doc_id}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(0), dropping(1), ("", stages.encode)])
+    with pytest.raises(Exception, match="made-up crash"):
+        corpus_pipeline.main([corpus_dir, output, "--resumable"])
+    for _ in range(2):
+        index = corpus_pipeline.run_resumably(spark, corpus_dir, output)
+        assert rows_of(index.drop("ids_crc32")) == [(2, 0, 2), (3, 2, 2)]
+    assert calls == [0, 1, 1]
+
+    with pytest.raises(ValueError, match="neither empty"):
+        corpus_pipeline.run_resumably(spark, corpus_dir, corpus_dir)
+    documents(spark, [(4, "e")]).write.mode("append").parquet(table)
+    with pytest.raises(ValueError, match="other inputs"):
+        corpus_pipeline.run_resumably(spark, corpus_dir, output)
+
+
 SURVIVORS = {
     stages.filter_quality: [20, 20, None, None],
     stages.drop_near_duplicates: [*range(len(ODD_TEXTS)), 20, None],
