@@ -49,7 +49,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 def partitions_for(rows: DataFrame) -> int:
     """A fixed partition count for `rows`: the session's, or fewer if they could not fill them.
 
-    This is for layouts that adaptive execution cannot resize, such as caches and stream state.
+    This is for layouts that adaptive execution cannot resize, such as caches.
     """
     worth_a_task = ceil(estimated_bytes(rows) / _SMALLEST_PARTITION_BYTES)
     return max(1, min(shuffle_partitions(rows.sparkSession), worth_a_task))

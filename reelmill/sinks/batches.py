@@ -39,9 +39,13 @@ class BatchFolders:
         found = (batch for number in wanted for batch in self._matching(number).items())
         return {n: folder for n, folder in found if before is None or n < before}
 
+    def has(self, number: int) -> bool:
+        """Whether this batch is finished."""
+        return bool(self._matching(number))
+
     def last(self, before: int | None = None) -> int | None:
         """The number of the last finished batch, or of the last one `before` a number."""
-        return next(filter(self._matching, reversed(self._begun(before))), None)
+        return next(filter(self.has, reversed(self._begun(before))), None)
 
     def folder(self, number: int) -> str:
         """The folder of a finished batch."""
@@ -59,7 +63,7 @@ class BatchFolders:
 
     def write(self, number: int, rows: DataFrame) -> None:
         """Store `rows` as batch `number` unless that exists."""
-        if self._matching(number):
+        if self.has(number):
             return
         writer = rows.select(*self.columns).write.partitionBy(*self.partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(

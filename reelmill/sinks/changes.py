@@ -39,6 +39,14 @@ class ChangeTable:
         """The numbers of the batches that have been written."""
         return set(self._changes.finished())
 
+    def has(self, batch: int) -> bool:
+        """Whether this batch has been written."""
+        return self._changes.has(batch)
+
+    def last(self) -> int | None:
+        """The number of the last batch written, if any."""
+        return self._changes.last()
+
     def write(self, batch: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Store the changes of one batch. A key may appear once, in one of the two tables."""
         changes = [upserts.select(*self.spec.columns, F.lit(False).alias(_DELETED))]
@@ -101,7 +109,7 @@ class ChangeTable:
 
     def superseded_folders(self) -> list[str]:
         """What even a replay of the last batch no longer reads, so its owner may remove it."""
-        last = max(self.batches(), default=0)
+        last = self.last() or 0
         snapshot = self._snapshots.latest(before=last)
         if snapshot is None:
             return []

@@ -44,12 +44,12 @@ class AveragesByLoad:
 
     def apply(self, load: int, ratings: DataFrame) -> None:
         """Apply one load unless it is already finished."""
-        finished = self._averages.totals.batches()
-        if load in finished:
+        if self._averages.totals.has(load):
             log.info("load %d is already finished", load)
             return
-        if load < max(finished, default=load):
-            raise ValueError(f"Load {load} is older than load {max(finished)}.")
+        last = self._averages.totals.last()
+        if last is not None and load < last:
+            raise ValueError(f"Load {load} is older than load {last}.")
         first_arrival = F.min("load_date").alias("load_date")
         arrivals = usable_ratings(ratings).groupBy(*RATING).agg(first_arrival)
         self._averages.apply(load, self._ledger.append(load, arrivals, months_of(ratings)))

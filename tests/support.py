@@ -11,6 +11,7 @@ from unittest.mock import patch
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmill import filesystem
 from reelmill.schemas import Columns, ddl
 from reelmill.session import open_session
 from reelmill.sinks.batches import BatchFolders
@@ -108,6 +109,29 @@ def outage(folder: Path, *, after_writing: bool = False) -> Iterator[None]:
         yield
 
 
+def make_empty_batches(folder: Path, numbers: Iterable[int], finished: bool = True) -> None:
+    for number in numbers:
+        attempt = folder / f"batch={number}" / "attempt=a"
+        attempt.mkdir(parents=True)
+        if finished:
+            (attempt / "_SUCCESS").touch()
+
+
+@contextmanager
+def opened_batches() -> Iterator[set[int]]:
+    """Gathers the numbers of the finished batches whose folders are looked into."""
+    glob, opened = filesystem.glob, set()
+
+    def watching(spark: SparkSession, pattern: str) -> list[str]:
+        paths = glob(spark, pattern)
+        folders = (path.split("/")[-3] for path in paths if path.endswith("_SUCCESS"))
+        opened.update(int(folder.removeprefix("batch=")) for folder in folders)
+        return paths
+
+    with patch.object(filesystem, "glob", watching):
+        yield opened
+
+
 class JobPool:
     """Runs whole jobs ahead of the tests that check them; one small job leaves most cores idle."""
 

@@ -1,24 +1,13 @@
 """A table that has been written many times is opened without visiting all its versions."""
 
-from unittest.mock import patch
-
-from reelmill import filesystem
 from reelmill.sinks.batches import BatchFolders
 from reelmill.sinks.changes import ChangeTable
 from reelmill.sinks.spec import TableSpec
-from tests.support import frame, rows_of
+from tests.support import frame, make_empty_batches, opened_batches, rows_of
 
 SPEC = TableSpec("counts", {"id": "bigint", "n": "bigint"}, key=("id",))
 
 
-def make_empty_batches(folder, numbers, finished=True):
-    for number in numbers:
-        attempt = folder / f"batch={number}" / "attempt=a"
-        attempt.mkdir(parents=True)
-        if finished:
-            (attempt / "_SUCCESS").touch()
-
-
 def test_unfinished_batches_are_passed_over(spark, tmp_path):
     make_empty_batches(tmp_path, [-1, 0, 9, 10])
     make_empty_batches(tmp_path, [5, 11], finished=False)
@@ -31,14 +20,9 @@ def test_unfinished_batches_are_passed_over(spark, tmp_path):
 def test_a_batch_opens_no_folder_from_before_the_last_snapshot(spark, tmp_path):
     make_empty_batches(tmp_path / "counts" / "changes", range(103))
     make_empty_batches(tmp_path / "counts" / "snapshots", range(20, 101, 20))
-    table, glob, seen = ChangeTable(spark, str(tmp_path), SPEC), filesystem.glob, set()
-
-    def watching(*arguments):
-        seen.update(paths := glob(*arguments))
-        return paths
-
-    with patch.object(filesystem, "glob", watching):
+    table = ChangeTable(spark, str(tmp_path), SPEC)
+    with opened_batches() as opened:
+        assert (table.last(), table.has(102), table.has(103)) == (102, True, False)
         table.write(103, frame(spark, SPEC.columns, [(1, 2)]))
         assert rows_of(table.read()) == [(1, 2)]
-    opened = {path.split("/")[-3] for path in seen if path.endswith("_SUCCESS")}
-    assert opened == {f"batch={number}" for number in range(100, 104)}
+    assert opened == set(range(100, 104))
