@@ -55,17 +55,17 @@ class TokenLedger:
         that share an id all count, and are later replaced or deleted together. An empty batch
         changes no total. Other columns are ignored.
         """
-        committed = self._totals.batches()
-        for interrupted in sorted(self._entries.batches() - committed):
-            self._roll_up(interrupted)
-        begun = self._entries.batches()
-        if batch not in begun:
-            if batch < max(begun, default=batch):
-                raise ValueError(f"Batch {batch} is older than batch {max(begun)}.")
+        is_new, last = not self._totals.has(batch), self._entries.last()
+        # Every commit finishes the one before it, so only the last can have been interrupted.
+        if last is not None and not self._totals.has(last):
+            self._roll_up(last)
+        if not self._entries.has(batch):
+            if last is not None and batch < last:
+                raise ValueError(f"Batch {batch} is older than batch {last}.")
             nothing = empty(self._spark, COUNTS.columns)
             self._record(batch, *(nothing if rows is None else rows for rows in (counts, deleted)))
             self._roll_up(batch)
-        return batch not in committed
+        return is_new
 
     def totals(self) -> DataFrame:
         """`n_docs` and `n_tokens` of every source, language and tokenizer that has a document."""

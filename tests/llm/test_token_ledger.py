@@ -11,7 +11,7 @@ from reelmill.llm.columns import words
 from reelmill.llm.token_ledger import COUNTS, TokenLedger, count_tokens
 from reelmill.llm.tokenization import DEFAULT_TOKENIZER, token_count, vocabulary_file
 from tests.llm.support import ODD_TEXTS, documents, split, with_clashes
-from tests.support import frame, outage, rows_of
+from tests.support import frame, make_empty_batches, opened_batches, outage, rows_of
 
 
 @pytest.fixture
@@ -73,3 +73,11 @@ def test_a_batch_takes_effect_once_even_across_a_crash(spark, tmp_path, ledger,
     assert rows_of(restarted.deltas(5)) == [("web", "de", "v1", -1, -7), ("web", "en", "v1", 1, 4)]
     with pytest.raises(ValueError, match="older"):
         restarted.commit(3, first)
+
+
+def test_a_retry_opens_only_its_own_batch_and_the_last(tmp_path, ledger):
+    for table in ("entries", "totals"):
+        make_empty_batches(tmp_path / table / "changes", range(200))
+    with opened_batches() as opened:
+        assert not ledger.commit(7)
+    assert opened == {7, 199}
