@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.llm.arrays import distinct, lists, ranges, run_starts, structs
+from reelmill.llm.arrays import distinct, equal_pairs, lists, ranges, run_starts, structs
 from reelmill.llm.columns import carry, restore, valid_text
 from reelmill.llm.licence_templates import STANDARD_TEMPLATES, Template
 from reelmill.llm.words import ALPHANUMERIC, Words, byte_class, classify
@@ -34,6 +34,9 @@ _EQUIVALENTS = (
     (r" & ", " and "),
 )
 _SENTENCE_END = byte_class(rb"[.!?]")
+_PHRASE_WORDS = 5
+_MAX_FOREIGN_WORDS = 20
+"""A quotation is a chain of the templates' phrases. Names and dates may interrupt it this long."""
 _BIGRAM_BITS = np.uint64(40)
 _MATCHES = "array<struct<licence: string, dice: double, first_word: bigint, n_words: bigint>>"
 
@@ -49,11 +52,11 @@ def scan_licences(
 ) -> DataFrame:
     """Add the `matches` in every `text`, and the best one's `licence` and `dice`.
 
-    The whole text and each of its paragraphs, lines and sentences are compared with the templates,
-    ignoring case and punctuation. A passage counts for its best template only. `matches` has the
-    best passage of each licence, by falling `dice`; ties go to the first licence by name, and then
-    to the earliest, shortest passage. A null or empty text, or one without a licence, has no
-    matches and a null `licence` and `dice`.
+    The whole text, each of its paragraphs, lines and sentences, and every run of lines that quotes
+    the templates are compared with them, ignoring case and punctuation. A passage counts for its
+    best template only. `matches` has the best passage of each licence, by falling `dice`; ties go
+    to the first licence by name, and then to the earliest, shortest passage. A null or empty text,
+    or one without a licence, has no matches and a null `licence` and `dice`.
 
     Rows are judged one by one, without a shuffle: repeated rows agree, and no rows give none.
     Input columns are kept unless a result has their name.
@@ -81,26 +84,46 @@ def _normalised_words(texts: pa.Array) -> Words:
     return Words.of(texts, ALPHANUMERIC)
 
 
-def _passage_bounds(words: Words) -> Iterator[np.ndarray]:
-    """The word numbers at which texts, then paragraphs, lines and sentences are cut."""
+def _passages(words: Words, phrases: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """First words and lengths of the texts, then paragraphs, lines, sentences and quotations."""
+
+    def cut_at(ends: np.ndarray) -> np.ndarray:
+        return distinct(np.concatenate([words.bounds, np.searchsorted(words.starts, ends)]))
+
     data = np.frombuffer(words.data, np.uint8)
     line_ends = np.flatnonzero(data == ord("\n"))
     paragraph_ends = line_ends[data[line_ends + 1] == ord("\n")]
     stops = np.flatnonzero(classify(words.data, _SENTENCE_END))
     sentence_ends = np.concatenate([stops[data[stops + 1] <= ord(" ")], paragraph_ends])
-    yield distinct(words.bounds)
-    for ends in filter(len, (paragraph_ends, line_ends, sentence_ends)):
-        yield distinct(np.concatenate([words.bounds, np.searchsorted(words.starts, ends)]))
-
-
-def _bigram_sets(bigrams: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    yield words.bounds[:-1], words.counts
+    for bounds in map(cut_at, filter(len, (paragraph_ends, line_ends, sentence_ends))):
+        yield bounds[:-1], np.diff(bounds)
+    yield _quotations(words, phrases, cut_at(line_ends))
+
+
+def _quotations(
+    words: Words, phrases: np.ndarray, line_bounds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The whole lines around every chain of the sorted `phrases`."""
+    _, occurrences = equal_pairs(phrases, words.grams(_PHRASE_WORDS))
+    at = np.flatnonzero((occurrences > 0) & (words.room >= _PHRASE_WORDS))
+    breaks = np.cumsum(np.diff(at, prepend=0) > _PHRASE_WORDS + _MAX_FOREIGN_WORDS)
+    chains = run_starts(words.owner[at], breaks)
+    last = np.maximum.reduceat(at, chains)
+    start = line_bounds[np.searchsorted(line_bounds, at[chains], "right") - 1]
+    end = line_bounds[np.searchsorted(line_bounds, last + _PHRASE_WORDS)]
+    return start, end - start
+
+
+def _bigram_sets(
+    bigrams: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a passage's number and a bigram inside it, sorted by passage."""
-    lengths = np.diff(bounds)
     (with_bigrams,) = np.nonzero(lengths > 1)
     counts = lengths[with_bigrams] - 1
     keys = np.repeat(np.arange(len(counts), dtype=np.uint64) << _BIGRAM_BITS, counts)
     mask = (np.uint64(1) << _BIGRAM_BITS) - np.uint64(1)
-    keys = distinct(keys | (bigrams[ranges(bounds[with_bigrams], counts)] & mask))
+    keys = distinct(keys | (bigrams[ranges(starts[with_bigrams], counts)] & mask))
     return with_bigrams[(keys >> _BIGRAM_BITS).view(np.int64)], (keys & mask).view(np.int64)
 
 
@@ -109,19 +132,20 @@ class _TemplateIndex:
 
     def __init__(self, templates: Sequence[Template]):
         words = _normalised_words(pa.array([each.text for each in templates], pa.string()))
-        given, bigrams = _bigram_sets(words.grams(2), words.bounds)
+        given, bigrams = _bigram_sets(words.grams(2), words.bounds[:-1], words.counts)
         sizes = np.bincount(given, minlength=len(templates))
         by_size = np.argsort(sizes, kind="stable")
         names = np.array([templates[number].licence for number in by_size], object)
         self._sizes = sizes[by_size]
         self._names, self._licence = np.unique(names, return_inverse=True)
+        self._phrases = distinct(words.grams(_PHRASE_WORDS))
         self._bigrams = pa.array(distinct(bigrams))
         self._postings = np.sort(bigrams * len(templates) + np.argsort(by_size)[given])
 
     def matches(self, texts: pa.Array, min_dice: float) -> pa.Array:
         words = _normalised_words(texts)
         bigrams = words.grams(2)
-        found = [self._best(bigrams, bounds, min_dice) for bounds in _passage_bounds(words)]
+        found = [self._best(bigrams, *kind, min_dice) for kind in _passages(words, self._phrases)]
         start, length, licence, dice = map(np.concatenate, zip(*found, strict=True))
         text = np.searchsorted(words.bounds, start, "right") - 1
 
@@ -136,10 +160,12 @@ class _TemplateIndex:
         )
         return lists(text[kept], fields, len(texts))
 
-    def _best(self, bigrams: np.ndarray, bounds: np.ndarray, min_dice: float) -> tuple:
+    def _best(
+        self, bigrams: np.ndarray, starts: np.ndarray, lengths: np.ndarray, min_dice: float
+    ) -> tuple:
         """Start, length, licence and coefficient of each passage that matches a template."""
-        passage, bigram = _bigram_sets(bigrams, bounds)
-        sizes = np.bincount(passage, minlength=len(bounds))
+        passage, bigram = _bigram_sets(bigrams, starts, lengths)
+        sizes = np.bincount(passage, minlength=len(starts))
         ratio = min_dice / (2 - min_dice)
         smallest = np.searchsorted(self._sizes, np.floor(sizes * ratio))
         beyond = np.searchsorted(self._sizes, np.ceil(sizes / ratio), "right")
@@ -159,4 +185,4 @@ class _TemplateIndex:
         good = np.flatnonzero(dice >= min_dice)
         good = good[np.lexsort((licence[good], -dice[good], passage[good]))]
         best = good[run_starts(passage[good])]
-        return bounds[passage[best]], np.diff(bounds)[passage[best]], licence[best], dice[best]
+        return starts[passage[best]], lengths[passage[best]], licence[best], dice[best]

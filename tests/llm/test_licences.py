@@ -56,6 +56,25 @@ def test_notices_are_found_anywhere_and_in_any_spelling(spark):
     assert scanned[0].matches == [("MIT", 1.0, 30_000, 5)]
 
 
+def test_a_licence_of_many_paragraphs_is_found_inside_a_longer_text(spark):
+    rng = random.Random(2)
+    # The licences are made up for the test.
+    clauses, filler = [prose(rng, 60) for _ in range(4)], prose(rng, 2000, "de")
+    three, four = "\n\n".join(clauses[:3]), "\n\n".join(clauses)
+    filled_in = four.replace("\n\n", "\n\ncopyright 1999 the example authors\n\n", 1)
+    texts = [f"{filler}\n{quoted}\n{filler}" for quoted in (three, four, filled_in)]
+    texts += ["\n".join([filler, *clauses[:2]]), "\n".join([*clauses[2:], filler])]
+    texts.append(f"\n{filler}\n".join(clauses))
+
+    scanned = found(spark, texts, templates=[Template("three", three), Template("four", four)])
+    assert [row.matches for row in scanned] == [
+        [("three", 1.0, 2000, 180)],
+        [("four", 1.0, 2000, 240)],
+        [("four", dice(filled_in, four), 2000, 245)],
+        *[[]] * 3,
+    ]
+
+
 def test_odd_rows_clashing_names_and_empty_inputs(spark):
     rows = [*enumerate(ODD_TEXTS), *[(None, "All rights reserved")] * 2]
     docs = with_clashes(documents(spark, rows), "Dice", "matches")
