@@ -8,10 +8,14 @@ storage. Each row is one block of whole documents and decodes without any other:
     doc_ids        its documents in stream order
     lengths        their numbers of ids
     block          the ids, as described in `range_coder`
+
+The `MANIFEST` beside the files names the tokenizer and the end id, and counts every file's ids.
 """
 
+import json
 from collections.abc import Iterator
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +23,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmill import filesystem
 from reelmill.llm.arrays import offsets, slices
 from reelmill.llm.columns import valid_text
 from reelmill.llm.range_coder import CorruptBlock, decode_block, encode_block
-from reelmill.llm.tokenization import Encoder, broadcast_file, encoder_for
+from reelmill.llm.tokenization import Encoder, broadcast_file, encoder_for, vocabulary_digest
 from reelmill.llm.workers import Batches, map_texts, ship_library
 
 END_ID = 2
 BLOCK_TOKENS = 1 << 21
+MANIFEST = "_manifest.json"
 
 _BLOCKS = (
     "part int, offset bigint, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, "
@@ -57,7 +63,8 @@ def write_token_files(
     document is split, so a very long one makes its block longer than `block_tokens`. An empty
     table gives a folder without blocks. Other columns are ignored.
     """
-    definition = broadcast_file(docs.sparkSession, tokenizer_file)
+    spark = docs.sparkSession
+    definition = broadcast_file(spark, tokenizer_file)
 
     def encode(batches: Batches) -> Batches:
         encoder, offset = encoder_for(definition.value), 0
@@ -80,6 +87,13 @@ def write_token_files(
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     blocks = map_texts(texts.orderBy(*order), encode, _BLOCKS)
     blocks.write.options(**_FEW_LARGE_ROWS).parquet(path)
+    manifest = {
+        "tokenizer": Path(tokenizer_file).name,
+        "tokenizer_sha256": vocabulary_digest(definition.value),
+        "end_id": end_id,
+        "part_tokens": list(_part_sizes(_read_blocks(spark, path)).items()),
+    }
+    filesystem.write_bytes(spark, f"{path}/{MANIFEST}", json.dumps(manifest).encode())
 
 
 def _tokenized(batches: Batches, encoder: Encoder, end_id: int, limit: int) -> Iterator[_Run]:
@@ -112,14 +126,25 @@ def _filled(runs: Iterator[_Run], block_tokens: int) -> Iterator[_Run]:
         yield joined(waiting)
 
 
+def _read_blocks(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(_BLOCKS).parquet(path)
+
+
+def _part_sizes(blocks: DataFrame) -> dict[int, int]:
+    return dict(sorted(blocks.groupBy("part").agg(F.sum("n_tokens")).collect()))
+
+
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per stored document: `doc_id`, `start` in the stream, `n_tokens` and `ids`.
 
-    `ids` holds little-endian unsigned 32-bit integers. A damaged block fails the read. One number
-    per file is collected.
+    `ids` holds little-endian unsigned 32-bit integers. A damaged block fails the read, and so does
+    a lost or doubled file if the folder has its manifest. One number per file is collected.
     """
-    blocks = spark.read.schema(_BLOCKS).parquet(path)
-    sizes = dict(sorted(blocks.groupBy("part").agg(F.sum("n_tokens")).collect()))
+    blocks = _read_blocks(spark, path)
+    sizes, manifest = _part_sizes(blocks), filesystem.read_bytes(spark, f"{path}/{MANIFEST}")
+    written = sizes if manifest is None else dict(json.loads(manifest)["part_tokens"])
+    if differences := sizes.items() ^ written.items():
+        raise CorruptBlock(f"Part {min(differences)[0]} of {path} differs from the manifest.")
     part_starts = dict(zip(sizes, accumulate(sizes.values(), initial=0), strict=False))
 
     def decode(batches: Batches) -> Batches:

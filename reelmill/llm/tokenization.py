@@ -2,6 +2,7 @@
 
 import os
 from functools import lru_cache
+from hashlib import sha256
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -35,6 +36,11 @@ def broadcast_file(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 
+def vocabulary_digest(content: str) -> str:
+    """The SHA-256 by which stored results name their vocabulary."""
+    return sha256(content.encode()).hexdigest()
+
+
 def _always_starts_token(data: bytes) -> np.ndarray:
     """The byte-level split pattern always cuts before the last blank of a run of white space."""
     return classify(data, _BLANK)[:-1] & classify(data, _STARTS_NON_BLANK)[1:]

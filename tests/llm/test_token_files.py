@@ -1,7 +1,11 @@
 """Token ids survive the range coder and the files exactly, and damage is noticed."""
 
+import json
 import random
 import struct
+from hashlib import sha256
+from pathlib import Path
+from shutil import copyfile, copytree, ignore_patterns
 from zlib import crc32
 
 import numpy as np
@@ -87,6 +91,24 @@ def test_files_hold_every_document_in_id_order(spark, tmp_path):
         read_token_files(spark, f"{path}-damaged").collect()
 
 
+def test_a_lost_or_doubled_file_is_noticed(spark, tmp_path):
+    whole = tmp_path / "whole"
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_token_files(documents(spark, enumerate("abcd")), str(whole), TOKENIZER_FILE)
+    last = max(whole.glob("part-*.parquet"), key=lambda file: (file.stat().st_size, file))
+
+    # The faulty copies are made up for the test.
+    copytree(whole, tmp_path / "lost", ignore=ignore_patterns(last.name))
+    copyfile(last, copytree(whole, tmp_path / "doubled") / "again.parquet")
+    for name in ("lost", "doubled"):
+        with pytest.raises(CorruptBlock, match="manifest"):
+            read_token_files(spark, str(tmp_path / name))
+
+    manifest = json.loads((whole / "_manifest.json").read_text())
+    assert manifest["tokenizer_sha256"] == sha256(Path(TOKENIZER_FILE).read_bytes()).hexdigest()
+    assert (manifest["end_id"], sum(size for _, size in manifest["part_tokens"])) == (2, 8)
+
+
 def test_an_empty_table_gives_no_documents(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path / "tokens"), TOKENIZER_FILE)
     assert read_token_files(spark, str(tmp_path / "tokens")).collect() == []
