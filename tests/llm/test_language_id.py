@@ -8,6 +8,7 @@ import pytest
 
 from reelmill.llm import queries
 from reelmill.llm.language_id import DEFAULT_VOCABULARY, train_language_model
+from reelmill.llm.model_files import load_language_model, save_language_model
 from reelmill.llm.tokenization import vocabulary_file
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import rows_of
@@ -64,6 +65,21 @@ def test_unseen_and_odd_texts(spark, model):
     assert model.predict(documents(spark, [])).collect() == []
 
 
+def test_a_stored_model_predicts_alike_and_knows_its_vocabulary(spark, training, model, tmp_path):
+    path, other = str(tmp_path / "languages.npz"), tmp_path / "other.tiktoken"
+    save_language_model(spark, model, path)
+    loaded = load_language_model(spark, path, VOCABULARY)
+    before, after = (each.predict(training)["doc_id", "lang_pred"] for each in (model, loaded))
+    assert rows_of(after) == rows_of(before)
+    assert np.array_equal(loaded.probabilities, model.probabilities)
+
+    other.write_text("YQ== 0")
+    with pytest.raises(ValueError, match="another vocabulary"):
+        load_language_model(spark, path, str(other))
+    with pytest.raises(FileExistsError):
+        save_language_model(spark, model, path)
+
+
 def test_a_tie_goes_to_the_first_language_and_no_training_to_none(spark):
     docs = documents(spark, [(1, "same", "b"), (2, "same", "a")]).coalesce(1)
     tied = train_language_model(docs, VOCABULARY, iterations=1).predict(docs).first()

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmill.llm import queries
+from reelmill.llm.model_files import load_references, save_references
 from reelmill.llm.quality import LONE_MARK, Limit, Reference, fit_references, judge_quality
 from tests.llm.support import ODD_TEXTS, documents, prose, split, with_clashes
 from tests.support import rows_of
@@ -116,3 +117,12 @@ def test_verdicts_agree_with_the_labels(spark, medium_dir):
     # Junk barely above the minimum length may pass within the allowance for chance.
     junk = [row for row in rows if not row.quality and row.n_words > 60]
     assert junk and not any(row.kept for row in junk)
+
+
+def test_references_come_back_from_their_file(spark, tmp_path):
+    path = str(tmp_path / "references.json")
+    with pytest.raises(FileNotFoundError):
+        load_references(spark, path)
+    references = [Reference("ru", [1 / 6] * 6, [LONE_MARK, "что"], [0.0, 1 / 30])]
+    save_references(spark, references, path)
+    assert load_references(spark, path) == references
