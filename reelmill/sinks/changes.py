@@ -35,10 +35,6 @@ class ChangeTable:
             spark, f"{folder}/{spec.name}/snapshots", columns, spec.key[0], spec.bucketing
         )
 
-    def batches(self) -> set[int]:
-        """The numbers of the batches that have been written."""
-        return set(self._changes.finished())
-
     def has(self, batch: int) -> bool:
         """Whether this batch has been written."""
         return self._changes.has(batch)
