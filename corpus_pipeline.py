@@ -16,9 +16,8 @@ from reelmill.llm import stages, tables
 from reelmill.llm.run_folder import RunFolder
 from reelmill.llm.token_files import write_token_files
 from reelmill.llm.tokenization import DEFAULT_TOKENIZER, vocabulary_file
-from reelmill.llm.workers import finish_phase
 from reelmill.session import estimated_bytes, open_session
-from reelmill.workspace import only_result, release
+from reelmill.workspace import finish_phase, only_result, release
 
 STAGES = [
     ("quality_rules", stages.filter_quality),

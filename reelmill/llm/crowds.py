@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.llm.minhash_forest import Forest, tree_shift
-from reelmill.llm.workers import Batches, finish_phase, map_texts, text_udf
+from reelmill.llm.workers import Batches, map_texts, text_udf
 from reelmill.operators.joins import ROWS, lookup
-from reelmill.workspace import release
+from reelmill.workspace import finish_phase, release
 
 
 def thinned_nodes(texts: DataFrame, forest: Forest, depth: int, crowd: int) -> DataFrame:

@@ -23,8 +23,8 @@ from reelmill.llm.columns import carry, restore, valid_text
 from reelmill.llm.tokenization import broadcast_file
 from reelmill.llm.word_cache import Lists, WordCache
 from reelmill.llm.words import Words
-from reelmill.llm.workers import SLICE_BYTES, Batches, finish_phase, map_texts, text_udf
-from reelmill.workspace import release
+from reelmill.llm.workers import SLICE_BYTES, Batches, map_texts, text_udf
+from reelmill.workspace import finish_phase, release
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 UNDETERMINED = "und"

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from reelmill.llm.columns import valid_text
 from reelmill.llm.minhash_forest import SKETCH, Forest
 from reelmill.llm.tiling import PAGE_TEXTS, Tiling
-from reelmill.llm.workers import finish_phase, text_udf
+from reelmill.llm.workers import text_udf
 from reelmill.operators.graph import connected_components
 from reelmill.operators.joins import ROWS, lookup
 from reelmill.operators.ordering import smallest_per_key
-from reelmill.workspace import release
+from reelmill.workspace import finish_phase, release
 
 _PAIRS = "doc_a bigint, doc_b bigint, jaccard double"
 _SUMMARY = "doc_id bigint, root bigint, n_links bigint"

@@ -23,9 +23,9 @@ from xxhash import xxh3_64_intdigest
 
 from reelmill.llm.arrays import offsets, owners, run_starts
 from reelmill.llm.words import Words
-from reelmill.llm.workers import Batches, finish_phase, map_texts
+from reelmill.llm.workers import Batches, map_texts
 from reelmill.operators.joins import ROWS, lookup
-from reelmill.workspace import release
+from reelmill.workspace import finish_phase, release
 
 COMMON_ANCHOR = 1024
 """An anchor with more occurrences is too common to send all of them along one route."""

@@ -25,9 +25,9 @@ from reelmill.llm.columns import valid_text
 from reelmill.llm.passage_routing import COMMON_ANCHOR, IDENTITY, routed_passages
 from reelmill.llm.suffix_automaton import SuffixAutomaton
 from reelmill.llm.words import Words
-from reelmill.llm.workers import finish_phase, text_udf
+from reelmill.llm.workers import text_udf
 from reelmill.operators.joins import ROWS, lookup
-from reelmill.workspace import materialize, release
+from reelmill.workspace import finish_phase, materialize, release
 
 MIN_WORDS = 13
 

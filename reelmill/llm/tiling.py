@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from reelmill.llm.crowds import thinned_nodes
 from reelmill.llm.minhash_forest import Forest, prefix_shift
-from reelmill.llm.workers import finish_phase, text_udf
+from reelmill.llm.workers import text_udf
 from reelmill.operators.joins import ROWS, lookup
-from reelmill.workspace import release
+from reelmill.workspace import finish_phase, release
 
 PAGE_TEXTS = 512
 _SHINGLES_PER_PAGE_PLACE = 512

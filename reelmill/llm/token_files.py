@@ -28,7 +28,8 @@ from reelmill.llm.arrays import offsets, slices
 from reelmill.llm.columns import valid_text
 from reelmill.llm.range_coder import CorruptBlock, decode_block, encode_block
 from reelmill.llm.tokenization import Encoder, broadcast_file, encoder_for, vocabulary_digest
-from reelmill.llm.workers import Batches, map_texts, ship_library
+from reelmill.llm.workers import Batches, map_texts
+from reelmill.workspace import ship_library
 
 END_ID = 2
 BLOCK_TOKENS = 1 << 21

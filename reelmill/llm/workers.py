@@ -1,22 +1,14 @@
 """Running array code on the executors, a bounded slice of text at a time."""
 
 from collections.abc import Callable, Iterator
-from io import BytesIO
-from pathlib import Path
-from weakref import WeakSet
-from zipfile import ZIP_DEFLATED, ZipFile
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import reelmill
-from reelmill import filesystem
 from reelmill.llm.arrays import slices
-from reelmill.session import settings
-from reelmill.workspace import materialize, scratch_path
+from reelmill.workspace import ship_library
 
 SLICE_BYTES = 1 << 20
 """How much text a function is given at once. A longer text is passed whole."""
@@ -24,28 +16,8 @@ SLICE_BYTES = 1 << 20
 _ROW_BYTES = 64
 """Counted for every row besides its text, so that a slice has a bounded number of rows too."""
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 Batches = Iterator[pa.RecordBatch]
 
-_shipped_to: WeakSet[SparkContext] = WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors' Python import this library, whether or not it is installed there."""
-    package = Path(reelmill.__file__).parent
-    is_an_archive_already = not package.is_dir()
-    if is_an_archive_already or spark.sparkContext in _shipped_to:
-        return
-    content = BytesIO()
-    with ZipFile(content, "w", ZIP_DEFLATED) as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{scratch_path(spark, 'library')}.zip"
-    filesystem.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _shipped_to.add(spark.sparkContext)
-
 
 def _text_slices(texts: pa.Array, limit: int) -> list[slice]:
     return slices(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, limit)
@@ -76,9 +48,3 @@ def map_texts(rows: DataFrame, function: Callable[[Batches], Batches], schema: s
 
     ship_library(rows.sparkSession)
     return rows.mapInArrow(lambda batches: function(in_slices(batches)), schema)
-
-
-def finish_phase(rows: DataFrame, label: str) -> DataFrame:
-    """`materialize`, freeing the phase's shuffle files at once instead of at some later time."""
-    with settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
-        return materialize(rows, label)
