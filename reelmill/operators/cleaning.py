@@ -20,6 +20,7 @@ from reelmill.schemas import (
     USER,
     StarSchema,
 )
+from reelmill.session import spread
 
 PAIR = ("user_id", "movie_id")
 
@@ -47,7 +48,7 @@ def usable_ratings(ratings: DataFrame) -> DataFrame:
 
 def valid_ratings(ratings: DataFrame) -> DataFrame:
     """The distinct usable ratings. Rating a movie again at another time or value counts again."""
-    return usable_ratings(ratings).select(*RATING).distinct()
+    return spread(usable_ratings(ratings).select(*RATING), *RATING).distinct()
 
 
 def dated(ratings: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from reelmill.functions.stars import rounded_mean, star_total
 from reelmill.operators.frames import union_all
 from reelmill.operators.joins import lookup
 from reelmill.schemas import ACTIVE_RATINGS
+from reelmill.session import spread
 
 
 def _genre_list() -> Column:
@@ -50,7 +51,7 @@ def genre_counts(
     else:
         listed = lookup(ratings, catalogue(movies, genres).drop("title"), "movie_id")
     return (
-        per_genre(listed)
+        per_genre(spread(listed, "user_id"))
         .groupBy("user_id", "genre")
         .agg(
             F.count("*").alias("genre_count"),

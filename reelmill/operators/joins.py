@@ -13,7 +13,13 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmill.session import broadcast_limit, estimated_bytes, partitions_for, shuffle_partitions
+from reelmill.session import (
+    broadcast_limit,
+    estimated_bytes,
+    partitions_for,
+    shuffle_partitions,
+    tasks_for,
+)
 from reelmill.workspace import cached, is_stored, materialize
 
 BUSY_KEYS = 1000
@@ -71,11 +77,6 @@ def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> Data
     return rows.join(others, same_key(rows, others, key), "left_anti")
 
 
-def with_salt(facts: DataFrame, key: str, name: str, traffic: DataFrame) -> DataFrame:
-    """Add a column that, together with `key`, spreads the busy keys of `traffic` over the tasks."""
-    return _add_salt(facts, _busy_keys(traffic, [key]), [key]).withColumnRenamed(_SALT, name)
-
-
 def with_serial(scanned: DataFrame) -> DataFrame:
     """Add a `serial` that tells copies apart, so that a `lookup` spreads them too.
 
@@ -132,6 +133,10 @@ def _salted_join(
     facts: DataFrame, dimension: DataFrame, keys: list[str], how: str, busy: DataFrame
 ) -> DataFrame:
     copies = _copy_per_salt(dimension, busy, keys)
+    if tasks := tasks_for(facts):
+        # The facts follow this width. Set on them, it would end up above a semi or anti join.
+        width = max(tasks, shuffle_partitions(facts.sparkSession))
+        copies = copies.repartition(width, *keys, _SALT)
     return _add_salt(facts, busy, keys).join(copies, [*keys, _SALT], how).drop(_SALT)
 
 

@@ -12,6 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+TASK_BYTES = 8 << 20
+"""The files whose rows one task should hold in memory: about a million ratings as Parquet."""
+
+_UNKNOWN_BYTES = 2**63 - 1
+_MAX_TASKS = 1 << 15
 _SMALLEST_PARTITION_BYTES = 256 * 1024
 _JOB_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -61,6 +66,26 @@ def partitions_for(rows: DataFrame) -> int:
     return max(1, min(shuffle_partitions(rows.sparkSession), worth_a_task))
 
 
+def tasks_for(rows: DataFrame) -> int | None:
+    """A task per `TASK_BYTES` of the largest table behind `rows`; None if it is small or unsized.
+
+    Spark sizes tasks by compressed bytes and never exceeds the session's partition count. Narrow
+    rows take ten times as much in a hash table or a sort, so that would let tasks grow very large.
+    """
+    if rows.isStreaming:
+        return None
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(tables.apply(n).stats().sizeInBytes()) for n in range(tables.size()))
+    tasks = max((size for size in sizes if size < _UNKNOWN_BYTES), default=0) / TASK_BYTES
+    return in_waves(rows.sparkSession, min(tasks, _MAX_TASKS)) if tasks > 1 else None
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal large `rows` by `key` over enough tasks to group them by it in bounded memory."""
+    tasks = tasks_for(rows)
+    return rows.repartition(tasks, *key) if tasks else rows
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block."""
