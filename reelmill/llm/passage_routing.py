@@ -7,8 +7,8 @@ go; whether they repeat is for the shard's automaton to say.
 
 An anchor's route is the place where it first occurs. Consecutive windows of a copy thus share a
 route, and travel as one passage. The route of a very common anchor forks into branches, in
-proportion to its occurrences, and each window picks one by its own words. So no route collects an
-unbounded amount of distinct text, and a document's windows still reach only a few shards.
+proportion to its different wordings, and each window picks one by its own words. So no route
+collects an unbounded amount of distinct text, and copies, however many, add no branches.
 """
 
 from collections import defaultdict
@@ -36,10 +36,10 @@ IDENTITY = ["doc_id", "version"]
 _ROUTE_WORDS = 128
 """How many consecutive words of a first occurrence share a route."""
 
-_ANCHORS = "doc_id bigint, version bigint, anchor bigint, start int, windows int"
+_ANCHORS = "doc_id bigint, version bigint, anchor bigint, start int, windows int, wording int"
 _PLACE = pa.struct({"doc_id": pa.int64(), "version": pa.int64(), "start": pa.int32()})
 _PASSAGES = (
-    "route bigint, text binary, n_words int, lender bigint, "
+    "route bigint, text binary, n_words int, lender bigint, origin bigint, "
     "places array<struct<doc_id: bigint, version: bigint, start: int>>"
 )
 
@@ -50,6 +50,7 @@ def routed_passages(docs: DataFrame, window: int, common_anchor: int = COMMON_AN
     route            decides the shard
     text, n_words    the passage's words, joined by single spaces
     lender           the smallest id that has it and that a later document might copy, or null
+    origin           names the batch of documents that the row was made from
     places           the documents and word positions at which it might repeat an earlier one
 
     Equal passages of one batch of documents are one row.
@@ -63,18 +64,24 @@ def routed_passages(docs: DataFrame, window: int, common_anchor: int = COMMON_AN
     )
     shared = finish_phase(holders.where(F.col("first") < F.col("last")), "shared-anchors")
 
-    branches = F.when(F.col(ROWS) > common_anchor, F.ceil(2 * F.col(ROWS) / common_anchor))
+    common = finish_phase(shared.where(F.col(ROWS) > common_anchor), "common-anchors")
+    branches = F.ceil(2 * F.count_distinct("wording") / common_anchor).alias("branches")
+    uses = lookup(anchors, common.select("anchor"), "anchor", "left_semi", traffic=common)
+    forks = finish_phase(uses.groupBy("anchor").agg(branches), "forks")
+    routes = finish_phase(shared.join(forks, "anchor", "left"), "shared-anchors")
+    release(shared, common, forks)
+
     stretch = F.struct(
         "start",
         "windows",
         F.xxhash64("first", "page").alias("route"),
-        F.zeroifnull(branches).alias("branches"),
+        F.zeroifnull("branches").alias("branches"),
         (F.col("doc_id") > F.col("first")).alias("borrows"),
         (F.col("doc_id") < F.col("last")).alias("lends"),
     )
-    per_document = lookup(anchors, shared, "anchor", traffic=shared).groupBy(*IDENTITY)
+    per_document = lookup(anchors, routes, "anchor", traffic=routes).groupBy(*IDENTITY)
     stretches = finish_phase(per_document.agg(F.collect_set(stretch).alias("stretches")), "routes")
-    release(anchors, shared)
+    release(anchors, routes)
 
     passages = map_texts(docs.join(stretches, IDENTITY), partial(_passages, window), _PASSAGES)
     passages = finish_phase(passages, "passages")
@@ -83,7 +90,7 @@ def routed_passages(docs: DataFrame, window: int, common_anchor: int = COMMON_AN
 
 
 def _anchors(window: int, batches: Batches) -> Batches:
-    """One row per run of consecutive windows that have the same anchor."""
+    """One row per run of consecutive windows that have the same anchor; `wording` hashes them."""
     for batch in batches:
         words = Words.of(batch["text"])
         start, _, anchor = words.winnow(max(1, window // 2), window)
@@ -95,6 +102,7 @@ def _anchors(window: int, batches: Batches) -> Batches:
                 "anchor": anchor[runs].view(np.int64),
                 "start": words.place[start[runs]].astype(np.int32),
                 "windows": np.diff(runs, append=len(start)).astype(np.int32),
+                "wording": np.add.reduceat(words.grams(window)[start], runs).astype(np.int32),
             }
         )
 
@@ -140,6 +148,7 @@ def _passages(window: int, batches: Batches) -> Batches:
                 "text": pa.array(texts, pa.binary()),
                 "n_words": pa.array(lengths, pa.int32()),
                 "lender": pa.array([min(lenders[p], default=None) for p in passages], pa.int64()),
+                "origin": pa.array([doc_ids[0] ^ versions[0]] * len(passages), pa.int64()),
                 "places": pa.array([places[p] for p in passages], pa.list_(_PLACE)),
             }
         )

@@ -75,7 +75,8 @@ def remove_repeated_spans(
     if size <= sharding.broadcast_words:
         spanned = texts.withColumn("spans", _spans_by_broadcast(reference, min_words))
     else:
-        borrowed = passages.where(F.size("places") > 0).select(shard, "text", "n_words", "places")
+        borrowed = passages.where(F.size("places") > 0).withColumn("shard", shard)
+        borrowed = borrowed.drop("route", "lender")
         spans = _spans_by_routing(reference, borrowed, min_words, sharding.shard_words)
         spanned = texts.join(spans, IDENTITY, "left")
     release(passages)
@@ -111,12 +112,16 @@ def _spans_by_broadcast(reference: DataFrame, min_words: int) -> Column:
 def _spans_by_routing(
     reference: DataFrame, borrowed: DataFrame, min_words: int, shard_words: int
 ) -> DataFrame:
-    """A shard with more than its share of words to stream is copied to several tasks."""
+    """A shard with more than its share of words to stream is copied to several tasks.
+
+    A document's passages all go to the same copy. Scattered over them, each of many equal documents
+    would get a row from every copy, and the copies grow in number with those documents.
+    """
     streamed = F.sum(F.col("n_words").cast("bigint") * F.size("places"))
     replicas = F.ceil(streamed / (4 * shard_words)).alias("replicas")
     load = materialize(borrowed.groupBy("shard").agg(replicas, F.count("*").alias(ROWS)), "load")
 
-    any_replica = F.pmod(F.xxhash64("text", "places"), F.col("replicas"))
+    any_replica = F.pmod(F.xxhash64("origin"), F.col("replicas"))
     every_replica = F.explode(F.sequence(F.lit(0), F.col("replicas") - 1))
     # Both sides come from one table; naming their columns anew lets Spark tell them apart.
     shards, streams = (

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reelmill.llm.passage_routing import routed_passages
 from reelmill.llm.substring_dedup import Sharding, remove_repeated_spans
 from reelmill.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, split, with_clashes
@@ -90,3 +91,12 @@ def test_spans_are_maximal_and_judged_on_the_input(spark):
 def test_tables_without_repeats_or_rows(spark):
     assert_equals_brute_force(spark, [(1, None), (2, "")], 13, Sharding())
     assert_equals_brute_force(spark, [], 13, Sharding())
+
+
+def test_copies_of_a_text_share_one_route_however_many_there_are(spark):
+    text = prose(random.Random(2), 60)
+    copies = documents(spark, enumerate([text] * 200)).selectExpr("doc_id", "text", "0L version")
+    passages = routed_passages(copies, 13, common_anchor=4)
+    assert passages.select("route").distinct().count() == 1
+    origins = passages.selectExpr("explode(places.doc_id)", "origin").distinct()
+    assert origins.count() == 199
