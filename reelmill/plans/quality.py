@@ -11,6 +11,7 @@ from reelmill.operators.cleaning import (
     clean_movies,
     clean_users,
     rating_revisions,
+    usable_ratings,
     valid_ratings,
 )
 from reelmill.operators.frames import row_counts, union_labelled
@@ -53,11 +54,13 @@ def enriched_ratings(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Store one wide table of the clean ratings with the rater's profile, title and genres."""
-    ratings = valid_ratings(Landing(spark, data_dir).ratings)
+    raw = Landing(spark, data_dir).ratings
+    ratings, traffic = valid_ratings(raw), usable_ratings(raw)
     # Once stored, the catalogue is sized by its files rather than by its two larger inputs.
     movies = materialize(clean_movie_catalogue(spark, data_dir), "catalogue")
-    with_profile = lookup(ratings, clean_user_profiles(spark, data_dir), "user_id")
-    wide = lookup(with_profile, movies, "movie_id", traffic=ratings).select(
+    users = clean_user_profiles(spark, data_dir)
+    with_profile = lookup(ratings, users, "user_id", traffic=traffic)
+    wide = lookup(with_profile, movies, "movie_id", traffic=traffic).select(
         *RATING, "age", "gender", "occupation", "zip", "title", "genres"
     )
     return Store(spark, output_dir).save("enriched_ratings", wide, key=list(RATING))
