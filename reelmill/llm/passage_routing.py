@@ -8,7 +8,8 @@ go; whether they repeat is for the shard's automaton to say.
 An anchor's route is the place where it first occurs. Consecutive windows of a copy thus share a
 route, and travel as one passage. The route of a very common anchor forks into branches, in
 proportion to its different wordings, and each window picks one by its own words. So no route
-collects an unbounded amount of distinct text, and copies, however many, add no branches.
+collects an unbounded amount of distinct text, and copies, however many, add no branches. Most of
+those windows share nothing but the anchor, so each goes on only if another document has its hash.
 """
 
 from collections import defaultdict
@@ -39,7 +40,7 @@ _ROUTE_WORDS = 128
 _ANCHORS = "doc_id bigint, version bigint, anchor bigint, start int, windows int, wording int"
 _PLACE = pa.struct({"doc_id": pa.int64(), "version": pa.int64(), "start": pa.int32()})
 _PASSAGES = (
-    "route bigint, text binary, n_words int, lender bigint, origin bigint, "
+    "route bigint, text binary, n_words int, lender bigint, origin bigint, digest bigint, "
     "places array<struct<doc_id: bigint, version: bigint, start: int>>"
 )
 
@@ -51,6 +52,7 @@ def routed_passages(docs: DataFrame, window: int, common_anchor: int = COMMON_AN
     text, n_words    the passage's words, joined by single spaces
     lender           the smallest id that has it and that a later document might copy, or null
     origin           names the batch of documents that the row was made from
+    digest           the hash of a single window of a very common anchor, or null
     places           the documents and word positions at which it might repeat an earlier one
 
     Equal passages of one batch of documents are one row.
@@ -89,6 +91,21 @@ def routed_passages(docs: DataFrame, window: int, common_anchor: int = COMMON_AN
     return passages
 
 
+def repeated_windows(passages: DataFrame) -> DataFrame:
+    """Store the single windows whose digest one document lends and a later one borrows."""
+    windows = passages.where(F.isnotnull("digest"))
+    holders = windows.groupBy("digest").agg(
+        F.min("lender").alias("first"),
+        F.max(F.array_max("places.doc_id")).alias("last"),
+        F.count("*").alias(ROWS),
+    )
+    shared = finish_phase(holders.where(F.col("first") < F.col("last")), "shared-digests")
+    kept = lookup(windows, shared.select("digest"), "digest", "left_semi", traffic=shared)
+    kept = finish_phase(kept, "windows")
+    release(shared)
+    return kept
+
+
 def _anchors(window: int, batches: Batches) -> Batches:
     """One row per run of consecutive windows that have the same anchor; `wording` hashes them."""
     for batch in batches:
@@ -134,14 +151,15 @@ def _passages(window: int, batches: Batches) -> Batches:
             length = window if branches else windows + window - 1
             for start in range(first, first + (windows if branches else 1)):
                 text = b" ".join(words[row][start : start + length])
-                passage = (route ^ (xxh3_64_intdigest(text) % (branches or 1)), text, length)
+                digest = xxh3_64_intdigest(text) >> 1 if branches else None
+                passage = (route ^ (digest % branches if branches else 0), text, length, digest)
                 if lends:
                     lenders[passage].append(doc_ids[row])
                 if borrows:
                     places[passage].append((doc_ids[row], versions[row], start))
 
         passages = list(lenders | places)
-        routes, texts, lengths = zip(*passages, strict=True)
+        routes, texts, lengths, digests = zip(*passages, strict=True)
         yield pa.record_batch(
             {
                 "route": pa.array(routes, pa.int64()),
@@ -149,6 +167,7 @@ def _passages(window: int, batches: Batches) -> Batches:
                 "n_words": pa.array(lengths, pa.int32()),
                 "lender": pa.array([min(lenders[p], default=None) for p in passages], pa.int64()),
                 "origin": pa.array([doc_ids[0] ^ versions[0]] * len(passages), pa.int64()),
+                "digest": pa.array(digests, pa.int64()),
                 "places": pa.array([places[p] for p in passages], pa.list_(_PLACE)),
             }
         )

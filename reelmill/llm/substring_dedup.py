@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from reelmill.llm.arrays import covered, lists, owners, run_starts, structs
 from reelmill.llm.columns import valid_text
-from reelmill.llm.passage_routing import COMMON_ANCHOR, IDENTITY, routed_passages
+from reelmill.llm.passage_routing import COMMON_ANCHOR, IDENTITY, repeated_windows, routed_passages
 from reelmill.llm.suffix_automaton import SuffixAutomaton
 from reelmill.llm.words import Words
 from reelmill.llm.workers import text_udf
@@ -66,7 +66,9 @@ def remove_repeated_spans(
     texts = docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text"))
     texts = texts.withColumn("version", F.xxhash64("text"))
     identified = texts.where(F.isnotnull("doc_id"))
-    passages = routed_passages(identified, min_words, sharding.common_anchor)
+    routed = routed_passages(identified, min_words, sharding.common_anchor)
+    windows = repeated_windows(routed)
+    passages = routed.where(F.isnull("digest")).unionByName(windows).drop("digest")
     lent = passages.where(F.isnotnull("lender"))
     (size,) = lent.agg(F.zeroifnull(F.sum("n_words"))).first()
     shard = F.pmod("route", F.lit(max(1, ceil(size / sharding.shard_words)))).alias("shard")
@@ -79,7 +81,7 @@ def remove_repeated_spans(
         borrowed = borrowed.drop("route", "lender")
         spans = _spans_by_routing(reference, borrowed, min_words, sharding.shard_words)
         spanned = texts.join(spans, IDENTITY, "left")
-    release(passages)
+    release(routed, windows)
     result = text_udf(docs.sparkSession, _cut_out, _RESULT)("text", "spans")
     return spanned.select("doc_id", result.alias("result")).select("doc_id", "result.*")
 
@@ -116,8 +118,11 @@ def _spans_by_routing(
 
     A document's passages all go to the same copy. Scattered over them, each of many equal documents
     would get a row from every copy, and the copies grow in number with those documents.
+
+    A passage's words count once, since its further places lose it without being streamed. Each
+    place counts as one window.
     """
-    streamed = F.sum(F.col("n_words").cast("bigint") * F.size("places"))
+    streamed = F.sum(F.col("n_words") + F.size("places").cast("bigint") * min_words)
     replicas = F.ceil(streamed / (4 * shard_words)).alias("replicas")
     load = materialize(borrowed.groupBy("shard").agg(replicas, F.count("*").alias(ROWS)), "load")
 

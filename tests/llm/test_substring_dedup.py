@@ -1,11 +1,13 @@
 """Suffix automata and span removal against looking up every window."""
 
 import random
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reelmill.llm import substring_dedup
 from reelmill.llm.passage_routing import routed_passages
 from reelmill.llm.substring_dedup import Sharding, remove_repeated_spans
 from reelmill.llm.suffix_automaton import SuffixAutomaton
@@ -100,3 +102,22 @@ def test_copies_of_a_text_share_one_route_however_many_there_are(spark):
     assert passages.select("route").distinct().count() == 1
     origins = passages.selectExpr("explode(places.doc_id)", "origin").distinct()
     assert origins.count() == 199
+
+
+def test_windows_that_share_only_a_stock_phrase_stay_out_of_the_shards(spark):
+    def own_words(side, doc_id):
+        return " ".join(f"{side}{doc_id}-{n}" for n in range(7))
+
+    phrase = "as far as we can tell"
+    rows = [(n, f"{own_words('a', n)} {phrase} {own_words('b', n)}") for n in range(300)]
+    rows += [(300 + n, text) for n, text in rows[:3]]
+    sharding = Sharding(shard_words=500, broadcast_words=0, common_anchor=4)
+    by_routing, sizes = substring_dedup._spans_by_routing, []
+
+    def counting(reference, *others):
+        sizes.append(reference.count())
+        return by_routing(reference, *others)
+
+    with patch.object(substring_dedup, "_spans_by_routing", counting):
+        assert_equals_brute_force(spark, rows, 13, sharding)
+    assert 3 <= sizes[0] <= 3 * 8
