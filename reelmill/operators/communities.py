@@ -6,16 +6,18 @@ smaller graph, and the moving starts again.
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.operators.graph import both_ways, follow_labels, name_groups
-from reelmill.operators.joins import lookup, lookup_both
+from reelmill.operators.joins import lookup, lookup_both, repeated_lookup
 from reelmill.operators.similarity import audience_neighbours
-from reelmill.workspace import materialize, release, supersede
+from reelmill.session import partitions_for, tasks_for
+from reelmill.workspace import finish_phase, materialize, release
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +27,9 @@ TOLERANCE = 1e-3
 _WEIGHT_STEPS = 1_000_000
 """Weights are whole numbers, so their sums and thus the result never depend on row order."""
 
+HUB_ARCS = 250_000
+"""The options of a node with more arcs are weighed by several tasks."""
+
 
 class Partition(NamedTuple):
     """A community `label` for every `node`, and the modularity that they reach."""
@@ -71,18 +76,21 @@ def _plurality(votes: DataFrame, key: str) -> DataFrame:
 
 
 def modularity_labels(
-    edges: DataFrame, resolution: float = 1.0, tolerance: float = TOLERANCE
+    edges: DataFrame,
+    resolution: float = 1.0,
+    tolerance: float = TOLERANCE,
+    hub_arcs: int = HUB_ARCS,
 ) -> Partition:
     """The communities of the edges `(node_a, node_b, weight)`.
 
     Nodes move, and communities are merged into a coarser graph, until neither raises modularity by
-    `tolerance`. Modularity is at most 1, so this ends.
+    `tolerance`. Modularity is at most 1, so this ends. `hub_arcs` has no effect on the result.
     """
     if tolerance <= 0:
         raise ValueError("The tolerance must be positive.")
     arcs = _summed(both_ways(edges, "node_a", "node_b"))
     (total,) = arcs.agg(F.sum("weight")).first()
-    objective = _Objective(total or 1, resolution, tolerance)
+    objective = _Objective(total or 1, resolution, tolerance, hub_arcs)
 
     level, gain = objective.local_moves(arcs)
     labels = materialize(level.labels.select("node", "label"), "labels")
@@ -107,55 +115,99 @@ class _Objective:
     total_weight: int
     resolution: float
     tolerance: float
+    hub_arcs: int
 
-    def modularity(self, nodes: DataFrame, arcs: DataFrame) -> float:
-        ends = lookup_both(arcs, nodes.select("node", "label"), "node")
-        inside = ends.where(F.col("label_a") == F.col("label_b")).agg(F.sum("weight"))
-        volumes = nodes.groupBy("label").agg(F.sum("degree").cast("decimal(19,0)").alias("volume"))
-        squares = volumes.agg(F.sum(F.col("volume") * F.col("volume")).alias("squares"))
-        kept, expected = squares.select(*map(F.zeroifnull, (inside.scalar(), "squares"))).first()
-        return (kept - self.resolution * int(expected) / self.total_weight) / self.total_weight
+    def modularity(self, swept: DataFrame, loops: int) -> float:
+        """That of the labels from which a sweep began. `loops` weighs the arcs inside nodes."""
+        squares = F.sum(F.col("degree").cast("decimal(19,0)") * F.col("volume"))
+        kept, expected = swept.agg(*map(F.zeroifnull, (F.sum("inside"), squares))).first()
+        chance = self.resolution * int(expected) / self.total_weight
+        return (kept + loops - chance) / self.total_weight
 
     def local_moves(self, arcs: DataFrame) -> tuple[Partition, float]:
         """The best partition that moving single nodes reaches, and its gain over no moves."""
-        degrees = arcs.groupBy(F.col("node_a").alias("node")).agg(F.sum("weight").alias("degree"))
-        nodes = materialize(degrees.withColumn("label", F.col("node")), "nodes")
-        start = best = self.modularity(nodes, arcs)
-        crowding, gain = self.resolution / self.total_weight, self.tolerance
-        while gain >= self.tolerance:
-            moved = materialize(_move(nodes, arcs, crowding, downhill=True), "nodes")
-            moved = supersede(moved, _move(moved, arcs, crowding, downhill=False), "nodes")
-            reached = self.modularity(moved, arcs)
-            gain = reached - best
-            # Nodes move all at once, so they may undo each other's gains.
-            if gain > 0:
-                nodes, moved, best = moved, nodes, reached
-            release(moved)
+        degrees = arcs.groupBy(F.col("node_a").alias("node")).agg(
+            F.sum("weight").alias("degree"), F.ceil(F.count("*") / self.hub_arcs).alias("parts")
+        )
+        nodes = singletons = materialize(degrees.withColumn("label", F.col("node")), "nodes")
+        hubs = dict(nodes.where(F.col("parts") > 1).select("node", "parts").collect())
+        is_loop = F.col("node_a") == F.col("node_b")
+        (loops,) = arcs.where(is_loop).agg(F.zeroifnull(F.sum("weight"))).first()
+        own = nodes.select("node", "node", F.lit(0), "degree").toDF(*arcs.columns, "degree")
+        ties = arcs.where(~is_loop).unionByName(own, allowMissingColumns=True)
+        tasks = tasks_for(arcs) or partitions_for(arcs)
+
+        with repeated_lookup(ties, "node_b", numbers=2) as along_ties:
+            sweep = _Sweep(along_ties, self.resolution / self.total_weight, hubs, tasks)
+            halfway = sweep.move(nodes, downhill=True)
+            start = best = self.modularity(halfway, loops)
+            gain = self.tolerance
+            while gain >= self.tolerance:
+                moved = sweep.move(halfway, downhill=False)
+                release(halfway)
+                halfway = sweep.move(moved, downhill=True)
+                reached = self.modularity(halfway, loops)
+                gain = reached - best
+                # Nodes move all at once, so they may undo each other's gains.
+                if gain > 0:
+                    nodes, moved, best = moved, nodes, reached
+                if moved is not singletons:
+                    release(moved)
+        release(halfway, *([] if nodes is singletons else [singletons]))
         return Partition(nodes, best), best - start
 
 
-def _move(nodes: DataFrame, arcs: DataFrame, crowding: float, downhill: bool) -> DataFrame:
-    """Give every node the best of its own and its neighbours' labels.
+@dataclass(frozen=True)
+class _Sweep:
+    """Moves the nodes of one graph. Its arcs stay in place, and each sends one offer per sweep.
 
-    A sweep allows moves in only one direction of a fixed order of the labels. Otherwise two nodes
-    that are each other's best choice would swap for ever.
+    `along_ties` joins a table about `node_b` to the arcs between different nodes, and to a
+    weightless arc from every node to itself, which alone has a `degree`. `hubs` has the number of
+    parts that each very well connected node needs.
     """
-    options = nodes.select(F.col("node").alias("node_b"), F.col("label").alias("option"))
-    proper_arcs = arcs.where(F.col("node_a") != F.col("node_b"))
-    to_neighbours = lookup(proper_arcs, options, "node_b", traffic=arcs)
-    ties = (
-        to_neighbours.select(F.col("node_a").alias("node"), "option", "weight")
-        .unionByName(options.toDF("node", "option").withColumn("weight", F.lit(0)))
-        .groupBy("node", "option")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    volumes = nodes.groupBy(F.col("label").alias("option")).agg(F.sum("degree").alias("volume"))
-    stays = F.col("option") == F.col("label")
-    others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
-    gain = F.col("weight") - crowding * F.col("degree") * others
-    return (
-        lookup(lookup(ties, nodes, "node"), volumes, "option", traffic=options)
-        .where(stays | ((F.xxhash64("option") < F.xxhash64("label")) == downhill))
-        .groupBy("node", "degree")
-        .agg(F.max(F.struct(gain, stays, "option"))["option"].alias("label"))
-    )
+
+    along_ties: Callable[[DataFrame], DataFrame]
+    crowding: float
+    hubs: dict[int, int]
+    tasks: int
+
+    def move(self, nodes: DataFrame, downhill: bool) -> DataFrame:
+        """Give every node the best of its own and its neighbours' labels, and store them.
+
+        A sweep allows moves in only one direction of a fixed order of the labels. Otherwise two
+        nodes that are each other's best choice would swap for ever. `inside` is a node's tie to the
+        community in which it began the sweep, and `volume` is that community's.
+        """
+        stays, node = F.isnotnull("own_degree"), Window.partitionBy("node", "part")
+        ties = (
+            self._offers(nodes)
+            .groupBy("node", "part", "option", "volume")
+            .agg(F.sum("weight").alias("weight"), F.max("degree").alias("own_degree"))
+            .select(
+                "*",
+                F.max("own_degree").over(node).alias("degree"),
+                F.max(F.when(stays, F.col("option"))).over(node).alias("label"),
+            )
+        )
+        others = F.col("volume") - F.zeroifnull("own_degree")
+        gain = F.col("weight") - self.crowding * F.col("degree") * others
+        allowed = ties.where(stays | ((F.xxhash64("option") < F.xxhash64("label")) == downhill))
+        chosen = allowed.groupBy("node", "degree").agg(
+            F.max(F.struct(gain, stays, "option"))["option"].alias("label"),
+            F.sum(F.when(stays, F.col("weight"))).alias("inside"),
+            F.max(F.when(stays, F.col("volume"))).alias("volume"),
+        )
+        return finish_phase(chosen, "nodes")
+
+    def _offers(self, nodes: DataFrame) -> DataFrame:
+        """Per arc, the label and volume at its far end. A hub's own offer goes to every `part`."""
+        volumes = nodes.groupBy("label").agg(F.sum("degree").alias("volume"))
+        options = lookup(nodes.select("label", "node"), volumes, "label")
+        offers = self.along_ties(options.toDF("option", "node_b", "volume"))
+        offers = offers.drop("node_b").withColumnRenamed("node_a", "node")
+        if not self.hubs:
+            return offers.repartition(self.tasks, "node").withColumn("part", F.lit(0))
+        parts = F.when(F.col("node").isin(list(self.hubs)), max(self.hubs.values())).otherwise(1)
+        one, every = F.array(F.pmod(F.hash("option"), parts)), F.sequence(F.lit(0), parts - 1)
+        part = F.explode(F.when(F.isnull("degree"), one).otherwise(every))
+        return offers.withColumn("part", part).repartition(self.tasks, "node", "part")

@@ -120,7 +120,8 @@ def repeated_lookup(
 
     on = [key, _SALT]
     busy = _busy_keys(facts, [key])
-    salted = _add_salt(facts, busy, [key]).repartition(partitions_for(facts), *on)
+    # Spark would deal a single partition out again for every join.
+    salted = _add_salt(facts, busy, [key]).repartition(max(2, partitions_for(facts)), *on)
     with cached(salted.sortWithinPartitions(*on)) as placed:
 
         def join(values: DataFrame) -> DataFrame:
