@@ -58,7 +58,8 @@ def dated(ratings: DataFrame) -> DataFrame:
 
 def current_ratings(ratings: DataFrame) -> DataFrame:
     """Each user's latest usable rating of each movie; within one second, the higher one."""
-    return latest_per_key(usable_ratings(ratings).select(*RATING), PAIR, by=["ts", "rating"])
+    by_pair = spread(usable_ratings(ratings).select(*RATING), *PAIR)
+    return latest_per_key(by_pair, PAIR, by=["ts", "rating"])
 
 
 def rated_pairs(ratings: DataFrame) -> DataFrame:

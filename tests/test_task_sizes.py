@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmill import session
-from reelmill.operators.cleaning import valid_ratings
+from reelmill.operators.cleaning import current_ratings, valid_ratings
 from reelmill.operators.genres import genre_counts
 from reelmill.operators.joins import lookup
 from reelmill.workspace import materialize
@@ -44,3 +44,7 @@ def test_the_genres_of_large_ratings_are_counted_by_many_tasks(spark, ratings):
     genres = spark.range(1, 51).selectExpr("id movie_id", "'Drama' genre")
     users = ratings.select("user_id").distinct().count()
     assert_spread(genre_counts(ratings.drop("noise"), genres), users)
+
+
+def test_the_latest_of_large_ratings_are_picked_by_many_tasks(spark, ratings):
+    assert_spread(current_ratings(ratings), ratings.count() // 2)
