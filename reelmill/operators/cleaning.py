@@ -95,16 +95,21 @@ def clean_genres(movie_genres: DataFrame) -> DataFrame:
 
 
 def keep_known(
-    ratings: DataFrame, *, users: DataFrame | None = None, movies: DataFrame | None = None
+    ratings: DataFrame,
+    *,
+    users: DataFrame | None = None,
+    movies: DataFrame | None = None,
+    traffic: DataFrame | None = None,
 ) -> DataFrame:
     """The ratings whose user is in `users` and whose movie is in `movies`, as far as given.
 
-    Leave one out where a later inner join to its table does the same on fewer rows.
+    Leave one out where a later inner join to its table does the same on fewer rows. `traffic` is
+    as for `lookup`.
     """
-    kept = ratings
+    kept, traffic = ratings, ratings if traffic is None else traffic
     for key, dimension in (("user_id", users), ("movie_id", movies)):
         if dimension is not None:
-            kept = lookup(kept, dimension.select(key), key, "left_semi", traffic=ratings)
+            kept = lookup(kept, dimension.select(key), key, "left_semi", traffic=traffic)
     return kept.select(*ratings.columns)
 
 
@@ -120,8 +125,9 @@ def clean_records(raw: StarSchema) -> StarSchema:
 
 def clean_star(raw: StarSchema) -> StarSchema:
     """`clean_records`, and then remove the ratings of unknown users or movies."""
-    star = clean_records(raw)
-    return star._replace(ratings=keep_known(star.ratings, users=star.users, movies=star.movies))
+    star, traffic = clean_records(raw), usable_ratings(raw.ratings)
+    known = keep_known(star.ratings, users=star.users, movies=star.movies, traffic=traffic)
+    return star._replace(ratings=known)
 
 
 def rating_revisions(ratings: DataFrame) -> DataFrame:
