@@ -3,21 +3,26 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelmill.operators.joins import lookup
 from reelmill.schemas import StarSchema
+from reelmill.session import spread
 
 
 def register_views(star: StarSchema) -> None:
     """Name the tables `clean_ratings`, `clean_movies`, `clean_users` and `clean_movie_genres`.
 
     A fifth view, `genre_ratings`, has every rating once per `genre` of its movie. Prefer it to
-    joining the two tables in SQL: it stays balanced whatever share one movie has.
+    joining the two tables in SQL: it stays balanced whatever share one movie has, and can be
+    grouped by user in bounded memory.
     """
     for name, rows in star._asdict().items():
         rows.createOrReplaceTempView(f"clean_{name}")
-    genres = star.movie_genres.select("movie_id", "genre")
-    lookup(star.ratings, genres, "movie_id").createOrReplaceTempView("genre_ratings")
+    genres = star.movie_genres.groupBy("movie_id").agg(F.collect_list("genre").alias("genres"))
+    listed = spread(lookup(star.ratings, genres, "movie_id"), "user_id")
+    per_genre = listed.withColumn("genre", F.explode("genres")).drop("genres")
+    per_genre.createOrReplaceTempView("genre_ratings")
 
 
 def answer_sql(star: StarSchema, text: str, parameters: Mapping | None = None) -> DataFrame:

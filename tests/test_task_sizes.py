@@ -7,6 +7,8 @@ from reelmill import session
 from reelmill.operators.cleaning import current_ratings, valid_ratings
 from reelmill.operators.genres import genre_counts
 from reelmill.operators.joins import lookup
+from reelmill.schemas import StarSchema
+from reelmill.views import answer_sql
 from reelmill.workspace import materialize
 
 
@@ -48,3 +50,11 @@ def test_the_genres_of_large_ratings_are_counted_by_many_tasks(spark, ratings):
 
 def test_the_latest_of_large_ratings_are_picked_by_many_tasks(spark, ratings):
     assert_spread(current_ratings(ratings), ratings.count() // 2)
+
+
+def test_sql_groups_large_ratings_by_genre_and_user_in_many_tasks(spark, ratings):
+    genres = spark.range(1, 51).selectExpr("id movie_id", "explode(array('Drama', 'War')) genre")
+    users = ratings.select("user_id").distinct()
+    star = StarSchema(ratings.drop("noise"), genres.select("movie_id").distinct(), users, genres)
+    raters = answer_sql(star, "SELECT genre, user_id FROM genre_ratings GROUP BY genre, user_id")
+    assert_spread(raters, 2 * users.count())
