@@ -29,6 +29,7 @@ ROWS = "_rows"
 _SALT = "_salt"
 _SALTS = "_salts"
 _BYTES_PER_NUMBER = 8
+_FILTER_WORDS = 1 << 19
 _UNHASHABLE = re.compile(r"\bmap<|\bvariant\b")
 
 _known_busy_keys: WeakKeyDictionary[DataFrame, dict[tuple, DataFrame]] = WeakKeyDictionary()
@@ -77,6 +78,22 @@ def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> Data
     return rows.join(others, same_key(rows, others, key), "left_anti")
 
 
+def possible_matches(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is in `others`, and some more, without shuffling any of them.
+
+    This thins one side of an exact join. The keys of `others` set three bits each in a Bloom filter
+    of fixed size, which is broadcast. Up to three million keys, about 2% of the other rows pass.
+    """
+    digest = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in key))
+    word, mask = F.pmod(digest, F.lit(_FILTER_WORDS)), F.lit(0).cast("bigint")
+    for shift in (32, 40, 48):
+        place = F.shiftright(digest, shift).bitwiseAND(63).cast("int")
+        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+    words = others.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
 def with_serial(scanned: DataFrame) -> DataFrame:
     """Add a `serial` that tells copies apart, so that a `lookup` spreads them too.
 

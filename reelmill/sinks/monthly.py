@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelmill import filesystem
 from reelmill.functions.dates import UNDATED, is_dated, month_label, month_number, month_or_undated
 from reelmill.operators.cleaning import valid_ratings
+from reelmill.operators.joins import fits_broadcast, possible_matches
 from reelmill.schemas import RATING, Columns, ddl
 from reelmill.sinks.batches import BatchFolders
 
@@ -25,6 +26,11 @@ def months_of(ratings: DataFrame) -> list[str]:
 def _additions(ratings: DataFrame, stored: DataFrame, months: list[str]) -> DataFrame:
     """The distinct `ratings` that are not stored yet, arranged for writing by month."""
     nearby = stored.where(F.col("month").isin(months))
+    if not fits_broadcast(nearby):
+        # A few late ratings reach most months, and must not make all of history move each time.
+        held = [month for (month,) in nearby.select("month").distinct().collect()]
+        late = ratings.where(month_or_undated(F.col("ts")).isin(held))
+        nearby = possible_matches(nearby, late, list(RATING))
     unseen = ratings.join(nearby, list(RATING), "left_anti")
     # Unlike repartitioning by month, rebalancing splits a large month over many tasks.
     return unseen.withColumn("month", month_or_undated(F.col("ts"))).hint("rebalance", "month")
