@@ -7,6 +7,7 @@ from reelmill import session
 from reelmill.operators.cleaning import current_ratings, valid_ratings
 from reelmill.operators.genres import genre_counts
 from reelmill.operators.joins import lookup
+from reelmill.operators.similarity import nearest_movies
 from reelmill.schemas import StarSchema
 from reelmill.views import answer_sql
 from reelmill.workspace import materialize
@@ -58,3 +59,19 @@ def test_sql_groups_large_ratings_by_genre_and_user_in_many_tasks(spark, ratings
     star = StarSchema(ratings.drop("noise"), genres.select("movie_id").distinct(), users, genres)
     raters = answer_sql(star, "SELECT genre, user_id FROM genre_ratings GROUP BY genre, user_id")
     assert_spread(raters, 2 * users.count())
+
+
+def test_the_neighbours_of_large_ratings_are_picked_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_BYTES", 1024)
+    ratings = spark.range(3000).selectExpr(
+        "id DIV 30 * 3 + id % 3 user_id", "id DIV 3 movie_id", "3D rating"
+    )
+    unmerged = {
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session.settings(spark, unmerged):
+        sizes = rows_per_task(nearest_movies(ratings, k=2))
+        assert session.shuffle_partitions(spark) == 1
+    assert sum(sizes) == 2000
+    assert len(sizes) >= spark.sparkContext.defaultParallelism / 2
