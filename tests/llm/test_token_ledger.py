@@ -78,6 +78,6 @@ def test_a_batch_takes_effect_once_even_across_a_crash(spark, tmp_path, ledger,
 def test_a_retry_opens_only_its_own_batch_and_the_last(tmp_path, ledger):
     for table in ("entries", "totals"):
         make_empty_batches(tmp_path / table / "changes", range(200))
-    with opened_batches() as opened:
+    with opened_batches(tmp_path) as opened:
         assert not ledger.commit(7)
     assert opened == {7, 199}

@@ -118,13 +118,17 @@ def make_empty_batches(folder: Path, numbers: Iterable[int], finished: bool = Tr
 
 
 @contextmanager
-def opened_batches() -> Iterator[set[int]]:
-    """Gathers the numbers of the finished batches whose folders are looked into."""
+def opened_batches(under: Path) -> Iterator[set[int]]:
+    """Gathers the numbers of the finished batches `under` a folder that are looked into.
+
+    The jobs of a `JobPool` open batches of their own elsewhere at the same time.
+    """
     glob, opened = filesystem.glob, set()
 
     def watching(spark: SparkSession, pattern: str) -> list[str]:
         paths = glob(spark, pattern)
-        folders = (path.split("/")[-3] for path in paths if path.endswith("_SUCCESS"))
+        own = (path for path in paths if f"{under}/" in path)
+        folders = (path.split("/")[-3] for path in own if path.endswith("_SUCCESS"))
         opened.update(int(folder.removeprefix("batch=")) for folder in folders)
         return paths
 

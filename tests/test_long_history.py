@@ -21,7 +21,7 @@ def test_a_batch_opens_no_folder_from_before_the_last_snapshot(spark, tmp_path):
     make_empty_batches(tmp_path / "counts" / "changes", range(103))
     make_empty_batches(tmp_path / "counts" / "snapshots", range(20, 101, 20))
     table = ChangeTable(spark, str(tmp_path), SPEC)
-    with opened_batches() as opened:
+    with opened_batches(tmp_path) as opened:
         assert (table.last(), table.has(102), table.has(103)) == (102, True, False)
         table.write(103, frame(spark, SPEC.columns, [(1, 2)]))
         assert rows_of(table.read()) == [(1, 2)]
