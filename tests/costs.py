@@ -12,7 +12,7 @@ class Cost(NamedTuple):
     shuffled_rows: int
 
 
-def cost_of(spark: SparkSession, action: Callable[[], object]) -> Cost:
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -23,8 +23,23 @@ def cost_of(spark: SparkSession, action: Callable[[], object]) -> Cost:
     tracker, records = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = filter(None, map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)))
     numbers = {number for job in jobs for number in job.stageIds}
-    stages = [records.lastStageAttempt(n) for n in numbers if tracker.getStageInfo(n)]
+    return [records.lastStageAttempt(n) for n in numbers if tracker.getStageInfo(n)]
+
+
+def cost_of(spark: SparkSession, action: Callable[[], object]) -> Cost:
+    stages = _stages_of(spark, action)
     return Cost(
         sum(stage.shuffleWriteBytes() for stage in stages),
         sum(stage.shuffleWriteRecords() for stage in stages),
     )
+
+
+def largest_task(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The most rows that any one task receives from a shuffle."""
+    records, sizes = spark.sparkContext._jsc.sc().statusStore(), []
+    for stage in _stages_of(spark, action):
+        if stage.shuffleReadRecords():
+            tasks = records.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+            metrics = (tasks.apply(n).taskMetrics().get() for n in range(tasks.size()))
+            sizes.extend(task.shuffleReadMetrics().recordsRead() for task in metrics)
+    return max(sizes)
